@@ -1,0 +1,2 @@
+-- Nothing of the earlier table is left.
+SELECT * FROM ${csv_load_logs}
