@@ -11,28 +11,31 @@ from termlens.operators.rows import having
 from termlens.schema import ENROLMENT, GRAIN
 from termlens.sources.workspace import materialize
 
-# Each input is a typical week's events over this many of the latest weeks with a value.
-_LOOKBACKS = (1, 2, 4, 8, 53)
-_INPUTS = [f"{kind}_{weeks}" for weeks in _LOOKBACKS for kind in ("typical", "root")]
+_RECENT_WEEKS = 4
+_INPUTS = ["root", "recent_level", "term_level"]
 
 
 def forecast_inputs(logs: DataFrame) -> DataFrame:
     """Every enrolment and week with its ``s_all``, the ``next_s_all`` and inputs from its past.
 
-    Typical weeks are geometric means, which one burst of a script does not dominate. Their square
-    roots let a linear model expect less than proportionally more after a very busy spell.
+    Levels are averaged over square roots, so that one burst of a script does not dominate them.
     """
     weeks = Window.partitionBy(ENROLMENT).orderBy("num_week")
-    level = F.log1p(F.greatest("s_all", F.lit(0)))
-    typical = {
-        f"typical_{count}": F.expm1(F.avg(level).over(weeks.rowsBetween(1 - count, 0)))
-        for count in _LOOKBACKS
-    }
+
+    def level(first_row: int) -> Column:
+        return F.avg("root").over(weeks.rowsBetween(first_row, Window.currentRow)) ** 2
+
     follows = F.lead("num_week").over(weeks) == F.col("num_week") + 1
     return (
         weekly_values(having(calendar_rows(logs), "s_all"), "s_all")
-        .withColumns(typical | {"next_s_all": F.when(follows, F.lead("s_all").over(weeks))})
-        .withColumns({f"root_{count}": F.sqrt(f"typical_{count}") for count in _LOOKBACKS})
+        .withColumn("root", F.sqrt(F.greatest("s_all", F.lit(0))))
+        .withColumns(
+            {
+                "recent_level": level(1 - _RECENT_WEEKS),
+                "term_level": level(Window.unboundedPreceding),
+                "next_s_all": F.when(follows, F.lead("s_all").over(weeks)),
+            }
+        )
     )
 
 

@@ -22,33 +22,37 @@ from termlens.schema import ATTRIBUTES, COUNTED_EVENTS, COUNTERS, ENROLMENT, GRA
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, and the range of integers or the longest text."""
-    no_number, no_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
+    integers = [field.name for field in table.schema if isinstance(field.dataType, IntegralType)]
+    texts = [name for name in table.columns if name not in integers]
 
-    def cell(name: str) -> Column:
-        if isinstance(table.schema[name].dataType, IntegralType):
-            return F.struct(F.col(name).cast("bigint").alias("number"), no_text.alias("text"))
-        return F.struct(no_number.alias("number"), F.col(name).cast("string").alias("text"))
-
-    # One scan and one narrow grouping serve all columns, where a distinct count for each column
+    # One narrow grouping serves all columns of a type, where a distinct count for each column
     # would shuffle rows as wide as the table.
-    values = (
-        table.select(F.posexplode(F.array(*map(cell, table.columns))).alias("position", "cell"))
-        .groupBy("position", "cell.number", "cell.text")
-        .agg(F.count("*").alias("rows"))
-    )
-    is_null = F.isnull("number") & F.isnull("text")
-    profile = values.groupBy("position").agg(
-        sum_or_zero(F.when(is_null, F.col("rows"))).alias("null_count"),
-        F.count_if(~is_null).alias("distinct_count"),
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        F.max(F.length("text")).alias("max_length"),
-    )
-    names = table.sparkSession.range(1).select(
-        F.posexplode(F.lit(table.columns)).alias("position", "column_name")
+    def profile(names: list[str], kind: str, *extremes: Column) -> DataFrame:
+        cells = F.array(*(F.col(name).cast(kind) for name in names)).cast(f"array<{kind}>")
+        counts = (
+            table.select(F.posexplode(cells).alias("position", "value"))
+            .groupBy("position", "value")
+            .agg(F.count("*").alias("rows"))
+        )
+        # A count of no rows for every column, so that an empty table is profiled too.
+        blanks = table.sparkSession.range(len(names), numPartitions=1).selectExpr(
+            "int(id) AS position", "NULL AS value", "0 AS rows"
+        )
+        return (
+            counts.unionByName(blanks)
+            .groupBy(F.lit(names)[F.col("position")].alias("column_name"))
+            .agg(
+                F.sum(F.when(F.isnull("value"), F.col("rows"))).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+                *extremes,
+            )
+        )
+
+    ranges = F.min("value").alias("min_value"), F.max("value").alias("max_value")
+    longest = F.max(F.length("value")).alias("max_length")
+    return profile(integers, "bigint", *ranges).unionByName(
+        profile(texts, "string", longest), allowMissingColumns=True
     )
-    complete = names.join(profile, "position", "left").fillna(0, ["null_count", "distinct_count"])
-    return complete.drop("position")
 
 
 def rule_audit(logs: DataFrame) -> DataFrame:
@@ -84,20 +88,22 @@ def department_code_audit(logs: DataFrame, departments: DataFrame) -> DataFrame:
 
 def attribute_conflicts(logs: DataFrame) -> DataFrame:
     """Attributes on which an enrolment's rows disagree, which makes reports count it twice."""
-    as_text = [F.col(attribute).cast("string") for attribute in ATTRIBUTES]
-    # Most weeks repeat the same state, so states are made distinct before they are taken apart.
-    states = enrolment_rows(logs).select(*ENROLMENT, *ATTRIBUTES).distinct()
+    values = (F.collect_set(F.col(name).cast("string")).alias(name) for name in ATTRIBUTES)
+    # Most weeks repeat one state, so the sets are built from distinct states. A set holds exactly
+    # the values that its row of the result lists.
     return (
-        states.select(*ENROLMENT, *as_text)
-        .unpivot(ENROLMENT, ATTRIBUTES, "attribute", "value")
-        .groupBy(*ENROLMENT, "attribute")
-        .agg(F.sort_array(F.collect_set("value")).alias("values"))
+        enrolment_rows(logs)
+        .select(*ENROLMENT, *ATTRIBUTES)
+        .distinct()
+        .groupBy(ENROLMENT)
+        .agg(*values)
+        .unpivot(ENROLMENT, ATTRIBUTES, "attribute", "values")
         .where(F.size("values") > 1)
         .select(
             *ENROLMENT,
             "attribute",
             F.size("values").cast("bigint").alias("value_count"),
-            F.array_join("values", " | ").alias("value_list"),
+            F.array_join(F.sort_array("values"), " | ").alias("value_list"),
         )
     )
 

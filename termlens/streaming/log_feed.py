@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.logs import with_depart_id, with_department
-from termlens.plans.log_load import with_log_faults
+from termlens.plans.log_load import faulty_log_records
 from termlens.schema import USER_LOGS
 from termlens.sources.csv_records import typed_rows
 from termlens.streaming.feed_job import FeedJob
@@ -19,10 +19,9 @@ class LogIngest(FeedJob):
         self.quarantine = self.stored("quarantine")
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        judged = with_log_faults(rows)
-        faulty = F.isnotnull("reason")
-        self.quarantine.add(judged.where(faulty), batch)
-        self.logs.add(with_depart_id(typed_rows(judged.where(~faulty), USER_LOGS)), batch)
+        self.quarantine.add(faulty_log_records(rows), batch)
+        sound = rows.join(self.quarantine.read_batch(batch), rows.columns, "left_anti")
+        self.logs.add(with_depart_id(typed_rows(sound, USER_LOGS)), batch)
 
     def result(self) -> DataFrame:
         """Per file: its stored and quarantined records, and the events in the stored ones."""
