@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.rows import having
+
 
 def in_order(
     rows: DataFrame,
@@ -47,7 +49,8 @@ def in_order(
         carried.append((F.sum(name).over(across.rowsBetween(*so_far)) - F.col(name)).alias(carry))
         final[name] = F.col(name) + F.col(carry)
 
-    chunked = rows.withColumn("_chunk", chunk)
+    # The join would infer this filter for only one of its sides, which could then share no work.
+    chunked = having(rows.withColumn("_chunk", chunk), *chunk_keys)
     between_chunks = chunked.groupBy(chunk_keys).agg(*summary).select(*chunk_keys, *carried)
     joined = chunked.withColumns(local).join(between_chunks, chunk_keys)
     return joined.withColumns(final).select(*rows.columns, *final)

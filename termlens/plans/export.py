@@ -52,3 +52,14 @@ def build_export(
     """Write ``weekly_export`` to a new folder of CSV files and return the rows read back."""
     write_csv(weekly_export(events, records, weeks), folder)
     return read_trusted_csv(events.sparkSession, folder, USER_LOGS)
+
+
+def reconcile(exported: DataFrame, loaded: DataFrame) -> DataFrame:
+    """Week by week, the rows and events of an export beside those that its recipient loaded."""
+
+    def weekly(rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("num_week").agg(
+            F.count("*").alias(f"{side}_rows"), F.sum("s_all").alias(f"{side}_events")
+        )
+
+    return weekly(exported, "exported").join(weekly(loaded, "loaded"), "num_week", "full").fillna(0)

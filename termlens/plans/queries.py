@@ -4,9 +4,11 @@ Each stores its tables in a new place in the shared folder and returns rows read
 choose the place, call the job itself or use the command line.
 """
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from termlens.operators.rows import spread
 from termlens.plans import cleaning, export, log_load
 from termlens.plans.corrections import merge_corrections
 from termlens.plans.department_reload import reload_departments
@@ -25,6 +27,10 @@ def _csv_sources(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "log_csv_records"), table_path(data_dir, "department_csv_records")
 
 
+def _logs_to_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_logs(spark, data_dir))
+
+
 def _new_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, new_folder(spark, name))
 
@@ -78,28 +84,20 @@ def departments_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame
 def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stored log table, which the repairs and merges work on, and read it back."""
     table = _new_table(spark, "logs")
-    table.create(read_logs(spark, data_dir), if_absent=True)
+    table.create(_logs_to_rewrite(spark, data_dir), if_absent=True)
     return table.read()
 
 
-def reload_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace all rows of the stored log table with those of the accepted CSV exports."""
-    target = new_folder(spark, "logs")
-    StoredTable(spark, f"{target}/user_logs").create(read_logs(spark, data_dir))
-    log_files, _ = _csv_sources(data_dir)
-    return log_load.reload_logs(spark, log_files, target)
-
-
 def backfill_depart_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with its integer department key, flagging codes that give none."""
-    stored = cleaning.backfill_depart_id(read_logs(spark, data_dir), _new_table(spark, "logs"))
+    stored = cleaning.backfill_depart_id(_logs_to_rewrite(spark, data_dir), _new_table(spark, "logs"))
     return stored.select(*GRAIN, "depart", "depart_id", "bad_depart")
 
 
 def normalize_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with its five weekly means as numbers, and show ten rows of them."""
     table = _new_table(spark, "logs")
-    stored = cleaning.normalize_decimal_commas(read_logs(spark, data_dir), table)
+    stored = cleaning.normalize_decimal_commas(_logs_to_rewrite(spark, data_dir), table)
     stored.select(MEANS).show(10)
     return stored.select(*GRAIN, *MEANS, "bad_values")
 
@@ -107,14 +105,14 @@ def normalize_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one log row per course, student and week; show how many rows each replaces."""
     table, quarantine = _new_table(spark, "logs"), _new_table(spark, "keyless-logs")
-    stored = cleaning.compact_logs(read_logs(spark, data_dir), table, quarantine)
+    stored = cleaning.compact_logs(_logs_to_rewrite(spark, data_dir), table, quarantine)
     return stored.select(*GRAIN, "s_all", "copies", "versions")
 
 
 def merge_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and merge the late and corrected rows into it."""
     target = new_folder(spark, "logs")
-    StoredTable(spark, f"{target}/user_logs").create(read_logs(spark, data_dir))
+    StoredTable(spark, f"{target}/user_logs").create(_logs_to_rewrite(spark, data_dir))
     return merge_corrections(spark, read_table(spark, data_dir, "log_corrections"), target)
 
 
@@ -129,14 +127,7 @@ def export_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "export")
     records = read_table(spark, data_dir, "enrolment_records")
     exported = export.build_export(read_events(spark, data_dir), records, folder)
-    loaded = log_load.load_logs(spark, folder, new_folder(spark, "logs"))
-
-    def weekly(rows: DataFrame, side: str) -> DataFrame:
-        return rows.groupBy("num_week").agg(
-            F.count("*").alias(f"{side}_rows"), F.sum("s_all").alias(f"{side}_events")
-        )
-
-    return weekly(exported, "exported").join(weekly(loaded, "loaded"), "num_week", "full").fillna(0)
+    return export.reconcile(exported, log_load.load_logs(spark, folder, new_folder(spark, "logs")))
 
 
 def semester_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +135,7 @@ def semester_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_semester_reports(spark, data_dir, new_folder(spark, "reports"))
 
 
-def adhoc_sql_file(spark: SparkSession, data_dir: str, script=EXAMPLE_SCRIPT) -> DataFrame:
+def adhoc_sql_file(spark: SparkSession, data_dir: str, script: Path = EXAMPLE_SCRIPT) -> DataFrame:
     """Run an analyst's SQL file, by default the bundled example, and return its last result."""
     *_, last = run_sql_file(spark, data_dir, script)
     return last

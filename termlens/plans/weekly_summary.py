@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from termlens.operators.events import course_events, with_week
 from termlens.schema import GRAIN
 from termlens.sources.event_ledger import EventLedger
-from termlens.sources.stored import StoredTable
+from termlens.sources.stored import fed_table
 
 _KEY = ["courseid", "num_week"]
 
@@ -22,7 +22,7 @@ class WeeklySummary:
 
     def __init__(self, spark: SparkSession, target: str):
         self._ledger = EventLedger(spark, f"{target}/seen_events")
-        self.table = StoredTable(spark, f"{target}/weekly_summary", combine=_latest_counts)
+        self.table = fed_table(spark, f"{target}/weekly_summary", combine=_latest_counts)
 
     def update(self, events: DataFrame, batch: str) -> None:
         """Count a batch of events. Offering it again, under any name, changes nothing."""

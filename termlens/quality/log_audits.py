@@ -5,19 +5,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from termlens.functions.codes import FUNDING_LABELS, is_grade
-from termlens.functions.numbers import or_zero, sum_or_zero
+from termlens.functions.numbers import or_zero
 from termlens.functions.week_sets import week_runs, week_set, weeks_from_to, without
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import (
     calendar_rows,
     enrolment_rows,
-    numeric_mean,
     weekly_values,
     with_depart_id,
     with_department,
+    with_numeric_means,
 )
 from termlens.operators.rules import count_violations
-from termlens.schema import ATTRIBUTES, COUNTED_EVENTS, COUNTERS, ENROLMENT, GRAIN, MEAN_OF, YEAR_WEEKS
+from termlens.schema import (
+    ATTRIBUTES,
+    COUNTED_EVENTS,
+    COUNTERS,
+    ENROLMENT,
+    GRAIN,
+    MEAN_OF,
+    MEANS,
+    YEAR_WEEKS,
+)
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -117,11 +126,11 @@ def supplied_mean_audit(logs: DataFrame, tolerance: float = 0.001) -> DataFrame:
     expected = weekly_values(rows, *COUNTERS).select(
         *GRAIN, *(F.avg(counter).over(so_far).alias(counter) for counter in COUNTERS)
     )
-    supplied = rows.select(*GRAIN, *MEAN_OF.values())
+    supplied = with_numeric_means(rows).select(*GRAIN, *MEANS)
     comparisons = (
         F.struct(
             F.lit(counter).alias("counter"),
-            numeric_mean(logs, mean).alias("supplied"),
+            F.col(mean).alias("supplied"),
             F.col(counter).alias("expected"),
         )
         for counter, mean in MEAN_OF.items()

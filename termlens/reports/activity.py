@@ -9,7 +9,6 @@ from termlens.functions.clock import MICROSECOND, time_slot, whole_units
 from termlens.functions.numbers import sum_or_zero
 from termlens.operators.events import course_events, once_each, student_events, with_week
 from termlens.operators.joins import splittable_join
-from termlens.operators.ordered import in_order
 from termlens.operators.rows import having
 from termlens.schema import ENROLMENT, GRAIN, MEAN_OF
 
@@ -37,20 +36,20 @@ def time_on_course(events: DataFrame, max_gap: timedelta = timedelta(minutes=30)
     """Estimate the seconds that a student spends in a course per week.
 
     An event lasts until the student's next one, in any course, unless that is over ``max_gap``
-    later. Events are ordered hour by hour, so even a robot account is spread over many tasks.
+    later. Events are ordered within slots of an hour, so even a robot account is spread over many
+    tasks. To end its last event, each slot is also given the first time of the slot after it.
     """
-    time = F.col("occurred_at")
-    ordered = in_order(
-        once_each(student_events(events), *ENROLMENT, "occurred_at"),
-        keys=["userid"],
-        chunk=time_slot(time, timedelta(hours=1)),
-        order=["occurred_at", "event_id"],
-        following={"next_at": time},
+    events, time = student_events(events), F.col("occurred_at")
+    slot = time_slot(time, max(max_gap, timedelta(hours=1)))
+    own = once_each(events, *ENROLMENT, "occurred_at").withColumn("slot", slot)
+    borrowed = events.groupBy("userid", (slot - 1).alias("slot")).agg(F.min(time).alias("occurred_at"))
+    in_slot = Window.partitionBy("userid", "slot").orderBy(time, "event_id")
+    timed = own.unionByName(borrowed, allowMissingColumns=True).withColumn(
+        "gap", F.lead(time).over(in_slot) - time
     )
-    gap = F.col("next_at") - time
-    microseconds = F.when(gap <= F.lit(max_gap), whole_units(gap, MICROSECOND))
+    microseconds = F.when(F.col("gap") <= F.lit(max_gap), whole_units(F.col("gap"), MICROSECOND))
     return (
-        with_week(having(ordered, "courseid"))
+        with_week(having(timed, "courseid"))
         .groupBy(GRAIN)
         .agg(F.count("*").alias("events"), (sum_or_zero(microseconds) / 1e6).alias("seconds"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.sources.stored import StoredTable
+from termlens.sources.stored import fed_table
 
 
 class EventLedger:
@@ -15,7 +15,7 @@ class EventLedger:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+        self.table = fed_table(spark, path)
 
     def admit(self, events: DataFrame, batch: str) -> DataFrame:
         """Record and return the events that no earlier batch has brought.

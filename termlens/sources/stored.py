@@ -3,13 +3,15 @@
 Spark's own overwrite deletes the old rows before the new ones exist, and its append doubles them
 when a job is run again. So every write here goes to a new numbered subfolder instead::
 
-    user_logs/000001-full/            all rows
+    user_logs/000001-full/            all rows; replaces everything before it
     user_logs/000002-added-step2/     rows added by the batch named "step2"
+    user_logs/000009-merged-2/        replaces the writes from number 2 on with the same rows
 
-A subfolder counts once Spark has put its ``_SUCCESS`` marker there. The table is the last full
-write and whatever was added since. Nothing is ever deleted, and a table has one writer at a time.
+A subfolder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever deleted, and a
+table has one writer at a time.
 """
 
+import math
 import re
 from collections.abc import Callable
 from typing import NamedTuple
@@ -20,42 +22,56 @@ from pyspark.sql.types import StructType
 from termlens.errors import SourceError, TableExistsError
 from termlens.sources import folders
 
-_FULL, _ADDED = "full", "added"
-_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED})(?:-([\w.-]+))?", re.ASCII)
+Combine = Callable[[DataFrame], DataFrame]
+
+_FULL, _ADDED, _MERGED = "full", "added", "merged"
+_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_MERGED})(?:-([\w.-]+))?", re.ASCII)
 
 
 class _Version(NamedTuple):
+    """One write, which stands for all those numbered from ``first`` to its own ``number``."""
+
     number: int
-    kind: str
+    first: int
     batch: str | None
     path: str
 
+    @classmethod
+    def parse(cls, folder: str, name: re.Match) -> "_Version":
+        number, kind, suffix = int(name[1]), name[2], name[3]
+        if kind == _MERGED:
+            return cls(number, int(suffix), None, f"{folder}/{name[0]}")
+        return cls(number, 1 if kind == _FULL else number, suffix, f"{folder}/{name[0]}")
+
 
 class StoredTable:
     """A table at ``path``.
 
     With ``combine``, added rows are changes to earlier ones: the function turns any mix of both
     into one row per key, for example by summing or by keeping the latest. An update then writes
-    only its changes, and after ``compact_after`` of them the combined table is written in full.
+    only its changes.
+
+    With ``merge_every``, that many additions are merged into one, then that many merged ones, and
+    so on. A table fed for months keeps few folders, yet each row is rewritten only a few times.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-        compact_after: int = 32,
+        combine: Combine | None = None,
+        merge_every: int | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._combine = combine
-        self._compact_after = compact_after
+        self._combine = combine or (lambda rows: rows)
+        self._merge_every = merge_every
         self._finished: set[str] = set()
         self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._current())
+        return any(map(self._is_finished, self._versions()))
 
     def holds(self, batch: str) -> bool:
         """Whether the write of this batch has finished."""
@@ -63,15 +79,12 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
-        rows = self.changes()
-        return self._combine(rows) if self._combine and len(self._current()) > 1 else rows
+        versions = self._current()
+        return self._combine(self._scan(versions)) if len(versions) > 1 else self._scan(versions)
 
     def changes(self) -> DataFrame:
         """The rows before they are combined, for a reader who first narrows them to a few keys."""
-        versions = self._current()
-        if not versions:
-            raise SourceError(f"no table is stored at {self.path}")
-        return self._scan(versions)
+        return self._scan(self._current())
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -94,22 +107,22 @@ class StoredTable:
 
     def add(self, rows: DataFrame, batch: str) -> None:
         """Add rows, or with ``combine`` apply changes. A known batch is skipped."""
-        if self.holds(batch):
-            return
-        self._write(self._combine(rows) if self._combine else rows, _ADDED, batch)
-        if self._combine and len(self._current()) > self._compact_after:
-            self.replace(self.read())
+        if not self.holds(batch):
+            self._write(self._combine(rows), _ADDED, batch)
+        while due := self._due_for_merging():
+            self._write(self._combine(self._scan(due)), _MERGED, str(due[-1].first))
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders that a later full write has replaced; they may go once no reader uses them."""
+        """Subfolders that later writes have replaced; they may go once the writer has finished."""
         current = self._current()
-        oldest = current[-1].number if current else 0
-        return [version.path for version in self._versions() if version.number < oldest]
+        newest = current[0].number if current else 0
+        older = (version for version in self._versions() if version.number < newest)
+        return [version.path for version in older if version not in current]
 
     def _versions(self) -> list[_Version]:
         """Every write that was begun, newest first."""
         names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))
-        found = [_Version(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
+        found = (_Version.parse(self.path, name) for name in names if name)
         return sorted(found, key=lambda version: version.number, reverse=True)
 
     def _is_finished(self, version: _Version) -> bool:
@@ -118,29 +131,44 @@ class StoredTable:
         return version.path in self._finished
 
     def _current(self) -> list[_Version]:
+        """The finished writes that no later one stands for, newest first."""
         current = []
-        for version in filter(self._is_finished, self._versions()):
-            current.append(version)
-            if version.kind == _FULL:
-                break
+        for version in self._versions():
+            if (not current or version.number < current[-1].first) and self._is_finished(version):
+                current.append(version)
         return current
 
     def _of_batch(self, batch: str) -> _Version | None:
         attempts = (version for version in self._versions() if version.batch == batch)
         return next(filter(self._is_finished, attempts), None)
 
+    def _due_for_merging(self) -> list[_Version]:
+        def tier(version: _Version) -> int:
+            return int(math.log(version.number - version.first + 1, self._merge_every))
+
+        newest = self._current()[: self._merge_every] if self._merge_every else []
+        full_tier = len(newest) == self._merge_every and tier(newest[-1]) <= tier(newest[0])
+        return newest if full_tier else []
+
     def _scan(self, versions: list[_Version]) -> DataFrame:
+        if not versions:
+            raise SourceError(f"no table is stored at {self.path}")
         reader = self.spark.read
         if schema := self._schemas.get(versions[0].path):
             reader = reader.schema(schema)
         return reader.parquet(*(version.path for version in versions))
 
-    def _write(self, rows: DataFrame, kind: str, batch: str | None = None) -> None:
+    def _write(self, rows: DataFrame, kind: str, suffix: str | None = None) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
-        name = f"{number:06d}-{kind}" + ("" if batch is None else f"-{batch}")
+        name = f"{number:06d}-{kind}" + ("" if suffix is None else f"-{suffix}")
         if not _VERSION_NAME.fullmatch(name):
-            raise ValueError(f"a batch name is made of letters, digits, '_', '.' or '-': {batch!r}")
+            raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {suffix!r}")
         path = f"{self.path}/{name}"
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
         # Knowing the schema spares the next read the Spark job that would infer it.
         self._schemas = {path: rows.schema}
+
+
+def fed_table(spark: SparkSession, path: str, combine: Combine | None = None) -> StoredTable:
+    """A table for a job that adds small batches for a long time."""
+    return StoredTable(spark, path, combine, merge_every=16)

@@ -60,12 +60,24 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path):
     assert (ids(table.read()), ids(table.read_batch("second"))) == ([0, 1, 2, 3], [2, 3])
 
 
-def test_changes_are_combined_and_compacted(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path), partial(sum_per_key, measures=["n"]), compact_after=2)
-    for batch in [1, 2, 3, 4, 1, 3]:
-        table.add(spark.range(batch).withColumn("n", F.lit(1)), f"batch{batch}")
-    assert dict(rows_of(table.read())) == {0: 4, 1: 3, 2: 2, 3: 1}
-    assert len(table.obsolete_folders()) == 3
+def test_changes_are_combined_and_merged_in_tiers(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partial(sum_per_key, measures=["n"]), merge_every=3)
+    folders = []
+    for size in [*range(1, 14), 1, 12]:
+        table.add(spark.range(size).withColumn("n", F.lit(1)), f"batch{size}")
+        folders.append(len(list(tmp_path.iterdir())) - len(table.obsolete_folders()))
+    assert dict(rows_of(table.read())) == {key: 13 - key for key in range(13)}
+    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 3, 3]
+
+
+def test_an_interrupted_merge_of_additions_loses_nothing(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), merge_every=2)
+    table.add(spark.range(2), "first")
+    with stop_during_write(2), pytest.raises(Stopped):
+        table.add(spark.range(2, 4), "second")
+    assert ids(table.read()) == [0, 1, 2, 3]
+    table.add(spark.range(2, 4), "second")
+    assert ids(table.read()) == [0, 1, 2, 3] and len(table.obsolete_folders()) == 3
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
