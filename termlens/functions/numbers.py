@@ -1,7 +1,7 @@
 """Sums and exactly rounded means.
 
 Means are rounded from their integer sum and count. Rounding the nearest double instead would
-misjudge halves such as 2.675, which no double holds.
+go wrong on halves such as 2.675, which no double holds.
 """
 
 from pyspark.sql import Column

@@ -5,7 +5,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.models.training import held_out, report_quality, train
+from termlens.models.training import held_out, linear_score, report_quality, train
 from termlens.operators.logs import calendar_rows, weekly_values
 from termlens.operators.rows import having
 from termlens.schema import ENROLMENT, GRAIN
@@ -41,13 +41,13 @@ def forecast_inputs(logs: DataFrame) -> DataFrame:
 
 def forecasts(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Apply a model to ``forecast_inputs``. Without one, this week is expected to repeat."""
-    scored = model.transform(inputs) if model else inputs.withColumn("prediction", F.col("s_all"))
-    return scored.select(
+    score = linear_score(model) if model else F.col("s_all")
+    return inputs.select(
         *GRAIN,
         held_out().alias("held_out"),
         "s_all",
         "next_s_all",
-        F.greatest("prediction", F.lit(0.0)).alias("forecast"),
+        F.greatest(score, F.lit(0.0)).alias("forecast"),
     )
 
 

@@ -1,12 +1,12 @@
 """What lies behind the grades: the weight of each kind of activity, and of each course."""
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termlens.errors import ConvergenceError
 from termlens.functions.codes import is_grade
-from termlens.functions.numbers import or_zero, sum_or_zero
+from termlens.functions.numbers import sum_or_zero
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import enrolment_grades
 from termlens.operators.rows import having
@@ -61,7 +61,7 @@ def adjusted_course_grades(
         (1 / (F.count("*") + penalty)).alias("weight"), F.sum("grade").alias("grade_sum")
     )
     enrolments = materialize(splittable_join(grades, students, ["userid"]))
-    count, mean = enrolments.agg(F.count("*"), or_zero(F.avg("grade"))).first()
+    mean = enrolments.agg(F.avg("grade")).first()[0] or 0.0
 
     # Given the course effects, a student's best effect is ``weight`` times what they leave of the
     # student's grades. Putting that in leaves one linear equation for each course.
@@ -74,16 +74,13 @@ def adjusted_course_grades(
         (F.sum(1 - weight) + penalty).alias("diagonal"),
         ((F.sum(weight) + 1) * penalty).alias("margin"),
     )
-    if count:
-        solved = _solve(equations, enrolments, penalty, tolerance, max_iterations)
-    else:
-        solved = equations.withColumn("effect", F.lit(0.0))
+    solved = _solve(equations, enrolments, penalty, tolerance, max_iterations)
     adjusted = (F.col("effect") + mean).alias("adjusted_grade")
     return solved.select("courseid", "graded", "avg_grade", adjusted)
 
 
 def _solve(
-    equations: DataFrame, enrolments: DataFrame, penalty: float, tolerance: float, max_iterations: int
+    equations: DataFrame, enrolments: DataFrame, penalty: float, tolerance: float, iterations: int
 ) -> DataFrame:
     """Add each course's ``effect``, found by conjugate gradients with one row per course.
 
@@ -92,20 +89,16 @@ def _solve(
     ``residual / margin`` is a strict bound on the error of every effect.
     """
     effect, residual, trial, response = map(F.col, ("effect", "residual", "trial", "response"))
-    measures = (
-        F.max(F.abs(residual) / F.col("margin")).alias("error"),
-        F.sum(residual * trial).alias("size"),
-        F.sum(response * trial).alias("curvature"),
-    )
+    bound = F.max(F.abs(residual) / F.col("margin"))
+    totals = bound, F.sum(residual * trial), F.sum(response * trial)
     zero = F.lit(0.0)
     state = equations.withColumns({"effect": zero, "direction": zero, "direction_response": zero})
     previous_size = step = None
-    for _ in range(max_iterations):
+    for _ in range(iterations):
         trials = state.withColumn("trial", residual / F.col("diagonal"))
-        totals = Observation()
-        state = materialize(_with_response(trials, enrolments, penalty).observe(totals, *measures))
-        error, size, curvature = (totals.get[name] for name in ("error", "size", "curvature"))
-        if error <= tolerance:
+        state = materialize(_with_response(trials, enrolments, penalty))
+        error, size, curvature = state.agg(*totals).first()
+        if error is None or error <= tolerance:
             return state
 
         momentum = size / previous_size if step else 0.0
@@ -121,7 +114,7 @@ def _solve(
                 "residual": residual - step * direction_response,
             }
         )
-    raise ConvergenceError(f"the course effects were still moving after {max_iterations} iterations")
+    raise ConvergenceError(f"the course effects were still moving after {iterations} iterations")
 
 
 def _with_response(courses: DataFrame, enrolments: DataFrame, penalty: float) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.codes import EXCELLENT, FAIL, GRADES
 from termlens.functions.numbers import or_zero
-from termlens.models.training import held_out, report_quality, train
+from termlens.models.training import held_out, linear_score, report_quality, train
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import enrolment_grades
 from termlens.schema import COUNTERS, ENROLMENT, YEAR_WEEKS
@@ -55,7 +54,8 @@ def enrolment_inputs(logs: DataFrame, last_week: int = YEAR_WEEKS[1]) -> DataFra
         "trend": F.regr_slope(pace, week),
         "year": F.avg(seen(F.col("kurs"))),
     }
-    own |= {name: F.avg(seen(F.col(column) == code)) for name, (column, code) in _CODE_INPUTS.items()}
+    for name, (column, code) in _CODE_INPUTS.items():
+        own[name] = F.avg(seen(F.col(column) == code))
     enrolments = materialize(
         enrolment_grades(logs, *(or_zero(value).alias(name) for name, value in own.items()))
     )
@@ -74,9 +74,9 @@ def enrolment_inputs(logs: DataFrame, last_week: int = YEAR_WEEKS[1]) -> DataFra
 
 def predicted_grades(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Apply a grade model to ``enrolment_inputs``. Without one, everybody gets a middle grade."""
-    scored = model.transform(inputs) if model else inputs.withColumn("prediction", F.lit(_MIDDLE_GRADE))
-    nearest = F.round(F.least(F.greatest("prediction", F.lit(FAIL)), F.lit(EXCELLENT)))
-    return scored.select(
+    score = linear_score(model) if model else F.lit(_MIDDLE_GRADE)
+    nearest = F.round(F.least(F.greatest(score, F.lit(FAIL)), F.lit(EXCELLENT)))
+    return inputs.select(
         *ENROLMENT,
         held_out().alias("held_out"),
         F.col("grade").alias("actual_grade"),
@@ -105,8 +105,8 @@ def predict_final_grade(logs: DataFrame, folder: str) -> DataFrame:
 
 def failure_risks(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Apply a risk model to ``enrolment_inputs``. Without one, every grade is equally likely."""
-    risk = vector_to_array(F.col("probability"))[1] if model else F.lit(1 / len(GRADES))
-    return (model.transform(inputs) if model else inputs).select(
+    risk = 1 / (1 + F.exp(-linear_score(model))) if model else F.lit(1 / len(GRADES))
+    return inputs.select(
         *ENROLMENT,
         held_out().alias("held_out"),
         (F.col("grade") == FAIL).alias("failed"),

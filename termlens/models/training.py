@@ -37,6 +37,17 @@ def train(
     return model
 
 
+def linear_score(model: PipelineModel) -> Column:
+    """A trained model's intercept plus its weighted inputs.
+
+    As a plain expression this is compiled with the rest of the query, where ``transform`` would
+    build a vector for every row and ship the whole model to every task.
+    """
+    assembler, fit = model.stages
+    weights = zip(assembler.getInputCols(), fit.coefficients.toArray().tolist())
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(fit.intercept))
+
+
 def load_model(folder: str) -> PipelineModel:
     """The model that a training job has stored under ``folder``."""
     return PipelineModel.load(f"{folder}/model")

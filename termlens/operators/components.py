@@ -13,7 +13,9 @@ from termlens.operators.joins import splittable_join
 from termlens.sources.workspace import materialize
 
 
-def connected_groups(nodes: DataFrame, key: str, links: DataFrame, max_steps: int = 64) -> DataFrame:
+def connected_groups(
+    nodes: DataFrame, key: str, links: DataFrame, max_steps: int = 64
+) -> DataFrame:
     """Add ``group_id``, the smallest key that a node is chained to, and ``group_size``.
 
     ``links`` has two columns of keys, in either order. An unlinked node is a group of 1.

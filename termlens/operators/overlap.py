@@ -108,7 +108,8 @@ def _count_shared(members: DataFrame) -> DataFrame:
 
     def side(name: str, block_a: Column, block_b: Column) -> DataFrame:
         blocks = block_a.alias("block_a"), block_b.alias("block_b")
-        return members.select("member", F.col("item").alias(name), *blocks).repartition(tasks, *tile)
+        copies = members.select("member", F.col("item").alias(name), *blocks)
+        return copies.repartition(tasks, *tile)
 
     return (
         side("item_a", own, every)

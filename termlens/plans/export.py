@@ -23,11 +23,8 @@ def weekly_export(
     week = F.col("num_week")
     # A calendar has at most 53 entries. Joining it before the weeks are spread out means that the
     # wide rows are made after the last shuffle.
-    calendars = (
-        weekly_counters(events)
-        .groupBy(ENROLMENT)
-        .agg(F.map_from_entries(F.collect_list(F.struct(week, F.struct(COUNTERS)))).alias("calendar"))
-    )
+    calendar = F.map_from_entries(F.collect_list(F.struct(week, F.struct(COUNTERS))))
+    calendars = weekly_counters(events).groupBy(ENROLMENT).agg(calendar.alias("calendar"))
     counted = F.try_element_at("calendar", week)
     rows = (
         current_enrolments(records)
@@ -41,9 +38,9 @@ def weekly_export(
         )
     )
     so_far = Window.partitionBy(ENROLMENT).orderBy(week).rowsBetween(Window.unboundedPreceding, 0)
-    totals = rows.withColumns({mean: F.sum(counter).over(so_far) for counter, mean in MEAN_OF.items()})
-    means = {mean: mean_as_comma_text(F.col(mean), week - first + 1) for mean in MEAN_OF.values()}
-    return totals.withColumns(means).select(USER_LOGS.fieldNames())
+    totals = {mean: F.sum(counter).over(so_far) for counter, mean in MEAN_OF.items()}
+    means = {mean: mean_as_comma_text(F.col(mean), week - first + 1) for mean in totals}
+    return rows.withColumns(totals).withColumns(means).select(USER_LOGS.fieldNames())
 
 
 def build_export(

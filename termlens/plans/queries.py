@@ -15,7 +15,7 @@ from termlens.plans.department_reload import reload_departments
 from termlens.plans.portal import PortalDatabase
 from termlens.plans.semester import run_semester_reports
 from termlens.plans.sql_script import EXAMPLE_SCRIPT, run_sql_file
-from termlens.quality.editions import accepted_files, judge_editions
+from termlens.quality.editions import accepted_files, inspect_editions
 from termlens.schema import DEPARTMENTS, GRAIN, MEANS
 from termlens.sources.csv_records import typed_rows
 from termlens.sources.stored import StoredTable
@@ -64,7 +64,7 @@ def csv_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_load_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound edition of the department list as typed rows, with its file name."""
     records = read_table(spark, data_dir, "department_csv_records")
-    sound = records.join(accepted_files(judge_editions(records)), "file_name", "left_semi")
+    sound = records.join(accepted_files(inspect_editions(records)), "file_name", "left_semi")
     return typed_rows(sound, DEPARTMENTS)
 
 
@@ -90,7 +90,8 @@ def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_depart_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with its integer department key, flagging codes that give none."""
-    stored = cleaning.backfill_depart_id(_logs_to_rewrite(spark, data_dir), _new_table(spark, "logs"))
+    table = _new_table(spark, "logs")
+    stored = cleaning.backfill_depart_id(_logs_to_rewrite(spark, data_dir), table)
     return stored.select(*GRAIN, "depart", "depart_id", "bad_depart")
 
 

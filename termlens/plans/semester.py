@@ -1,8 +1,6 @@
 """The end-of-term run: prepare the log, compute the thirteen term reports and store each."""
 
-from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,38 +13,41 @@ from termlens.reports import term
 from termlens.sources.stored import StoredTable
 from termlens.sources.tables import require_table
 
+# The two columns that stand for each report in the digest: its subject and its figure.
+_DIGEST = {
+    "average_activity": (None, "average_activity"),
+    "department_count": (None, "department_count"),
+    "departments_per_course": ("courseid", "department_count"),
+    "courses_per_department": ("department_name", "course_count"),
+    "shared_course_count": (None, "shared_course_count"),
+    "shared_course_departments": ("courseid", None),
+    "grade_distribution": ("namer_level", "student_count"),
+    "most_active_student": ("userid", "total_logs"),
+    "weekly_average_events": ("num_week", "avg_events"),
+    "top_department_excellent": ("department_name", "student_count"),
+    "top_department_failing": ("department_name", "student_count"),
+    "peak_week_by_funding": ("name_osno", "avg_s_all"),
+    "most_shared_course_grade": ("courseid", "avg_grade"),
+}
 
-class _Report(NamedTuple):
-    name: str
-    rows: DataFrame
-    subject: str | None
-    figure: str | None
 
-
-def _reports(logs: DataFrame, departments: DataFrame) -> Iterator[_Report]:
-    """Each report with the two columns that stand for it in the digest."""
-    for name, rows in {
-        "average_activity": term.average_activity(logs),
+def term_reports(logs: DataFrame, departments: DataFrame) -> dict[str, DataFrame]:
+    """The thirteen reports by name."""
+    return {
+        "average_activity": term.average_activity(logs).drop("unreadable_values"),
         "department_count": term.department_count(logs),
+        "departments_per_course": term.departments_per_course(logs),
+        "courses_per_department": term.courses_per_department(logs, departments),
         "shared_course_count": term.shared_course_count(logs),
-    }.items():
-        yield _Report(name, rows.select(name), None, name)
-    for name, mark in {"top_department_excellent": EXCELLENT, "top_department_failing": FAIL}.items():
-        rows = term.top_departments_by_grade(logs, departments, mark)
-        yield _Report(name, rows, "department_name", "student_count")
-    rows = term.courses_per_department(logs, departments)
-    yield _Report("courses_per_department", rows, "department_name", "course_count")
-    rows = term.shared_course_departments(logs, departments)
-    yield _Report("shared_course_departments", rows, "courseid", None)
-    for name, report, subject, figure in [
-        ("departments_per_course", term.departments_per_course, "courseid", "department_count"),
-        ("grade_distribution", term.grade_distribution, "namer_level", "student_count"),
-        ("most_active_student", term.most_active_students, "userid", "total_logs"),
-        ("weekly_average_events", term.weekly_average_events, "num_week", "avg_events"),
-        ("peak_week_by_funding", term.peak_week_by_funding, "name_osno", "avg_s_all"),
-        ("most_shared_course_grade", term.most_shared_course_grade, "courseid", "avg_grade"),
-    ]:
-        yield _Report(name, report(logs), subject, figure)
+        "shared_course_departments": term.shared_course_departments(logs, departments),
+        "grade_distribution": term.grade_distribution(logs),
+        "most_active_student": term.most_active_students(logs),
+        "weekly_average_events": term.weekly_average_events(logs),
+        "top_department_excellent": term.top_departments_by_grade(logs, departments, EXCELLENT),
+        "top_department_failing": term.top_departments_by_grade(logs, departments, FAIL),
+        "peak_week_by_funding": term.peak_week_by_funding(logs),
+        "most_shared_course_grade": term.most_shared_course_grade(logs),
+    }
 
 
 def run_semester_reports(
@@ -54,29 +55,29 @@ def run_semester_reports(
 ) -> DataFrame:
     """Store every term report in a folder of its own under ``output``, replacing earlier ones.
 
-    Returns a digest of what was stored: ``(report, subject, figure)`` for every row of every report.
+    Returns a digest of what was stored: ``(report, subject, figure)`` for each row of each report.
 
     The prepared log is not written out, since each report scans only its own two to five columns.
     Reports are submitted ``at_once`` so that the small last stages of one do not idle the cluster.
     """
     logs = with_numeric_means(with_depart_id(require_table(spark, data_dir, "user_logs")))
     departments = require_table(spark, data_dir, "departments")
+    reports = term_reports(logs, departments)
 
     def column(name: str | None) -> Column:
         return F.col(name) if name else F.lit(None)
 
-    def store(report: _Report) -> DataFrame:
-        table = StoredTable(spark, f"{output}/{report.name}")
-        table.replace(report.rows)
+    def store(name: str) -> DataFrame:
+        table = StoredTable(spark, f"{output}/{name}")
+        table.replace(reports[name])
+        subject, figure = map(column, _DIGEST[name])
         return table.read().select(
-            F.lit(report.name).alias("report"),
-            column(report.subject).cast("string").alias("subject"),
-            column(report.figure).cast("double").alias("figure"),
+            F.lit(name).alias("report"),
+            subject.cast("string").alias("subject"),
+            figure.cast("double").alias("figure"),
         )
 
     with ThreadPoolExecutor(at_once) as pool:
-        digests = [
-            pool.submit(inheritable_thread_target(spark)(store), report)
-            for report in _reports(logs, departments)
-        ]
+        # Wrapped once per report, so that each gets a copy of the caller's job properties.
+        digests = [pool.submit(inheritable_thread_target(spark)(store), name) for name in reports]
         return stack(digest.result() for digest in digests)

@@ -2,7 +2,8 @@
 WITH parsed AS (
     SELECT *,
            ['courseid', 'userid', 'num_week', 's_all', 's_all_avg',
-            's_course_viewed', 's_course_viewed_avg', 's_q_attempt_viewed', 's_q_attempt_viewed_avg',
+            's_course_viewed', 's_course_viewed_avg',
+            's_q_attempt_viewed', 's_q_attempt_viewed_avg',
             's_a_course_module_viewed', 's_a_course_module_viewed_avg',
             's_a_submission_status_viewed', 's_a_submission_status_viewed_avg',
             'namer_level', 'name_vatt', 'depart', 'name_osno', 'name_formopril', 'leveled',

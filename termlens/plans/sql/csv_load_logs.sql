@@ -9,6 +9,6 @@ SELECT file_name, numbers[1] AS courseid, numbers[2] AS userid, numbers[3]::INT
        fields[17] AS name_osno, fields[18] AS name_formopril, fields[19] AS leveled,
        numbers[20]::INT AS num_sem, numbers[21]::INT AS kurs, fields[22] AS date_vatt
 FROM (
-    SELECT * FROM ${judged_log_records}
+    SELECT * FROM ${checked_log_records}
     QUALIFY count(nullif(reason, 'bad_depart')) OVER (PARTITION BY file_name) = 0
 )

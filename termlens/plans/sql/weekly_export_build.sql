@@ -13,8 +13,8 @@ WITH grid AS (
     WINDOW so_far AS (PARTITION BY courseid, userid ORDER BY num_week)
 ), written AS (
     SELECT *,
-           replace(regexp_replace((COLUMNS('^(.*)_units$') * 0.0001)::VARCHAR, '\.0000$|0{1,3}$', ''),
-                   '.', ',') AS "\1_avg"
+           replace(regexp_replace((COLUMNS('^(.*)_units$') * 0.0001)::VARCHAR,
+                                  '\.0000$|0{1,3}$', ''), '.', ',') AS "\1_avg"
     FROM rounded
 )
 SELECT courseid, userid, num_week, s_all, s_all_avg, s_course_viewed, s_course_viewed_avg,

@@ -47,7 +47,8 @@ def monthly_batches(events: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     months = events.select(F.trunc(received, "month").cast("string")).distinct().collect()
     for (month,) in sorted(months):
         start = F.lit(month).cast("timestamp_ntz")
-        yield events.where((received >= start) & (received < start + F.expr("INTERVAL 1 MONTH"))), month
+        end = start + F.expr("INTERVAL 1 MONTH")
+        yield events.where((received >= start) & (received < end)), month
 
 
 def _latest_counts(counts: DataFrame) -> DataFrame:

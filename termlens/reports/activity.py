@@ -42,7 +42,8 @@ def time_on_course(events: DataFrame, max_gap: timedelta = timedelta(minutes=30)
     events, time = student_events(events), F.col("occurred_at")
     slot = time_slot(time, max(max_gap, timedelta(hours=1)))
     own = once_each(events, *ENROLMENT, "occurred_at").withColumn("slot", slot)
-    borrowed = events.groupBy("userid", (slot - 1).alias("slot")).agg(F.min(time).alias("occurred_at"))
+    slot_before = (slot - 1).alias("slot")
+    borrowed = events.groupBy("userid", slot_before).agg(F.min(time).alias("occurred_at"))
     in_slot = Window.partitionBy("userid", "slot").orderBy(time, "event_id")
     timed = own.unionByName(borrowed, allowMissingColumns=True).withColumn(
         "gap", F.lead(time).over(in_slot) - time

@@ -56,11 +56,11 @@ def top_students(logs: DataFrame, departments: DataFrame, count: int = 10) -> Da
 
 def weekly_trend(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Each department's weekly activity, its change on the week before and its running total."""
-    active = F.when(F.col("s_all") > 0, F.col("userid"))
+    active = F.count_distinct(F.when(F.col("s_all") > 0, F.col("userid")))
     weekly = (
         with_department(logs.where(F.col("num_week").between(*YEAR_WEEKS)), departments)
         .groupBy("id", "num_week")
-        .agg(sum_or_zero("s_all").alias("events"), F.count_distinct(active).alias("active_students"))
+        .agg(sum_or_zero("s_all").alias("events"), active.alias("active_students"))
     )
     weeks = Window.partitionBy("id").orderBy("num_week")
     return weekly.withColumns(
@@ -100,7 +100,8 @@ def activity_grade_correlation(logs: DataFrame, departments: DataFrame) -> DataF
 
 
 def _teaching(logs: DataFrame, departments: DataFrame) -> DataFrame:
-    return with_department(having(logs, "courseid"), departments).select("id", "courseid").distinct()
+    matched = with_department(having(logs, "courseid"), departments)
+    return matched.select("id", "courseid").distinct()
 
 
 def coteaching_pairs(logs: DataFrame, departments: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ WITH weekly AS (
 )
 SELECT *, EXISTS (
     SELECT 1 FROM weekly
-    WHERE courseid = runs.courseid AND userid = runs.userid AND num_week > last_week AND activity > 0
+    WHERE courseid = runs.courseid AND userid = runs.userid
+      AND num_week > last_week AND activity > 0
 ) AS came_back
 FROM runs
 WHERE weeks >= 3

@@ -6,7 +6,8 @@ WITH activity AS (
     WHERE userid IS NOT NULL
     GROUP BY ALL
 ), results AS (
-    SELECT userid, avg(grade) AS avg_grade, bool_or(grade = 2) AS fails, bool_and(grade = 5) AS excels
+    SELECT userid, avg(grade) AS avg_grade,
+           bool_or(grade = 2) AS fails, bool_and(grade = 5) AS excels
     FROM ${enrolment_grades}
     GROUP BY ALL
 )

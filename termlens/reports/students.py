@@ -61,7 +61,7 @@ def activity_rank(logs: DataFrame) -> DataFrame:
 def activity_outliers(logs: DataFrame, min_students: int = 10, reach: float = 3.0) -> DataFrame:
     """Weeks in which a student is over ``reach`` interquartile ranges above the upper quartile.
 
-    Such bursts point to scripts or shared accounts. Classes under ``min_students`` are not judged.
+    Such bursts point to scripts or shared accounts. Classes under ``min_students`` are left out.
     """
     weekly = weekly_values(having(logs, *GRAIN, "s_all"), "s_all")
     lesson = ["courseid", "num_week"]

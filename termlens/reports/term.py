@@ -26,7 +26,8 @@ def funding_means() -> list[Column]:
 
 def enriched_logs(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Every log row's student, course and department name; the name is null without a match."""
-    return with_department(logs, departments, "left").select("userid", "courseid", "department_name")
+    named = with_department(logs, departments, "left")
+    return named.select("userid", "courseid", "department_name")
 
 
 def publish_enriched_view(logs: DataFrame, departments: DataFrame) -> DataFrame:
@@ -65,11 +66,6 @@ def departments_per_course(logs: DataFrame) -> DataFrame:
     return logs.groupBy("courseid").agg(F.count_distinct("depart").alias("department_count"))
 
 
-def course_codes(logs: DataFrame) -> DataFrame:
-    """Each course with each of its department codes, so that a code is read and looked up once."""
-    return logs.select("courseid", "depart").distinct()
-
-
 def courses_per_department(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Courses per department name, most first. A shared course counts for each of its names."""
     return (
@@ -101,7 +97,7 @@ def course_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
     # The set can be no larger than the department list.
     names = F.array_join(F.sort_array(F.collect_set("department_name")), ", ")
     return (
-        with_department(course_codes(logs), departments)
+        with_department(logs.select("courseid", "depart").distinct(), departments)
         .groupBy("courseid")
         .agg(names.alias("departments"), _several("id").alias("shared"))
     )

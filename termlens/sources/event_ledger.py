@@ -33,7 +33,7 @@ class EventLedger:
             return events.distinct()
         days = [day for (day,) in events.select("received_day").distinct().collect()]
         seen = self.table.read().where(F.col("received_day").isin(days))
-        # Grouping instead of an anti join lets each task merge an event's copies before the shuffle.
-        both = events.withColumn("seen", F.lit(False)).unionByName(seen.withColumn("seen", F.lit(True)))
-        marked = both.groupBy(events.columns).agg(F.bool_or("seen").alias("seen"))
-        return marked.where(~F.col("seen")).drop("seen")
+        # Unlike an anti join, grouping lets each task merge an event's copies before the shuffle.
+        both = events.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
+        marked = both.groupBy(events.columns).agg(F.count("seen").alias("seen"))
+        return marked.where(F.col("seen") == 0).drop("seen")

@@ -11,7 +11,7 @@ from termlens.streaming.feed_job import FeedJob
 
 
 class LogIngest(FeedJob):
-    """Load CSV records as they arrive. Each is judged alone, so a bad one never stops the feed."""
+    """Load CSV records as they arrive. Each is checked alone, so a bad one never stops the feed."""
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
@@ -30,7 +30,8 @@ class LogIngest(FeedJob):
             .groupBy("file_name")
             .agg(F.count("*").alias("stored_rows"), F.sum("s_all").alias("total_events"))
         )
-        held = self.quarantine.read().groupBy("file_name").agg(F.count("*").alias("quarantined_rows"))
+        faulty = self.quarantine.read()
+        held = faulty.groupBy("file_name").agg(F.count("*").alias("quarantined_rows"))
         both = stored.join(held, "file_name", "full").fillna(0)
         return both.select("file_name", "stored_rows", "quarantined_rows", "total_events")
 

@@ -28,7 +28,9 @@ class StudySessions(FeedJob):
     sessions can still be counted after they merge.
     """
 
-    def __init__(self, spark: SparkSession, target: str, max_gap: timedelta = timedelta(minutes=30)):
+    def __init__(
+        self, spark: SparkSession, target: str, max_gap: timedelta = timedelta(minutes=30)
+    ):
         super().__init__(spark, target)
         self._max_gap = max_gap
         self._ledger = EventLedger(spark, f"{target}/seen_events")

@@ -5,7 +5,8 @@ WITH marked AS (
     FROM ${unique_events}
     WHERE userid IS NOT NULL AND occurred_at IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (starts_session) OVER (PARTITION BY userid ORDER BY occurred_at) AS nth
+    SELECT *,
+           count(*) FILTER (starts_session) OVER (PARTITION BY userid ORDER BY occurred_at) AS nth
     FROM marked
 )
 SELECT userid, min(occurred_at) AS session_start, max(occurred_at) AS session_end,

@@ -31,8 +31,8 @@ MEAN_TEXTS = [
     *[None, "", "0", "1,5", "1.5", " 2 ", "\t-0,25\n", "+3", "007,50", "\x0b4\x0c"],
     *["1,2,3", "NaN", "Infinity", "1e3", "1 204,5", ",5", "5,", "1d", "١", "\x011", "1\u00a0"],
 ]
-INTEGER_CODES = [None, "1", "01", " 1", "+2", "2", "4", "5", "\t7\n", "-3", "9", "10", "99", str(LONG_MAX)]
-OTHER_CODES = ["", " ", "7.0", "7.", "x", "1 2", "+", "--1", "\x007", "7\x7f", "٧", str(LONG_MAX + 1)]
+INTEGER_CODES = [None, "01", " 1", "+2", "\t7\n", *map(str, [-3, 1, 2, 4, 5, 9, 10, 99, LONG_MAX])]
+OTHER_CODES = ["", " ", "7.0", "7.", "x", "1 2", "+", "--1", "\x007", "7\x7f", "٧", str(2**63)]
 ATTRIBUTES = {
     "namer_level": [None, "2", "3", "4", "5", " 5", "4.0", "0", "", "зачтено"],
     "name_vatt": [None, "", " ", 'a "b", c', '"', "a\nb", "a\r\nb", "\\", '\\"', "NULL", "😀" * 255],
@@ -44,14 +44,16 @@ ATTRIBUTES = {
     "kurs": [None, 1, 2, INT_MAX],
     "date_vatt": [
         *[None, "", "11.06.2025", "2025-06-02", "29.02.2024", "30.12.2024", "2021-01-03"],
-        *["29.02.2025", "31.06.2025", "2025-13-01", "1.6.2025", "11.06.2025 ", "2025", "00.00.0000"],
+        *["29.02.2025", "31.06.2025", "2025-13-01", "1.6.2025", "11.06.2025 ", "2025"],
+        "00.00.0000",
     ],
 }
 EVENT_NAMES = [*list(schema.COUNTED_EVENTS.values()) * 2, None, "", "Course_Viewed", "file_opened"]
 # A new year with a week 53, a Monday 00:00, and the night on which Europe skips an hour.
 MOMENTS = [datetime(2020, 12, 31, 23, 30), datetime(2026, 3, 9), datetime(2026, 3, 29, 1, 30)]
 TICK = timedelta(microseconds=1)
-PAUSES = [timedelta(0), TICK, timedelta(seconds=1.5), timedelta(minutes=30), timedelta(minutes=30) + TICK]
+HALF_HOUR = timedelta(minutes=30)
+PAUSES = [timedelta(0), TICK, timedelta(seconds=1.5), HALF_HOUR, HALF_HOUR + TICK]
 ABSENCES = [timedelta(days=3), timedelta(days=14), timedelta(days=14) + TICK]
 DELAYS = [timedelta(0), timedelta(seconds=-2), timedelta(days=10) - TICK, timedelta(days=10)]
 
@@ -127,7 +129,8 @@ def _logs(pick: random.Random) -> list[dict]:
         for week in pick.choices(WEEKS, k=pick.randint(1, 18)):
             attributes = usual if pick.random() < 0.9 else _attributes(pick)
             rows.append(enrolment | {"num_week": week} | _activity(pick) | attributes)
-    rows.append({"courseid": 10, "userid": 1, "num_week": 7} | dict.fromkeys(schema.COUNTERS, INT_MAX))
+    burst = dict.fromkeys(schema.COUNTERS, INT_MAX)
+    rows.append({"courseid": 10, "userid": 1, "num_week": 7} | burst)
     rows += [{}, {"courseid": 77}, {"userid": 77}, {"courseid": 78, "userid": 78, "num_week": 30}]
     return _with_repeats(pick, rows)
 
@@ -135,7 +138,7 @@ def _logs(pick: random.Random) -> list[dict]:
 def _log_files(pick: random.Random, logs: list[dict]) -> list[dict]:
     def exported(count: int) -> list[str]:
         rows = pick.sample([row for row in logs if row.get("depart") in INTEGER_CODES], count)
-        return [log_record(**{name: csv_field(value) for name, value in row.items()}) for row in rows]
+        return [log_record(**{name: csv_field(row[name]) for name in row}) for row in rows]
 
     sound = exported(150) + SOUND_LOG_RECORDS * 2
     files = {"sound.csv": sound, "копия +1%.csv": sound, "header.csv": []}

@@ -117,13 +117,14 @@ def test_corrections_get_the_cleaning_that_the_table_has_had(spark, tmp_path):
     cleaning.backfill_depart_id(frame(spark, "user_logs", [KEY]), table)
     cleaning.normalize_decimal_commas(table.read(), table)
     change = {"change_id": 4, "change_kind": "upsert", "depart": "07", "s_all_avg": "1,5"}
-    merged = merge_corrections(spark, frame(spark, "log_corrections", [KEY | change]), str(tmp_path))
+    corrections = frame(spark, "log_corrections", [KEY | change])
+    merged = merge_corrections(spark, corrections, str(tmp_path))
     assert rows_of(merged.select("depart_id", "s_all_avg", "change_id")) == [(7, 1.5, 4)]
 
 
 def test_export_means_start_at_the_first_exported_week(spark):
-    days = [2, 9, 9, 23]
-    events = [KEY | {"event_id": n, "occurred_at": datetime(2026, 2, d)} for n, d in enumerate(days)]
+    times = [datetime(2026, 2, day) for day in (2, 9, 9, 23)]
+    events = [KEY | {"event_id": n, "occurred_at": time} for n, time in enumerate(times)]
     records = frame(spark, "enrolment_records", [KEY | {"record_id": 1}])
     export = weekly_export(frame(spark, "portal_events", events), records, weeks=(7, 10))
     found = sorted(rows_of(export.select("num_week", "s_all", "s_all_avg")))
@@ -151,11 +152,13 @@ def test_a_late_event_reopens_only_its_own_week(spark, tmp_path, odd_data):
     assert_matches_sql(summary.table.read(), COURSE_WEEKS, odd_data)
     before = summary.table.read().where("courseid = 10 AND num_week = 11").first()
     late = {"event_id": -1, "courseid": 10, "userid": 999, "occurred_at": datetime(2026, 3, 9)}
-    summary.update(frame(spark, "portal_events", [late | {"received_at": datetime(2026, 8, 1)}]), "late")
-    assert rows_of(summary.table.read_batch("late")) == [(10, 11, before.events + 1, before.students + 1)]
+    late["received_at"] = datetime(2026, 8, 1)
+    summary.update(frame(spark, "portal_events", [late]), "late")
+    reopened = rows_of(summary.table.read_batch("late"))
+    assert reopened == [(10, 11, before.events + 1, before.students + 1)]
 
 
-def test_the_semester_run_stores_whole_reports_and_replaces_them(spark, tmp_path, odd_data, data_root):
+def test_the_semester_run_stores_and_replaces_whole_reports(spark, tmp_path, odd_data, data_root):
     with stop_during_write(5), pytest.raises(Stopped):
         run_semester_reports(spark, str(data_root / "sf0.001"), str(tmp_path))
     digest = run_semester_reports(spark, odd_data, str(tmp_path))
@@ -174,7 +177,7 @@ def test_the_semester_run_checks_its_tables_first(spark, tmp_path, logs):
 
 
 def test_statements_end_only_at_bare_semicolons():
-    script = "-- it's; a note\nSELECT ';', 'a\\';', `b;` /* ; */;;\n\nSELECT \"x;\" -- ;\n;/* end */\n"
+    script = "-- it's; ok\nSELECT ';', 'a\\';', `b;` /* ; */;;\n\nSELECT \"x;\" -- ;\n;/* end */\n"
     assert list(split_statements(script)) == [
         (2, "SELECT ';', 'a\\';', `b;` /* ; */"),
         (4, 'SELECT "x;" -- ;'),
@@ -188,7 +191,7 @@ def test_a_script_can_average_the_weekly_means(spark, tmp_path, odd_data):
     assert_matches_sql(result, sql_for("average_activity"), odd_data)
 
 
-@pytest.mark.parametrize("mistake", ["SELEC 1", "SELECT int(depart) FROM user_logs", "TABLE absent"])
+@pytest.mark.parametrize("mistake", ["SELEC 1", "SELECT int(depart) FROM user_logs", "TABLE gone"])
 def test_a_script_stops_at_its_first_error(spark, tmp_path, odd_data, mistake):
     script = tmp_path / "broken.sql"
     script.write_text(f"TABLE departments;\n{mistake};\nCREATE TEMP VIEW reached AS SELECT 1;")

@@ -60,7 +60,8 @@ def test_jobs_on_events(spark, run, tmp_path, odd_data):
     feed = f"{odd_data}/portal_events.parquet"
     assert "students" in run(f"summarise --feed {feed} --target {tmp_path}/summary --batch all")
     assert "alert_at" in run(f"stream alerts --data {odd_data} --target {tmp_path}/alerts")
-    assert "avg_events" in run(f"stream department-activity --data {odd_data} --target {tmp_path}/a")
+    shown = run(f"stream department-activity --data {odd_data} --target {tmp_path}/activity")
+    assert "avg_events" in shown
     run(f"query weekly_rollup --data {odd_data} --output {tmp_path}/rollup")
     assert not spark.read.parquet(f"{tmp_path}/rollup").isEmpty()
 

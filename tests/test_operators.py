@@ -16,13 +16,14 @@ from termlens.operators.distribution import exact_quantiles
 from termlens.operators.ordered import in_order
 from termlens.operators.overlap import overlapping_pairs, similar_pairs
 from termlens.operators.rules import constraint_violations
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.mark.parametrize("chunk_width", [1, 7, 1000])
 def test_in_order_equals_one_window_however_the_group_is_cut(spark, chunk_width):
     pick = random.Random(chunk_width)
-    rows = [(pick.choice("aab"), n, pick.choice([None, 1, 2])) for n in pick.sample(range(300), 150)]
+    positions = pick.sample(range(300), 150)
+    rows = [(pick.choice("aab"), position, pick.choice([None, 1, 2])) for position in positions]
     table = spark.createDataFrame(rows, "key string, position int, value int")
     value, window = F.col("value"), Window.partitionBy("key").orderBy("position")
     chunked = in_order(
@@ -80,7 +81,8 @@ def brute_overlaps(rows: list[tuple]) -> dict[tuple, tuple[int, int]]:
 def test_overlapping_pairs_do_not_depend_on_the_blocks(spark, block_size):
     rows = memberships(block_size)
     table = spark.createDataFrame(rows, "course long, student long")
-    expected = [(*pair, both, both / either) for pair, (both, either) in brute_overlaps(rows).items()]
+    overlaps = brute_overlaps(rows)
+    expected = [(*pair, both, both / either) for pair, (both, either) in overlaps.items()]
     assert_same_rows(rows_of(overlapping_pairs(table, "course", "student", block_size)), expected)
 
 
@@ -89,7 +91,8 @@ def test_overlapping_pairs_do_not_depend_on_the_blocks(spark, block_size):
 def test_similar_pairs_lose_nothing_by_setting_wide_members_aside(spark, threshold, block_size):
     rows = memberships(block_size)
     table = spark.createDataFrame(rows, "course long, student long")
-    expected = [pair for pair, counts in brute_overlaps(rows).items() if Fraction(*counts) >= threshold]
+    overlaps = brute_overlaps(rows)
+    expected = [pair for pair, counts in overlaps.items() if Fraction(*counts) >= threshold]
     found = similar_pairs(table, "course", "student", threshold, block_size)
     assert_same_rows(rows_of(found), expected)
 
@@ -128,7 +131,7 @@ def test_unfinished_groups_are_an_error_not_an_answer(spark):
 
 def test_constraint_violations(spark):
     rows = [(1, "A"), (1, "B"), (1, "B"), (None, "C"), (None, "C"), (2, None), (3, "я" * 256)]
-    table = frame(spark, "departments", [{"id": key, "department_name": name} for key, name in rows])
+    table = spark.createDataFrame(rows, "id long, department_name string")
     assert dict(rows_of(constraint_violations(table, ["id"], ["department_name"]))) == {
         "null_key": 2,
         "repeated_key": 2,
