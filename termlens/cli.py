@@ -26,7 +26,7 @@ from termlens.sources import folders
 from termlens.sources.csv_files import read_csv_source
 from termlens.sources.jdbc import Database, read_database_table
 from termlens.sources.stored import StoredTable
-from termlens.sources.tables import require_columns, require_table, stream_table
+from termlens.sources.tables import require_columns, require_table, stream_table, table_path
 from termlens.streaming.event_counts import StudentLeaderboard, WeeklyRollup
 from termlens.streaming.log_feed import DepartmentActivity, LogIngest
 from termlens.streaming.presence import InactivityAlerts, StudySessions
@@ -165,6 +165,9 @@ def _sql(spark: SparkSession, args: Namespace) -> None:
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """run one of the queries that 'list' names"""
+    for table in schema.TABLES:
+        if folders.exists(spark, table_path(args.data, table)):
+            require_table(spark, args.data, table)
     result = named_queries()[args.name](spark, args.data)
     if not args.output:
         return result

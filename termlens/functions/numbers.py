@@ -18,6 +18,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return or_zero(F.sum(value))
 
 
+def varies(value: Column | str) -> Column:
+    """Whether a group has two different values; unlike a distinct count, this needs one shuffle."""
+    return F.min(value) != F.max(value)
+
+
 def mean_half_even(total: Column, count: Column, places: int = 2) -> Column:
     """``total / count`` as a decimal with halves going to the even digit; null if count is 0."""
     quotient = F.try_divide(total.cast("decimal(19,0)"), count.cast("decimal(19,0)"))

@@ -15,12 +15,17 @@ def with_depart_id(logs: DataFrame) -> DataFrame:
     return logs.withColumn("depart_id", integer_text(F.col("depart")))
 
 
+def department_key(logs: DataFrame) -> Column:
+    """A row's department id, whether or not the log has been given its ``depart_id`` already."""
+    return F.col("depart_id") if "depart_id" in logs.columns else integer_text(F.col("depart"))
+
+
 def with_department(logs: DataFrame, departments: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``id`` and ``department_name`` of the department that a row's code names.
 
     There is no broadcast hint: Spark broadcasts the list because it has checked its size.
     """
-    return logs.join(departments, integer_text(F.col("depart")) == F.col("id"), how)
+    return logs.join(departments, department_key(logs) == F.col("id"), how)
 
 
 def numeric_mean(logs: DataFrame, mean: str) -> Column:

@@ -29,59 +29,83 @@ def overlapping_pairs(
     by the members of either.
     """
     members = _memberships(rows, item, member, block_size)
-    sizes = members.groupBy("item").agg(F.count("*").alias("size"))
-    pairs = _with_item_facts(_count_shared(members), sizes)
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return pairs.select(*_PAIR, "shared", (F.col("shared") / either).alias("overlap"))
+    pairs, shared = _count_shared(members, _sizes(members)), F.col("shared")
+    return pairs.select(*_PAIR, shared, (shared / _in_either(shared)).alias("overlap"))
 
 
-def similar_pairs(
+def similarity_links(
     rows: DataFrame, item: str, member: str, threshold: Fraction, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Exactly the ``(item_a, item_b)`` that share a member and overlap by ``threshold`` or more.
+    """Links ``(item_a, item_b)`` that chain together exactly the items that similarity does.
 
-    A wide member, such as a test account in every course, would pair up all its items although
-    nearly none of them are similar. Items that share only wide members can be similar only if
-    those make up ``threshold`` of each, so wide members propose pairs among such items alone.
-    Any other pair gets its wide members counted afterwards, and only if they could decide it.
+    Two items are similar if they share a member and overlap by ``threshold`` or more. A wide
+    member, such as a test account in every course, would pair up all its items, so wide members
+    never propose pairs here.
     """
-
-    def reaches(part: Column, whole: Column) -> Column:
-        return part * threshold.denominator >= whole * threshold.numerator
-
-    def similar(shared: Column) -> Column:
-        return reaches(shared, F.col("size_a") + F.col("size_b") - shared)
-
     members = _memberships(rows, item, member, block_size)
-    is_wide = F.col("blocks") > 1
-    facts = (
-        members.groupBy("item")
-        .agg(F.count("*").alias("size"), F.count_if(is_wide).alias("wide"))
-        .withColumn("exposed", reaches(F.col("wide"), F.col("size")))
-    )
-    wide = members.where(is_wide)
-    shared = F.col("shared")
+    sizes, wide = _sizes(members), members.where("blocks > 1")
+    proposed = _count_shared(members.where("blocks = 1"), sizes)
     if wide.isEmpty():
-        return _with_item_facts(_count_shared(members), facts).where(similar(shared)).select(_PAIR)
+        return proposed.where(_similar(F.col("shared"), threshold)).select(_PAIR)
+    unproposed = _through_wide(wide, sizes, threshold, block_size)
+    return _decide(proposed, wide, threshold).union(unproposed)
 
-    proposing = members.where(~is_wide).unionByName(
-        splittable_join(wide, facts.where("exposed"), ["item"], "left_semi")
-    )
-    uncounted = F.when(F.col("exposed_a") & F.col("exposed_b"), 0).otherwise(
-        F.least("wide_a", "wide_b")
-    )
-    candidates = materialize(
-        _with_item_facts(_count_shared(proposing), facts).where(similar(shared + uncounted))
-    )
+
+def _decide(proposed: DataFrame, wide: DataFrame, threshold: Fraction) -> DataFrame:
+    """The proposed pairs that are similar. Wide members are counted only if they could decide."""
+    shared, most_wide = F.col("shared"), F.least("wide_a", "wide_b")
+    possible = materialize(proposed.where(_similar(shared + most_wide, threshold)))
     wide_shared = (
-        candidates.where(~similar(shared))
+        possible.where(~_similar(shared, threshold))
         .join(wide.select(F.col("item").alias("item_a"), "member"), "item_a")
         .join(wide.select(F.col("item").alias("item_b"), "member"), ["item_b", "member"])
         .groupBy(_PAIR)
         .agg(F.count("*").alias("wide_shared"))
     )
-    decided = candidates.join(wide_shared, _PAIR, "left")
-    return decided.where(similar(shared + or_zero("wide_shared"))).select(_PAIR)
+    counted = possible.join(wide_shared, _PAIR, "left")
+    return counted.where(_similar(shared + or_zero("wide_shared"), threshold)).select(_PAIR)
+
+
+def _through_wide(
+    wide: DataFrame, sizes: DataFrame, threshold: Fraction, block_size: int
+) -> DataFrame:
+    """Links for the items that their common wide members alone make similar.
+
+    Items of one size with the same wide members are all of a kind here: if one is similar to some
+    item, all are. So only the first and last of a kind are compared, and if they get a link, the
+    others are linked to the first.
+    """
+    candidates = splittable_join(wide, sizes, ["item"]).where(
+        _reaches(F.col("wide"), F.col("size"), threshold)
+    )
+    # An item with too many wide members to list is a kind of its own.
+    listed = F.col("wide") <= block_size
+    kind = ["size", "wide_members", "unlisted"]
+    items = materialize(
+        candidates.groupBy("item", "size", F.when(~listed, F.col("item")).alias("unlisted"))
+        .agg(F.sort_array(F.collect_list(F.when(listed, F.col("member")))).alias("wide_members"))
+        .select("item", F.struct(kind).alias("kind"))
+    )
+    kinds = items.groupBy("kind").agg(F.min("item").alias("first"), F.max("item").alias("last"))
+    compared = kinds.select(F.explode(F.array("first", "last")).alias("item"))
+    pairs = _count_shared(wide.join(compared, "item", "left_semi"), sizes)
+    links = materialize(pairs.where(_similar(F.col("shared"), threshold)).select(_PAIR))
+    ends = links.select(F.explode(F.array(_PAIR)).alias("first"))
+    linked = kinds.join(ends, "first", "left_semi")
+    return links.union(splittable_join(items, linked, ["kind"]).select("first", "item"))
+
+
+def _in_either(shared: Column) -> Column:
+    return F.col("size_a") + F.col("size_b") - shared
+
+
+def _reaches(part: Column, whole: Column, threshold: Fraction) -> Column:
+    exact = "decimal(19,0)"
+    return part.cast(exact) * threshold.denominator >= whole.cast(exact) * threshold.numerator
+
+
+def _similar(shared: Column, threshold: Fraction) -> Column:
+    return _reaches(shared, _in_either(shared), threshold)
 
 
 def _memberships(rows: DataFrame, item: str, member: str, block_size: int) -> DataFrame:
@@ -95,8 +119,16 @@ def _memberships(rows: DataFrame, item: str, member: str, block_size: int) -> Da
     return materialize(splittable_join(members, wide, ["member"], "left").fillna({"blocks": 1}))
 
 
-def _count_shared(members: DataFrame) -> DataFrame:
-    """Count common members. Each two blocks of a member meet under a join key of their own."""
+def _sizes(members: DataFrame) -> DataFrame:
+    wide = F.count_if(F.col("blocks") > 1)
+    return members.groupBy("item").agg(F.count("*").alias("size"), wide.alias("wide"))
+
+
+def _count_shared(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Pairs with their ``shared`` members and both items' ``sizes``, suffixed ``_a`` and ``_b``.
+
+    Each two blocks of a member meet under a join key of their own.
+    """
     own = F.pmod(F.xxhash64("item"), F.col("blocks"))
     every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tile = ["member", "block_a", "block_b"]
@@ -111,18 +143,14 @@ def _count_shared(members: DataFrame) -> DataFrame:
         copies = members.select("member", F.col("item").alias(name), *blocks)
         return copies.repartition(tasks, *tile)
 
-    return (
+    pairs = (
         side("item_a", own, every)
         .join(side("item_b", every, own).hint("merge"), tile)
         .where(F.col("item_a") < F.col("item_b"))
         .groupBy(_PAIR)
         .agg(F.count("*").alias("shared"))
     )
-
-
-def _with_item_facts(pairs: DataFrame, facts: DataFrame) -> DataFrame:
-    """Add the columns of ``facts`` for both items, suffixed ``_a`` and ``_b``."""
-    for side in "ab":
-        renamed = facts.toDF(*(f"{column}_{side}" for column in facts.columns))
-        pairs = splittable_join(pairs, renamed, [f"item_{side}"])
+    for suffix in ("_a", "_b"):
+        renamed = sizes.toDF(*(column + suffix for column in sizes.columns))
+        pairs = splittable_join(pairs, renamed, ["item" + suffix])
     return pairs

@@ -9,8 +9,10 @@ from termlens.operators.events import course_events, with_week
 from termlens.schema import GRAIN
 from termlens.sources.event_ledger import EventLedger
 from termlens.sources.stored import fed_table
+from termlens.sources.workspace import materialize
 
 _KEY = ["courseid", "num_week"]
+_READ = ["event_id", "courseid", "userid", "occurred_at", "received_at"]
 
 
 class WeeklySummary:
@@ -43,12 +45,10 @@ class WeeklySummary:
 
 def monthly_batches(events: DataFrame) -> Iterator[tuple[DataFrame, str]]:
     """Cut past events into one named batch per calendar month of receipt, oldest first."""
-    received = F.col("received_at")
-    months = events.select(F.trunc(received, "month").cast("string")).distinct().collect()
-    for (month,) in sorted(months):
-        start = F.lit(month).cast("timestamp_ntz")
-        end = start + F.expr("INTERVAL 1 MONTH")
-        yield events.where((received >= start) & (received < end)), month
+    month = F.trunc("received_at", "month").cast("string")
+    monthly = materialize(events.select(*_READ, month.alias("month")), partition_by="month")
+    for (name,) in sorted(monthly.select("month").distinct().collect()):
+        yield monthly.where(F.col("month") == name), name
 
 
 def _latest_counts(counts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from termlens.functions.codes import FAIL, GRADES, funding_label
 from termlens.functions.week_sets import has_week, has_week_after, week_set
 from termlens.operators.components import connected_groups
 from termlens.operators.logs import calendar_rows, enrolment_grades
-from termlens.operators.overlap import overlapping_pairs, similar_pairs
+from termlens.operators.overlap import overlapping_pairs, similarity_links
 from termlens.operators.rows import having
 from termlens.reports.term import FUNDING_COUNTERS, funding_means
 from termlens.schema import ENROLMENT
@@ -108,7 +108,7 @@ def overlap_pairs(logs: DataFrame) -> DataFrame:
 
 def programme_groups(logs: DataFrame, min_overlap: float | Fraction = 0.3) -> DataFrame:
     """Recover study programmes: chains of courses that share ``min_overlap`` of their students."""
-    links = similar_pairs(logs, "courseid", "userid", threshold=Fraction(str(min_overlap)))
+    links = similarity_links(logs, "courseid", "userid", threshold=Fraction(str(min_overlap)))
     courses = having(logs, "courseid").select("courseid").distinct()
     groups = connected_groups(courses, "courseid", links)
     return groups.toDF("courseid", "programme_id", "programme_size")

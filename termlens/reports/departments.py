@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.functions.codes import EXCELLENT, FAIL, grade
-from termlens.functions.numbers import sum_or_zero
+from termlens.functions.numbers import sum_or_zero, varies
 from termlens.operators.components import connected_groups
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import enrolment_rows, final_grade, with_department
@@ -77,9 +77,6 @@ def activity_grade_correlation(logs: DataFrame, departments: DataFrame) -> DataF
     It is null with too few graded enrolments, or if either side never varies.
     """
 
-    def varies(column: str) -> Column:
-        return F.min(column) != F.max(column)
-
     def correlation(counter: str) -> Column:
         enough = F.count("*") >= MIN_CORRELATION_OBSERVATIONS
         # Spark's corr raises on a constant column, even inside a condition that excludes it.

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termlens.functions.codes import funding_label, grade, is_grade
-from termlens.functions.numbers import mean_half_even
-from termlens.operators.logs import numeric_mean, with_depart_id, with_department
+from termlens.functions.numbers import mean_half_even, varies
+from termlens.operators.logs import department_key, numeric_mean, with_department
 from termlens.operators.ranking import top
 from termlens.operators.rows import having
 
@@ -76,14 +76,10 @@ def courses_per_department(logs: DataFrame, departments: DataFrame) -> DataFrame
     )
 
 
-def _several(column: str) -> Column:
-    """Whether a group has two different values; unlike a distinct count, this needs one shuffle."""
-    return F.min(column) != F.max(column)
-
-
 def shared_courses(logs: DataFrame) -> DataFrame:
     """The courses that have more than one department id, listed or not."""
-    courses = with_depart_id(logs).groupBy("courseid").agg(_several("depart_id").alias("shared"))
+    keyed = logs.select("courseid", department_key(logs).alias("id"))
+    courses = keyed.groupBy("courseid").agg(varies("id").alias("shared"))
     return courses.where("shared").select("courseid")
 
 
@@ -99,7 +95,7 @@ def course_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
     return (
         with_department(logs.select("courseid", "depart").distinct(), departments)
         .groupBy("courseid")
-        .agg(names.alias("departments"), _several("id").alias("shared"))
+        .agg(names.alias("departments"), varies("id").alias("shared"))
     )
 
 

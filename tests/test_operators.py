@@ -14,7 +14,7 @@ from termlens.errors import ConvergenceError
 from termlens.operators.components import connected_groups
 from termlens.operators.distribution import exact_quantiles
 from termlens.operators.ordered import in_order
-from termlens.operators.overlap import overlapping_pairs, similar_pairs
+from termlens.operators.overlap import overlapping_pairs, similarity_links
 from termlens.operators.rules import constraint_violations
 from tests.support import assert_same_rows, rows_of
 
@@ -86,15 +86,33 @@ def test_overlapping_pairs_do_not_depend_on_the_blocks(spark, block_size):
     assert_same_rows(rows_of(overlapping_pairs(table, "course", "student", block_size)), expected)
 
 
+def brute_groups(nodes: int, links: list[tuple]) -> dict[int, set]:
+    group_of = {node: {node} for node in range(nodes)}
+    for a, b in links:
+        merged = group_of[a] | group_of[b]
+        group_of |= dict.fromkeys(merged, merged)
+    return group_of
+
+
 @pytest.mark.parametrize("block_size", [2, 5, 256])
-@pytest.mark.parametrize("threshold", [Fraction(0), Fraction(3, 10), Fraction(1, 2), Fraction(1)])
-def test_similar_pairs_lose_nothing_by_setting_wide_members_aside(spark, threshold, block_size):
+@pytest.mark.parametrize("threshold", [Fraction(n, 100) for n in (0, 30, 50, 60, 75, 100)])
+def test_similarity_chains_are_exact_with_wide_members_set_aside(spark, threshold, block_size):
     rows = memberships(block_size)
     table = spark.createDataFrame(rows, "course long, student long")
     overlaps = brute_overlaps(rows)
-    expected = [pair for pair, counts in overlaps.items() if Fraction(*counts) >= threshold]
-    found = similar_pairs(table, "course", "student", threshold, block_size)
-    assert_same_rows(rows_of(found), expected)
+    similar = [pair for pair, counts in overlaps.items() if Fraction(*counts) >= threshold]
+    links = rows_of(similarity_links(table, "course", "student", threshold, block_size))
+    assert brute_groups(50, links) == brute_groups(50, similar)
+
+
+def test_an_account_in_every_course_makes_no_more_links_than_courses(spark):
+    # With the account, courses have 1 to 4 students. Only the first three sizes overlap enough.
+    rows = [(course, -1) for course in range(2000)]
+    rows += [(course, 4 * course + seat) for course in range(2000) for seat in range(course % 4)]
+    table = spark.createDataFrame(rows, "course long, student long")
+    links = rows_of(similarity_links(table, "course", "student", Fraction(3, 10)))
+    assert len(links) < 2000
+    assert brute_groups(2000, links)[0] == {course for course in range(2000) if course % 4 < 3}
 
 
 def shuffled_chain(length: int) -> list[tuple]:
@@ -114,10 +132,7 @@ def shuffled_chain(length: int) -> list[tuple]:
     ids=["none", "loops", "chain", "shuffled chain", "hub", "random"],
 )
 def test_connected_groups(spark, links):
-    group_of = {node: {node} for node in range(200)}
-    for a, b in links:
-        merged = group_of[a] | group_of[b]
-        group_of |= dict.fromkeys(merged, merged)
+    group_of = brute_groups(200, links)
     table = spark.createDataFrame(links, "a long, b long")
     found = connected_groups(spark.range(200), "id", table, max_steps=12)
     assert_same_rows(rows_of(found), [(n, min(group), len(group)) for n, group in group_of.items()])
