@@ -22,5 +22,6 @@ def named_queries() -> dict[str, Query]:
         for module in (plans, reports, quality, streaming, models, extracts)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
     }

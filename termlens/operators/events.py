@@ -1,11 +1,17 @@
 """Turning single portal events into the weekly counters of the log."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from termlens.functions.clock import week_end
 from termlens.operators.rows import having
 from termlens.schema import COUNTED_EVENTS, ENROLMENT, GRAIN
 
+# How long a week stays open for late events after it has ended.
+WEEK_GRACE = timedelta(hours=72)
+
 
 def course_events(events: DataFrame) -> DataFrame:
     """The events that have a course, a student and a time."""
@@ -22,6 +28,11 @@ def with_week(events: DataFrame, time: str = "occurred_at") -> DataFrame:
     return events.withColumn("num_week", F.weekofyear(time))
 
 
+def missed_its_week(grace: timedelta) -> Column:
+    """Whether the portal received an event ``grace`` or longer after the end of its week."""
+    return F.col("received_at") >= week_end(F.col("occurred_at")) + F.lit(grace)
+
+
 def once_each(events: DataFrame, *columns: str) -> DataFrame:
     """``event_id`` and ``columns`` of every event, once however often it was delivered.
 

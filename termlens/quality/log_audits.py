@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from termlens.functions.codes import FUNDING_LABELS, is_grade
-from termlens.functions.numbers import or_zero
+from termlens.functions.numbers import or_zero, varies
 from termlens.functions.week_sets import week_runs, week_set, weeks_from_to, without
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import (
@@ -28,6 +28,10 @@ from termlens.schema import (
     YEAR_WEEKS,
 )
 
+# Latin capitals, and the Cyrillic capitals that are drawn the same.
+_LATIN_TWINS = "ABCEHKMOPTXY"
+_CYRILLIC_TWINS = "АВСЕНКМОРТХУ"
+
 
 def column_profile(table: DataFrame) -> DataFrame:
     """Per column: nulls, exact distinct values, and the range of integers or the longest text."""
@@ -95,6 +99,23 @@ def department_code_audit(logs: DataFrame, departments: DataFrame) -> DataFrame:
     )
 
 
+def lookalike_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
+    """Departments whose names a reader cannot tell apart, and the log rows of each.
+
+    Reports by name merge equal names but keep apart those that differ only in case, padding or
+    Latin letters drawn like Cyrillic ones. ``first_id`` is the smallest id that looks the same.
+    """
+    looks = F.translate(F.upper(F.trim("department_name")), _LATIN_TWINS, _CYRILLIC_TWINS)
+    named = departments.withColumn("looks", looks)
+    groups = named.groupBy("looks").agg(F.min("id").alias("first_id"), varies("id").alias("shared"))
+    usage = with_depart_id(logs).groupBy(F.col("depart_id").alias("id")).count()
+    return (
+        named.join(groups.where("shared"), "looks")
+        .join(usage, "id", "left")
+        .select("id", "department_name", "first_id", or_zero("count").alias("log_rows"))
+    )
+
+
 def attribute_conflicts(logs: DataFrame) -> DataFrame:
     """Attributes on which an enrolment's rows disagree, which makes reports count it twice."""
     values = (F.collect_set(F.col(name).cast("string")).alias(name) for name in ATTRIBUTES)

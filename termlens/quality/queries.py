@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators.rules import constraint_violations
-from termlens.quality import editions, log_audits, register
+from termlens.quality import deliveries, editions, log_audits, register
 from termlens.schema import GRAIN
 from termlens.sources.tables import read_events, read_logs, read_logs_and_departments, read_table
 
@@ -59,3 +59,18 @@ def department_reload_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     logs, departments = read_logs_and_departments(spark, data_dir)
     records = read_table(spark, data_dir, "department_csv_records")
     return editions.reload_impact(records, departments, logs)
+
+
+def lookalike_departments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Departments whose names look the same, and the log rows that depend on each."""
+    return log_audits.lookalike_departments(*read_logs_and_departments(spark, data_dir))
+
+
+def duplicate_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that repeat another file's records and would be loaded twice."""
+    return deliveries.duplicate_files(read_table(spark, data_dir, "log_csv_records"))
+
+
+def event_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late and how often each week's events arrive, to choose when a week may close."""
+    return deliveries.delivery_lag(read_events(spark, data_dir))

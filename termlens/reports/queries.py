@@ -200,3 +200,8 @@ def course_activity_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validity periods of each enrolment's grade and funding, from the registrar's journal."""
     return register.grade_history(read_table(spark, data_dir, "enrolment_records"))
+
+
+def daily_grade_standing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many enrolments held each grade, day by day through the exam period."""
+    return register.daily_grade_standing(grade_history(spark, data_dir))

@@ -1,10 +1,12 @@
 """Views of the registrar's journal, in which every record states an enrolment's whole state."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.functions.codes import is_grade
 from termlens.operators.ordered import in_order
 from termlens.operators.ranking import latest_per_key
+from termlens.operators.rows import having
 from termlens.schema import ENROLMENT
 
 _TRACKED = ["namer_level", "name_osno"]
@@ -36,3 +38,19 @@ def grade_history(records: DataFrame) -> DataFrame:
     return periods.select(
         *ENROLMENT, F.col("version").cast("int"), *_TRACKED, time.alias("valid_from"), "valid_to"
     )
+
+
+def daily_grade_standing(history: DataFrame) -> DataFrame:
+    """The grade distribution restated through time, from the periods of ``grade_history``.
+
+    For each grade and each day on which it was ``given`` or ``taken_back``, ``enrolments`` held it
+    at the end of that day. A change of funding alone counts as both.
+    """
+    ends = F.posexplode(F.array("valid_from", "valid_to")).alias("is_end", "time")
+    days = (
+        having(history.where(is_grade()).select("namer_level", ends), "time")
+        .groupBy("namer_level", F.col("time").cast("date").alias("day"))
+        .agg(F.sum(1 - F.col("is_end")).alias("given"), F.sum("is_end").alias("taken_back"))
+    )
+    so_far = Window.partitionBy("namer_level").orderBy("day")
+    return days.withColumn("enrolments", F.sum(F.col("given") - F.col("taken_back")).over(so_far))

@@ -6,8 +6,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.functions.clock import week_end
-from termlens.operators.events import count_by_week, course_events, student_events, with_week
+from termlens.operators.events import (
+    WEEK_GRACE,
+    count_by_week,
+    course_events,
+    missed_its_week,
+    student_events,
+    with_week,
+)
 from termlens.operators.ranking import top_per_group
 from termlens.operators.rows import sum_per_key
 from termlens.schema import COUNTERS
@@ -23,7 +29,7 @@ class WeeklyRollup(FeedJob):
     outage or a replay closes no week early.
     """
 
-    def __init__(self, spark: SparkSession, target: str, grace: timedelta = timedelta(hours=72)):
+    def __init__(self, spark: SparkSession, target: str, grace: timedelta = WEEK_GRACE):
         super().__init__(spark, target)
         self._grace = grace
         self._ledger = EventLedger(spark, f"{target}/seen_events")
@@ -35,7 +41,7 @@ class WeeklyRollup(FeedJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         events = self._ledger.admit(rows, batch)
-        too_late = F.col("received_at") >= week_end(F.col("occurred_at")) + F.lit(self._grace)
+        too_late = missed_its_week(self._grace)
         self.late_events.add(events.where(too_late), batch)
         self.counters.add(count_by_week(with_week(events.where(~too_late))), batch)
 

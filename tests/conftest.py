@@ -19,6 +19,11 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(scratch / "shared"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .config("spark.ui.showConsoleProgress", "false")
+        # These only cut the fixed cost of the thousands of tiny jobs that the tests run.
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC")
+        .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
         # A zone with summer time, so that any dependence on the zone shows.
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .getOrCreate()
