@@ -57,7 +57,7 @@ def enrolment_inputs(logs: DataFrame, last_week: int = YEAR_WEEKS[1]) -> DataFra
     for name, (column, code) in _CODE_INPUTS.items():
         own[name] = F.avg(seen(F.col(column) == code))
     enrolments = materialize(
-        enrolment_grades(logs, *(or_zero(value).alias(name) for name, value in own.items()))
+        enrolment_grades(logs, *(value.alias(name) for name, value in own.items()))
     )
 
     known = F.when(~held_out(), F.col("grade") - _MIDDLE_GRADE)
@@ -69,7 +69,8 @@ def enrolment_inputs(logs: DataFrame, last_week: int = YEAR_WEEKS[1]) -> DataFra
     classmates = F.col("class_count") - known.isNotNull().cast("int")
     class_grade = (or_zero("class_sum") - or_zero(known)) / (classmates + _PRIOR_CLASSMATES)
     in_context = splittable_join(enrolments, classes, ["courseid"])
-    return in_context.withColumn("class_grade", class_grade).drop("class_sum", "class_count")
+    inputs = in_context.select(*ENROLMENT, "grade", *_INPUTS, class_grade.alias("class_grade"))
+    return inputs.fillna(0.0, _INPUTS)
 
 
 def predicted_grades(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:

@@ -4,8 +4,6 @@ Each stores its tables in a new place in the shared folder and returns rows read
 choose the place, call the job itself or use the command line.
 """
 
-from pathlib import Path
-
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.operators.rows import spread
@@ -136,7 +134,7 @@ def semester_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_semester_reports(spark, data_dir, new_folder(spark, "reports"))
 
 
-def adhoc_sql_file(spark: SparkSession, data_dir: str, script: Path = EXAMPLE_SCRIPT) -> DataFrame:
-    """Run an analyst's SQL file, by default the bundled example, and return its last result."""
-    *_, last = run_sql_file(spark, data_dir, script)
+def adhoc_sql_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the bundled example of an analyst's SQL file and return its last result."""
+    *_, last = run_sql_file(spark, data_dir, EXAMPLE_SCRIPT)
     return last

@@ -77,6 +77,11 @@ class StoredTable:
         """Whether the write of this batch has finished."""
         return self._of_batch(batch) is not None
 
+    def last_batch(self) -> str | None:
+        """The name of the batch whose write finished last, if any has."""
+        named = (version for version in self._versions() if version.batch)
+        return next((version.batch for version in filter(self._is_finished, named)), None)
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the DataFrame."""
         versions = self._current()
@@ -113,11 +118,17 @@ class StoredTable:
             self._write(self._combine(self._scan(due)), _MERGED, str(due[-1].first))
 
     def obsolete_folders(self) -> list[str]:
-        """Subfolders that later writes have replaced; they may go once the writer has finished."""
+        """Subfolders that later writes have replaced; they may go once no running query uses them.
+
+        The last batch's folder is never among them, because a restart goes by it.
+        """
         current = self._current()
-        newest = current[0].number if current else 0
-        older = (version for version in self._versions() if version.number < newest)
-        return [version.path for version in older if version not in current]
+        if not current:
+            return []
+        last = self.last_batch()
+        needed = [*current, last and self._of_batch(last)]
+        older = (version for version in self._versions() if version.number < current[0].number)
+        return [version.path for version in older if version not in needed]
 
     def _versions(self) -> list[_Version]:
         """Every write that was begun, newest first."""

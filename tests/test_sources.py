@@ -65,7 +65,7 @@ def test_changes_are_combined_and_merged_in_tiers(spark, tmp_path):
     folders = []
     for size in [*range(1, 14), 1, 12]:
         table.add(spark.range(size).withColumn("n", F.lit(1)), f"batch{size}")
-        folders.append(len(list(tmp_path.iterdir())) - len(table.obsolete_folders()))
+        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
     assert dict(rows_of(table.read())) == {key: 13 - key for key in range(13)}
     assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 3, 3]
 
@@ -77,7 +77,9 @@ def test_an_interrupted_merge_of_additions_loses_nothing(spark, tmp_path):
         table.add(spark.range(2, 4), "second")
     assert ids(table.read()) == [0, 1, 2, 3]
     table.add(spark.range(2, 4), "second")
-    assert ids(table.read()) == [0, 1, 2, 3] and len(table.obsolete_folders()) == 3
+    assert ids(table.read()) == [0, 1, 2, 3]
+    obsolete = {Path(folder).name for folder in table.obsolete_folders()}
+    assert obsolete == {"000001-added-first", "000003-merged-1"}
 
 
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
