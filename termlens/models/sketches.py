@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termlens.operators.events import with_week
-from termlens.operators.logs import with_department
+from termlens.operators.logs import only_listed, with_department_key
 from termlens.operators.rows import having
 
 # 2**14 registers: at most 16 KiB a sketch, with a standard error of 0.8%.
@@ -18,11 +18,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def active_student_sketches(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the students who were active in each department and week."""
     active = having(logs, "userid", "num_week").where(F.col("s_all") > 0)
-    return (
-        with_department(active, departments)
+    sketches = (
+        with_department_key(active)
         .groupBy("id", "num_week")
         .agg(F.hll_sketch_agg("userid", STUDENT_SKETCH_BITS).alias("sketch"))
     )
+    return only_listed(sketches, departments)
 
 
 def active_students(sketches: DataFrame) -> DataFrame:

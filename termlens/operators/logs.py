@@ -15,7 +15,7 @@ def with_depart_id(logs: DataFrame) -> DataFrame:
     return logs.withColumn("depart_id", integer_text(F.col("depart")))
 
 
-def department_key(logs: DataFrame) -> Column:
+def _department_key(logs: DataFrame) -> Column:
     """A row's department id, whether or not the log has been given its ``depart_id`` already."""
     return F.col("depart_id") if "depart_id" in logs.columns else integer_text(F.col("depart"))
 
@@ -25,7 +25,17 @@ def with_department(logs: DataFrame, departments: DataFrame, how: str = "inner")
 
     There is no broadcast hint: Spark broadcasts the list because it has checked its size.
     """
-    return logs.join(departments, department_key(logs) == F.col("id"), how)
+    return logs.join(departments, _department_key(logs) == F.col("id"), how)
+
+
+def with_department_key(logs: DataFrame) -> DataFrame:
+    """Add the department's ``id``, listed or not, to sum rows up before any are looked up."""
+    return logs.withColumn("id", _department_key(logs))
+
+
+def only_listed(figures: DataFrame, departments: DataFrame) -> DataFrame:
+    """The rows whose ``id`` is on the department list."""
+    return figures.join(departments, "id", "left_semi")
 
 
 def numeric_mean(logs: DataFrame, mean: str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.events import course_events, with_week
+from termlens.operators.joins import splittable_join
 from termlens.schema import GRAIN
 from termlens.sources.event_ledger import EventLedger
 from termlens.sources.stored import fed_table
@@ -33,10 +34,9 @@ class WeeklySummary:
         needed = with_week(course_events(events)).select("event_id", "received_at", *GRAIN)
         new = self._ledger.admit(needed, batch)
         weeks = [week for (week,) in new.select("num_week").distinct().collect()]
+        in_weeks = self._ledger.table.read().where(F.col("num_week").isin(weeks))
         recounted = (
-            self._ledger.table.read()
-            .where(F.col("num_week").isin(weeks))
-            .join(new.select(_KEY).distinct(), _KEY, "left_semi")
+            splittable_join(in_weeks, new.select(_KEY).distinct(), _KEY, "left_semi")
             .groupBy(_KEY)
             .agg(F.count("*").alias("events"), F.count_distinct("userid").alias("students"))
         )

@@ -14,6 +14,7 @@ from termlens.operators.logs import (
     weekly_values,
     with_depart_id,
     with_department,
+    with_department_key,
     with_numeric_means,
 )
 from termlens.operators.rules import count_violations
@@ -108,7 +109,7 @@ def lookalike_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
     looks = F.translate(F.upper(F.trim("department_name")), _LATIN_TWINS, _CYRILLIC_TWINS)
     named = departments.withColumn("looks", looks)
     groups = named.groupBy("looks").agg(F.min("id").alias("first_id"), varies("id").alias("shared"))
-    usage = with_depart_id(logs).groupBy(F.col("depart_id").alias("id")).count()
+    usage = with_department_key(logs).groupBy("id").count()
     return (
         named.join(groups.where("shared"), "looks")
         .join(usage, "id", "left")

@@ -7,7 +7,7 @@ from termlens.functions.codes import EXCELLENT, FAIL, grade
 from termlens.functions.numbers import sum_or_zero, varies
 from termlens.operators.components import connected_groups
 from termlens.operators.joins import splittable_join
-from termlens.operators.logs import enrolment_rows, final_grade, with_department
+from termlens.operators.logs import enrolment_rows, final_grade, only_listed, with_department_key
 from termlens.operators.overlap import overlapping_pairs
 from termlens.operators.ranking import top_per_group
 from termlens.operators.rows import all_present, having
@@ -31,7 +31,7 @@ def scorecard(logs: DataFrame, departments: DataFrame) -> DataFrame:
     }
     # Spark copies a row once per distinct count, so the weeks are folded together first.
     figures = (
-        with_department(logs, departments)
+        with_department_key(logs)
         .groupBy("id", *ENROLMENT, grade().alias("grade"))
         .agg(F.sum("s_all").alias("events"))
         .groupBy("id")
@@ -46,7 +46,7 @@ def scorecard(logs: DataFrame, departments: DataFrame) -> DataFrame:
 def top_students(logs: DataFrame, departments: DataFrame, count: int = 10) -> DataFrame:
     """The ``count`` students with the most events in each department."""
     totals = (
-        with_department(having(logs, "userid", "s_all"), departments)
+        with_department_key(having(logs, "userid", "s_all"))
         .groupBy("id", "userid")
         .agg(F.sum("s_all").alias("total_logs"))
     )
@@ -58,12 +58,12 @@ def weekly_trend(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Each department's weekly activity, its change on the week before and its running total."""
     active = F.count_distinct(F.when(F.col("s_all") > 0, F.col("userid")))
     weekly = (
-        with_department(logs.where(F.col("num_week").between(*YEAR_WEEKS)), departments)
+        with_department_key(logs.where(F.col("num_week").between(*YEAR_WEEKS)))
         .groupBy("id", "num_week")
         .agg(sum_or_zero("s_all").alias("events"), active.alias("active_students"))
     )
     weeks = Window.partitionBy("id").orderBy("num_week")
-    return weekly.withColumns(
+    return only_listed(weekly, departments).withColumns(
         {
             "events_change": F.col("events") - F.sum("events").over(weeks.rangeBetween(-1, -1)),
             "events_so_far": F.sum("events").over(weeks),
@@ -84,21 +84,24 @@ def activity_grade_correlation(logs: DataFrame, departments: DataFrame) -> DataF
         value = F.try_divide(F.covar_pop(counter, "grade"), spread)
         return F.when(enough & varies(counter) & varies("grade"), value).alias(counter)
 
-    return (
-        with_department(enrolment_rows(logs), departments)
+    figures = (
+        with_department_key(enrolment_rows(logs))
         .groupBy("id", *ENROLMENT)
         .agg(final_grade(), *(sum_or_zero(counter).alias(counter) for counter in COUNTERS))
         .where(F.isnotnull("grade"))
         .groupBy("id")
         .agg(F.count("*").alias("observations"), *map(correlation, COUNTERS))
+    )
+    return (
+        only_listed(figures, departments)
         .unpivot(["id", "observations"], COUNTERS, "counter", "correlation")
         .select("id", "counter", "observations", "correlation")
     )
 
 
 def _teaching(logs: DataFrame, departments: DataFrame) -> DataFrame:
-    matched = with_department(having(logs, "courseid"), departments)
-    return matched.select("id", "courseid").distinct()
+    pairs = with_department_key(having(logs, "courseid")).select("id", "courseid").distinct()
+    return only_listed(pairs, departments)
 
 
 def coteaching_pairs(logs: DataFrame, departments: DataFrame) -> DataFrame:

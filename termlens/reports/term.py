@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from termlens.functions.codes import funding_label, grade, is_grade
 from termlens.functions.numbers import mean_half_even, varies
-from termlens.operators.logs import department_key, numeric_mean, with_department
+from termlens.operators.logs import numeric_mean, with_department, with_department_key
 from termlens.operators.ranking import top
 from termlens.operators.rows import having
 
@@ -78,8 +78,7 @@ def courses_per_department(logs: DataFrame, departments: DataFrame) -> DataFrame
 
 def shared_courses(logs: DataFrame) -> DataFrame:
     """The courses that have more than one department id, listed or not."""
-    keyed = logs.select("courseid", department_key(logs).alias("id"))
-    courses = keyed.groupBy("courseid").agg(varies("id").alias("shared"))
+    courses = with_department_key(logs).groupBy("courseid").agg(varies("id").alias("shared"))
     return courses.where("shared").select("courseid")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.operators.logs import with_depart_id, with_department
+from termlens.operators.logs import with_depart_id, with_department_key
 from termlens.plans.log_load import faulty_log_records
 from termlens.schema import USER_LOGS
 from termlens.sources.csv_records import typed_rows
@@ -39,8 +39,8 @@ class LogIngest(FeedJob):
 class DepartmentActivity(FeedJob):
     """Rows and events per department name and week.
 
-    The state is one row per name and week, which no amount of data makes larger. So Spark keeps
-    it, and every batch stores the whole result.
+    The state is one row per department id and week, which more students do not make larger. So
+    Spark keeps it, and every batch looks up the names and stores the whole result.
     """
 
     output_mode = "complete"
@@ -52,18 +52,27 @@ class DepartmentActivity(FeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
-            with_department(feed, self._departments, "left")
-            .groupBy("department_name", "num_week")
+            with_department_key(feed)
+            .groupBy("id", "num_week")
             .agg(
-                F.count("*").alias("row_count"),
-                F.sum("s_all").alias("total_events"),
-                F.avg("s_all").alias("avg_events"),
+                F.count("*").alias("rows"),
+                F.sum("s_all").alias("events"),
+                F.count("s_all").alias("values"),
             )
         )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
+        named = (
+            rows.join(self._departments, "id", "left")
+            .groupBy("department_name", "num_week")
+            .agg(
+                F.sum("rows").alias("row_count"),
+                F.sum("events").alias("total_events"),
+                F.try_divide(F.sum("events"), F.sum("values")).alias("avg_events"),
+            )
+        )
         # Written even if the batch is known: Spark saves its state only when the rows are read.
-        self.activity.replace(rows)
+        self.activity.replace(named)
 
     def result(self) -> DataFrame:
         return self.activity.read()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from termlens.catalog import named_queries
 from termlens.operators.joins import splittable_join
 from termlens.operators.rows import spread
+from termlens.plans.cleaning import one_row_per_key
 from termlens.reports import activity, cohorts, extracts, queries, students, term
 from tests.support import frame, settings
 
@@ -119,6 +120,7 @@ def crowded(spark):
         students.activity_outliers,
         cohorts.weekly_activity_by_grade,
         activity.course_funnel,
+        one_row_per_key,
     ],
 )
 def test_a_crowded_key_is_split_in_reports(spark, crowded, report):
