@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens import schema
 from termlens.catalog import named_queries
 from termlens.errors import TermlensError
+from termlens.models import forecast, outcomes
+from termlens.models.training import load_model
 from termlens.plans import cleaning, log_load
 from termlens.plans.corrections import merge_corrections
 from termlens.plans.department_reload import reload_departments
@@ -43,12 +45,20 @@ _STREAMS = {
     "alerts": (InactivityAlerts, "portal_events"),
 }
 
+# Each learned model: how to train it, how to draw its inputs from a log, and how to apply it.
+_MODELS = {
+    "grade": (outcomes.predict_final_grade, outcomes.enrolment_inputs, outcomes.predicted_grades),
+    "risk": (outcomes.failure_early_warning, outcomes.early_inputs, outcomes.failure_risks),
+    "activity": (forecast.forecast_next_week, forecast.forecast_inputs, forecast.forecasts),
+}
+
 _PATHS = {
     "logs": "folder of weekly CSV exports",
     "departments": "folder of CSV editions of the department list",
     "target": "folder in which the job keeps its tables",
     "data": "data folder: Parquet tables, or the target of a load",
     "output": "folder to write to",
+    "model": "folder of the trained model",
     "feed": "Parquet file or folder with the new rows",
 }
 
@@ -57,6 +67,11 @@ def _log_table(spark: SparkSession, args: Namespace) -> StoredTable:
     return StoredTable(spark, f"{args.target}/user_logs")
 
 
+def _saved(result: DataFrame, folder: str) -> DataFrame:
+    result.write.parquet(folder)
+    return result.sparkSession.read.parquet(folder)
+
+
 def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     """build the log table, department table and enriched view from CSV files"""
     return PortalDatabase(spark, args.target).initialise(args.logs, args.departments)
@@ -169,10 +184,20 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
         if folders.exists(spark, table_path(args.data, table)):
             require_table(spark, args.data, table)
     result = named_queries()[args.name](spark, args.data)
-    if not args.output:
-        return result
-    result.write.parquet(args.output)
-    return spark.read.parquet(args.output)
+    return _saved(result, args.output) if args.output else result
+
+
+def _train(spark: SparkSession, args: Namespace) -> DataFrame:
+    """train a model on a finished term and store it with its held-out quality"""
+    train, _, _ = _MODELS[args.kind]
+    return train(require_table(spark, args.data, "user_logs"), args.model)
+
+
+def _score(spark: SparkSession, args: Namespace) -> DataFrame:
+    """apply a stored model to another term's log"""
+    _, inputs, apply = _MODELS[args.kind]
+    logs = require_table(spark, args.data, "user_logs")
+    return _saved(apply(inputs(logs), load_model(args.model)), args.output)
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -237,6 +262,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result, as Parquet")
+    command("train", _train, "data", "model").add_argument("kind", choices=_MODELS)
+    command("score", _score, "data", "model", "output").add_argument("kind", choices=_MODELS)
     stream = command("stream", _stream, "data", "target")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

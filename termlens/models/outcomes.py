@@ -104,8 +104,13 @@ def predict_final_grade(logs: DataFrame, folder: str) -> DataFrame:
     return predictions
 
 
+def early_inputs(logs: DataFrame, last_week: int = EARLY_WEEK) -> DataFrame:
+    """The ``enrolment_inputs`` known by ``last_week``, when not even classmates have a grade."""
+    return enrolment_inputs(logs, last_week).drop("class_grade")
+
+
 def failure_risks(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Apply a risk model to ``enrolment_inputs``. Without one, every grade is equally likely."""
+    """Apply a risk model to ``early_inputs``. Without one, every grade is equally likely."""
     risk = 1 / (1 + F.exp(-linear_score(model))) if model else F.lit(1 / len(GRADES))
     return inputs.select(
         *ENROLMENT,
@@ -116,11 +121,8 @@ def failure_risks(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 
 def failure_early_warning(logs: DataFrame, folder: str, last_week: int = EARLY_WEEK) -> DataFrame:
-    """Train a logistic model of failing, store it under ``folder`` and score every enrolment.
-
-    It sees only what is known by ``last_week``, which excludes all grades, even of classmates.
-    """
-    inputs = materialize(enrolment_inputs(logs, last_week).drop("class_grade"))
+    """Train a logistic model of failing, store it under ``folder`` and score every enrolment."""
+    inputs = materialize(early_inputs(logs, last_week))
     learner = LogisticRegression(family="binomial", regParam=_PENALTY)
     risks = failure_risks(inputs, train(inputs, _INPUTS, F.col("grade") == FAIL, learner, folder))
     report_quality(_ranking_quality(risks.where(F.col("held_out") & F.isnotnull("failed"))), folder)

@@ -41,15 +41,22 @@ def once_each(events: DataFrame, *columns: str) -> DataFrame:
     return events.select("event_id", *columns).distinct()
 
 
+def with_kind(events: DataFrame) -> DataFrame:
+    """Replace ``event_name`` by ``kind``, its place in ``COUNTED_EVENTS``: less to shuffle."""
+    names = enumerate(COUNTED_EVENTS.values())
+    kind = F.coalesce(*(F.when(F.col("event_name") == name, place) for place, name in names))
+    return events.withColumn("kind", kind).drop("event_name")
+
+
 def count_by_week(unique_events: DataFrame) -> DataFrame:
-    """The five counters per course, student and week, from events that do not repeat."""
-    name = F.col("event_name")
+    """The five counters per course, student and week, from unrepeated events ``with_kind``."""
+    kind = F.col("kind")
     return unique_events.groupBy(GRAIN).agg(
         F.count("*").alias("s_all"),
-        *(F.count_if(name == event).alias(counter) for counter, event in COUNTED_EVENTS.items()),
+        *(F.count_if(kind == place).alias(counter) for place, counter in enumerate(COUNTED_EVENTS)),
     )
 
 
 def weekly_counters(events: DataFrame) -> DataFrame:
     """The five counters per course, student and week with an event, from events as delivered."""
-    return count_by_week(once_each(with_week(course_events(events)), *GRAIN, "event_name"))
+    return count_by_week(once_each(with_kind(with_week(course_events(events))), *GRAIN, "kind"))

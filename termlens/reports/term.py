@@ -153,8 +153,8 @@ def peak_week(logs: DataFrame) -> DataFrame:
 
 
 def peak_week_rows(logs: DataFrame) -> DataFrame:
-    """The log rows of the ``peak_week``."""
-    return logs.join(F.broadcast(peak_week(logs)), "num_week", "left_semi")
+    """The log rows of the ``peak_week``. Unlike a join, a subquery lets the scan skip the rest."""
+    return logs.where(F.col("num_week") == peak_week(logs).select("num_week").scalar())
 
 
 def peak_week_by_funding(logs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from termlens.operators.events import (
     course_events,
     missed_its_week,
     student_events,
+    with_kind,
     with_week,
 )
 from termlens.operators.ranking import top_per_group
@@ -43,7 +44,7 @@ class WeeklyRollup(FeedJob):
         events = self._ledger.admit(rows, batch)
         too_late = missed_its_week(self._grace)
         self.late_events.add(events.where(too_late), batch)
-        self.counters.add(count_by_week(with_week(events.where(~too_late))), batch)
+        self.counters.add(count_by_week(with_kind(with_week(events.where(~too_late)))), batch)
 
     def result(self) -> DataFrame:
         return self.counters.read()

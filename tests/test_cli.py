@@ -66,6 +66,14 @@ def test_jobs_on_events(spark, run, tmp_path, odd_data):
     assert not spark.read.parquet(f"{tmp_path}/rollup").isEmpty()
 
 
+@pytest.mark.parametrize("kind", ["grade", "risk", "activity"])
+def test_a_model_of_one_term_scores_another(spark, run, tmp_path, data_root, odd_data, kind):
+    run(f"train {kind} --data {data_root}/sf0.001 --model {tmp_path}/model")
+    run(f"score {kind} --data {odd_data} --model {tmp_path}/model --output {tmp_path}/scores")
+    scores = [row[-1] for row in spark.read.parquet(f"{tmp_path}/scores").collect()]
+    assert scores and all(score >= 0 for score in scores)
+
+
 def test_errors_are_short(run, tmp_path, odd_data):
     assert "has no table user_logs" in run(f"query department_count --data {tmp_path}", code=1)
     assert "absent.sql" in run(f"sql absent.sql --data {odd_data}", code=1)
