@@ -36,14 +36,18 @@ def engagement_clusters(logs: DataFrame, clusters: int = 4, max_starts: int = 4)
     seed, up to ``max_starts`` times in all, and the best fit is kept.
     """
     shares = materialize(activity_shares(logs))
-    scatter = shares.agg(sum(map(F.var_pop, SHARES)) * F.count("*")).first()[0]
-    if not scatter:
+    # KMeans fails if it finds fewer distinct starting points than clusters. So it is asked for no
+    # more clusters than there can be, and given a step of its search for each.
+    clusters = len(shares.select(SHARES).distinct().take(clusters))
+    if clusters < 2:
         return shares.withColumn("cluster", F.lit(0))
+    learner = KMeans(k=clusters, initSteps=clusters, maxIter=100, predictionCol="cluster")
 
+    scatter = shares.agg(sum(map(F.var_pop, SHARES)) * F.count("*")).first()[0]
     points = VectorAssembler(inputCols=SHARES, outputCol="features").transform(shares)
     fits: dict[float, KMeansModel] = {}
     for seed in range(max_starts):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+        model = learner.setSeed(seed).fit(points)
         fits[model.summary.trainingCost] = model
         if min(fits) <= _GOOD_FIT * scatter:
             break

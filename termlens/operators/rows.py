@@ -23,15 +23,6 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan that would leave most cores idle out to all of them, before costly row work.
-
-    A table of any size already has a split for every core and is returned as it is.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 4 <= cores else scan
-
-
 def sum_per_key(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Add up ``measures`` over the rows that agree in all other columns."""
     keys = [column for column in rows.columns if column not in measures]

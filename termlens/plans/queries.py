@@ -6,7 +6,6 @@ choose the place, call the job itself or use the command line.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.operators.rows import spread
 from termlens.plans import cleaning, export, log_load
 from termlens.plans.corrections import merge_corrections
 from termlens.plans.department_reload import reload_departments
@@ -25,10 +24,6 @@ def _csv_sources(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "log_csv_records"), table_path(data_dir, "department_csv_records")
 
 
-def _logs_to_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_logs(spark, data_dir))
-
-
 def _new_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, new_folder(spark, name))
 
@@ -82,21 +77,21 @@ def departments_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame
 def create_log_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the stored log table, which the repairs and merges work on, and read it back."""
     table = _new_table(spark, "logs")
-    table.create(_logs_to_rewrite(spark, data_dir), if_absent=True)
+    table.create(read_logs(spark, data_dir), if_absent=True)
     return table.read()
 
 
 def backfill_depart_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with its integer department key, flagging codes that give none."""
     table = _new_table(spark, "logs")
-    stored = cleaning.backfill_depart_id(_logs_to_rewrite(spark, data_dir), table)
+    stored = cleaning.backfill_depart_id(read_logs(spark, data_dir), table)
     return stored.select(*GRAIN, "depart", "depart_id", "bad_depart")
 
 
 def normalize_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log with its five weekly means as numbers, and show ten rows of them."""
     table = _new_table(spark, "logs")
-    stored = cleaning.normalize_decimal_commas(_logs_to_rewrite(spark, data_dir), table)
+    stored = cleaning.normalize_decimal_commas(read_logs(spark, data_dir), table)
     stored.select(MEANS).show(10)
     return stored.select(*GRAIN, *MEANS, "bad_values")
 
@@ -104,14 +99,14 @@ def normalize_decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_weekly_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one log row per course, student and week; show how many rows each replaces."""
     table, quarantine = _new_table(spark, "logs"), _new_table(spark, "keyless-logs")
-    stored = cleaning.compact_logs(_logs_to_rewrite(spark, data_dir), table, quarantine)
+    stored = cleaning.compact_logs(read_logs(spark, data_dir), table, quarantine)
     return stored.select(*GRAIN, "s_all", "copies", "versions")
 
 
 def merge_log_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log and merge the late and corrected rows into it."""
     target = new_folder(spark, "logs")
-    StoredTable(spark, f"{target}/user_logs").create(_logs_to_rewrite(spark, data_dir))
+    StoredTable(spark, f"{target}/user_logs").create(read_logs(spark, data_dir))
     return merge_corrections(spark, read_table(spark, data_dir, "log_corrections"), target)
 
 

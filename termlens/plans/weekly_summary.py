@@ -34,6 +34,8 @@ class WeeklySummary:
         needed = with_week(course_events(events)).select("event_id", "received_at", *GRAIN)
         new = self._ledger.admit(needed, batch)
         weeks = [week for (week,) in new.select("num_week").distinct().collect()]
+        if not weeks and self.table.exists():
+            return
         in_weeks = self._ledger.table.read().where(F.col("num_week").isin(weeks))
         recounted = (
             splittable_join(in_weeks, new.select(_KEY).distinct(), _KEY, "left_semi")

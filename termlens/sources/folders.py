@@ -3,8 +3,12 @@
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -20,6 +24,7 @@ def children(spark: SparkSession, path: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # Joined into one string, because every call into the JVM costs far more than a name does.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    entries = file_system.listStatus(location)
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [line.rpartition("/")[2] for line in listing.splitlines()]

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from termlens.catalog import named_queries
 from termlens.operators.joins import splittable_join
-from termlens.operators.rows import spread
 from termlens.plans.cleaning import one_row_per_key
 from termlens.reports import activity, cohorts, extracts, queries, students, term
 from tests.support import frame, settings
@@ -93,11 +92,6 @@ def test_a_result_that_is_used_twice_is_computed_once(spark, odd_data, query, sc
     assert executed_plan_of(query(spark, odd_data)).count("FileScan") == scans
 
 
-def test_a_table_with_enough_splits_is_not_spread(spark):
-    table = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(table) is table
-
-
 @pytest.fixture
 def crowded(spark):
     """Made-up rows. A third are one enrolment's, and another third share its course and week."""
