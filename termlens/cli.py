@@ -47,8 +47,8 @@ _STREAMS = {
 
 # Each learned model: how to train it, how to draw its inputs from a log, and how to apply it.
 _MODELS = {
-    "grade": (outcomes.predict_final_grade, outcomes.enrolment_inputs, outcomes.predicted_grades),
-    "risk": (outcomes.failure_early_warning, outcomes.early_inputs, outcomes.failure_risks),
+    "grade": (outcomes.predict_final_grade, outcomes.grade_inputs, outcomes.predicted_grades),
+    "risk": (outcomes.failure_early_warning, outcomes.risk_inputs, outcomes.failure_risks),
     "activity": (forecast.forecast_next_week, forecast.forecast_inputs, forecast.forecasts),
 }
 

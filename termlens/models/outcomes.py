@@ -22,6 +22,7 @@ _PENALTY = 0.003
 # A course's mean grade is drawn toward the middle as if this many more students had got that.
 _PRIOR_CLASSMATES = 3
 
+_HABITS = [*COUNTERS, "pace", "active_share", "trend"]
 # Each input that is the share of an enrolment's rows with a certain code.
 _CODE_INPUTS = {
     "fee_paying": ("name_osno", "2"),
@@ -29,52 +30,42 @@ _CODE_INPUTS = {
     "study_mode_3": ("name_formopril", "3"),
     "master": ("leveled", "2"),
 }
-_INPUTS = [*COUNTERS, "pace", "class_pace", "active_share", "trend", "year", *_CODE_INPUTS]
+_OWN_INPUTS = [*_HABITS, "year", *_CODE_INPUTS]
+_GRADE_INPUTS = [
+    *_OWN_INPUTS,
+    *(f"{whose}_{habit}" for whose in ("class", "student") for habit in _HABITS),
+    "class_grade",
+]
 
 
-def enrolment_inputs(logs: DataFrame, last_week: int = YEAR_WEEKS[1]) -> DataFrame:
-    """Every enrolment with its ``grade`` and the inputs drawn from its weeks up to ``last_week``.
+def grade_inputs(logs: DataFrame) -> DataFrame:
+    """Every enrolment with its ``grade`` and the inputs from which to predict it.
 
-    Inputs are means rather than totals, so that missing and repeated rows hardly move them. The
-    course's ``class_pace`` and ``class_grade`` put them in context; the latter counts neither
-    held-out grades nor the enrolment's own.
+    Each habit is set beside its mean in the class and in all the student's courses. The
+    ``class_grade`` counts neither held-out grades nor the enrolment's own.
     """
-    week = F.col("num_week")
-
-    def seen(value: Column) -> Column:
-        return F.when(week.between(YEAR_WEEKS[0], last_week), value.cast("double"))
 
-    def counted(counter: str) -> Column:
-        return seen(F.when(F.col(counter) >= 0, F.col(counter)))
-
-    pace = F.log1p(counted("s_all"))
-    own = {counter: F.log1p(F.avg(counted(counter))) for counter in COUNTERS} | {
-        "pace": F.avg(pace),
-        "active_share": F.avg(F.sign(counted("s_all"))),
-        "trend": F.regr_slope(pace, week),
-        "year": F.avg(seen(F.col("kurs"))),
-    }
-    for name, (column, code) in _CODE_INPUTS.items():
-        own[name] = F.avg(seen(F.col(column) == code))
-    enrolments = materialize(
-        enrolment_grades(logs, *(value.alias(name) for name, value in own.items()))
-    )
+    def mean_habits(whose: str) -> list[Column]:
+        return [F.avg(habit).alias(f"{whose}_{habit}") for habit in _HABITS]
 
+    enrolments = materialize(_own_inputs(logs, YEAR_WEEKS[1]))
     known = F.when(~held_out(), F.col("grade") - _MIDDLE_GRADE)
     classes = enrolments.groupBy("courseid").agg(
-        F.avg("pace").alias("class_pace"),
-        F.sum(known).alias("class_sum"),
-        F.count(known).alias("class_count"),
+        *mean_habits("class"), F.sum(known).alias("class_sum"), F.count(known).alias("class_count")
     )
+    students = enrolments.groupBy("userid").agg(*mean_habits("student"))
     classmates = F.col("class_count") - known.isNotNull().cast("int")
     class_grade = (or_zero("class_sum") - or_zero(known)) / (classmates + _PRIOR_CLASSMATES)
-    in_context = splittable_join(enrolments, classes, ["courseid"])
-    inputs = in_context.select(*ENROLMENT, "grade", *_INPUTS, class_grade.alias("class_grade"))
-    return inputs.fillna(0.0, _INPUTS)
+    in_class = splittable_join(enrolments, classes, ["courseid"])
+    return (
+        splittable_join(in_class.withColumn("class_grade", class_grade), students, ["userid"])
+        .select(*ENROLMENT, "grade", *_GRADE_INPUTS)
+        .fillna(0.0, _GRADE_INPUTS)
+    )
 
 
 def predicted_grades(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Apply a grade model to ``enrolment_inputs``. Without one, everybody gets a middle grade."""
+    """Apply a grade model to ``grade_inputs``. Without one, everybody gets a middle grade."""
     score = linear_score(model) if model else F.lit(_MIDDLE_GRADE)
     nearest = F.round(F.least(F.greatest(score, F.lit(FAIL)), F.lit(EXCELLENT)))
     return inputs.select(
@@ -87,9 +78,9 @@ def predicted_grades(inputs: DataFrame, model: PipelineModel | None) -> DataFram
 
 def predict_final_grade(logs: DataFrame, folder: str) -> DataFrame:
     """Train a linear model of the final grade, store it under ``folder`` and apply it to all."""
-    inputs = materialize(enrolment_inputs(logs))
+    inputs = materialize(grade_inputs(logs))
     learner = LinearRegression(solver="normal", regParam=_PENALTY)
-    model = train(inputs, [*_INPUTS, "class_grade"], F.col("grade"), learner, folder)
+    model = train(inputs, _GRADE_INPUTS, F.col("grade"), learner, folder)
     predictions = predicted_grades(inputs, model)
 
     def error(guess: Column | int) -> Column:
@@ -104,13 +95,13 @@ def predict_final_grade(logs: DataFrame, folder: str) -> DataFrame:
     return predictions
 
 
-def early_inputs(logs: DataFrame, last_week: int = EARLY_WEEK) -> DataFrame:
-    """The ``enrolment_inputs`` known by ``last_week``, when not even classmates have a grade."""
-    return enrolment_inputs(logs, last_week).drop("class_grade")
+def risk_inputs(logs: DataFrame, last_week: int = EARLY_WEEK) -> DataFrame:
+    """Every enrolment with its ``grade``, and as inputs what is known of it by ``last_week``."""
+    return _own_inputs(logs, last_week).fillna(0.0, _OWN_INPUTS)
 
 
 def failure_risks(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Apply a risk model to ``early_inputs``. Without one, every grade is equally likely."""
+    """Apply a risk model to ``risk_inputs``. Without one, every grade is equally likely."""
     risk = 1 / (1 + F.exp(-linear_score(model))) if model else F.lit(1 / len(GRADES))
     return inputs.select(
         *ENROLMENT,
@@ -122,13 +113,38 @@ def failure_risks(inputs: DataFrame, model: PipelineModel | None) -> DataFrame:
 
 def failure_early_warning(logs: DataFrame, folder: str, last_week: int = EARLY_WEEK) -> DataFrame:
     """Train a logistic model of failing, store it under ``folder`` and score every enrolment."""
-    inputs = materialize(early_inputs(logs, last_week))
+    inputs = materialize(risk_inputs(logs, last_week))
     learner = LogisticRegression(family="binomial", regParam=_PENALTY)
-    risks = failure_risks(inputs, train(inputs, _INPUTS, F.col("grade") == FAIL, learner, folder))
+    model = train(inputs, _OWN_INPUTS, F.col("grade") == FAIL, learner, folder)
+    risks = failure_risks(inputs, model)
     report_quality(_ranking_quality(risks.where(F.col("held_out") & F.isnotnull("failed"))), folder)
     return risks
 
 
+def _own_inputs(logs: DataFrame, last_week: int) -> DataFrame:
+    """An enrolment's habits and attributes up to ``last_week``; null where it has no such rows.
+
+    They are means rather than totals, so that missing and repeated rows hardly move them.
+    """
+    week = F.col("num_week")
+    in_time = week.between(YEAR_WEEKS[0], last_week)
+
+    def seen(value: Column) -> Column:
+        return F.when(in_time, value.cast("double"))
+
+    counts = {counter: seen(F.when(F.col(counter) >= 0, F.col(counter))) for counter in COUNTERS}
+    pace = F.log1p(counts["s_all"])
+    inputs = {counter: F.log1p(F.avg(count)) for counter, count in counts.items()} | {
+        "pace": F.avg(pace),
+        "active_share": F.avg(F.sign(counts["s_all"])),
+        "trend": F.regr_slope(pace, week),
+        "year": F.avg(seen(F.col("kurs"))),
+    }
+    for name, (column, code) in _CODE_INPUTS.items():
+        inputs[name] = F.avg(seen(F.col(column) == code))
+    return enrolment_grades(logs, *(value.alias(name) for name, value in inputs.items()))
+
+
 def _ranking_quality(risks: DataFrame) -> DataFrame:
     labelled = risks.withColumn("label", F.col("failed").cast("double"))
     area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
