@@ -29,13 +29,15 @@ class WeeklySummary:
 
     def update(self, events: DataFrame, batch: str) -> None:
         """Count a batch of events. Offering it again, under any name, changes nothing."""
-        if self.table.holds(batch):
-            return
-        needed = with_week(course_events(events)).select("event_id", "received_at", *GRAIN)
-        new = self._ledger.admit(needed, batch)
+        # After a stop, the ledger may know events that the summary has not counted yet.
+        if (last := self._ledger.table.last_batch()) != self.table.last_batch():
+            self._recount(self._ledger.table.read_batch(last), last)
+        if not self.table.holds(batch):
+            needed = with_week(course_events(events)).select("event_id", "received_at", *GRAIN)
+            self._recount(self._ledger.admit(needed, batch), batch)
+
+    def _recount(self, new: DataFrame, batch: str) -> None:
         weeks = [week for (week,) in new.select("num_week").distinct().collect()]
-        if not weeks and self.table.exists():
-            return
         in_weeks = self._ledger.table.read().where(F.col("num_week").isin(weeks))
         recounted = (
             splittable_join(in_weeks, new.select(_KEY).distinct(), _KEY, "left_semi")

@@ -73,12 +73,18 @@ class StudentLeaderboard(FeedJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         events = self._ledger.admit(rows, batch)
         self._totals.add(events.groupBy(self._KEY).agg(F.count("*").alias("total_logs")), batch)
-        contenders = self._totals.read_batch(batch)
-        if self.board.exists():
-            named = contenders.select(self._KEY).union(self.board.read().select(self._KEY))
-            contenders = self._add_up(self._totals.changes().join(named, self._KEY, "left_semi"))
+        contenders = self._contenders(self._totals.read_batch(batch))
         board = top_per_group(contenders, ["num_week"], "total_logs", "userid", self._places)
         self.board.replace(board.select("num_week", "place", "userid", "total_logs"), batch)
 
     def result(self) -> DataFrame:
         return self.board.read()
+
+    def _contenders(self, gains: DataFrame) -> DataFrame:
+        """The current totals of the students who have gained or are on the board."""
+        if not self.board.exists():
+            return gains
+        recent = F.col("num_week") >= gains.agg(F.min("num_week")).scalar()
+        risen = self._totals.changes().where(recent).join(gains, self._KEY, "left_semi")
+        both = self._add_up(risen).unionByName(self.board.read().drop("place"))
+        return both.groupBy(self._KEY).agg(F.max("total_logs").alias("total_logs"))

@@ -145,6 +145,14 @@ def test_the_summary_does_not_depend_on_how_batches_are_cut(spark, tmp_path, odd
     assert_matches_sql(summary.table.read(), COURSE_WEEKS, odd_data)
 
 
+def test_an_interrupted_batch_may_come_back_under_another_name(spark, tmp_path, odd_data):
+    summary, events = WeeklySummary(spark, str(tmp_path)), read_events(spark, odd_data)
+    with stop_during_write(2), pytest.raises(Stopped):
+        summary.update(events, "monday")
+    summary.update(events, "tuesday")
+    assert_matches_sql(summary.table.read(), COURSE_WEEKS, odd_data)
+
+
 def test_a_late_event_reopens_only_its_own_week(spark, tmp_path, odd_data):
     summary = WeeklySummary(spark, str(tmp_path))
     for batch in monthly_batches(read_events(spark, odd_data)):

@@ -73,6 +73,17 @@ def test_input_in_time_order_or_against_it(spark, tmp_path, odd_data, job, name,
     assert_matches_sql(job.result(), sql_for(name), odd_data)
 
 
+def test_a_backlog_of_many_small_batches(spark, tmp_path, odd_data):
+    events = odd_tables()["portal_events"]
+    for part in range(18):
+        deliver(tmp_path, "portal_events", events[part::18])
+    job = WeeklyRollup(spark, str(tmp_path / "job"))
+    counters = job.catch_up(stream_table(spark, str(tmp_path), "portal_events", batch_bytes=1))
+    assert job.counters.last_batch() == "batch17"
+    assert len({Path(file).parent for file in counters.inputFiles()}) == 3
+    assert_matches_sql(counters, sql_for("stream_weekly_rollup"), odd_data)
+
+
 def test_a_week_closes_exactly_when_its_grace_ends(spark, tmp_path):
     job = WeeklyRollup(spark, str(tmp_path), grace=timedelta(hours=1))
     closing = MONDAY + timedelta(days=7, hours=1)
