@@ -13,6 +13,8 @@ class FeedJob(ABC):
 
     After a stop, Spark offers the unfinished batch again under the same number. Stored tables skip
     a batch that they already hold, so nothing is lost or doubled, wherever the stop fell.
+
+    The tables reflect the job's parameters, so a job with other parameters needs another target.
     """
 
     output_mode = "append"
