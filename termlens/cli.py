@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens import schema
 from termlens.catalog import named_queries
 from termlens.errors import TermlensError
-from termlens.models import forecast, outcomes
+from termlens.models import forecast, outcomes, sketches
 from termlens.models.training import load_model
 from termlens.plans import cleaning, log_load
 from termlens.plans.corrections import merge_corrections
@@ -187,6 +187,15 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return _saved(result, args.output) if args.output else result
 
 
+def _active_students(spark: SparkSession, args: Namespace) -> DataFrame:
+    """estimate each department's active students in a range of weeks from stored sketches"""
+    table = StoredTable(spark, f"{args.target}/student_sketches")
+    if args.data:
+        tables = (require_table(spark, args.data, name) for name in ("user_logs", "departments"))
+        table.replace(sketches.active_student_sketches(*tables))
+    return sketches.active_students_between(table.read(), *args.weeks)
+
+
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
     """train a model on a finished term and store it with its held-out quality"""
     train, _, _ = _MODELS[args.kind]
@@ -262,6 +271,9 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result, as Parquet")
+    active = command("active-students", _active_students, "target")
+    active.add_argument("--data", help="data folder from which to build the sketches first")
+    active.add_argument("--weeks", type=int, nargs=2, default=schema.TERM_WEEKS)
     command("train", _train, "data", "model").add_argument("kind", choices=_MODELS)
     command("score", _score, "data", "model", "output").add_argument("kind", choices=_MODELS)
     stream = command("stream", _stream, "data", "target")

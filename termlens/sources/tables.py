@@ -18,12 +18,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table's declared columns. No file is opened; see ``require_table`` for that."""
-    declared = schema.TABLES[name]
+    """A table with its declared columns. Plain Parquet is taken on trust, unopened."""
     path = table_path(data_dir, name)
     if folders.exists(spark, path):
-        return spark.read.schema(declared).parquet(path)
-    return _read_stored(spark, data_dir, name).select(declared.fieldNames())
+        return spark.read.schema(schema.TABLES[name]).parquet(path)
+    return require_table(spark, data_dir, name)
 
 
 def read_logs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,19 +44,23 @@ def require_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Like ``read_table``, but fail if a declared column is missing instead of reading nulls."""
     path = table_path(data_dir, name)
     if folders.exists(spark, path):
-        found = spark.read.parquet(path)
-    else:
-        found = _read_stored(spark, data_dir, name)
-    return require_columns(found, name)
+        return require_columns(spark.read.parquet(path), name)
+    stored = StoredTable(spark, f"{data_dir}/{name}")
+    if not stored.exists():
+        raise SourceError(f"{data_dir} has no table {name}")
+    return require_columns(stored.read(), name)
 
 
 def require_columns(table: DataFrame, name: str) -> DataFrame:
-    """The declared columns of the table called ``name``; fails if ``table`` lacks any."""
+    """The declared columns of the table called ``name``; fails if ``table`` lacks any.
+
+    A ``depart_id`` that has been filled in is kept too, which spares reports reading the codes.
+    """
     declared = schema.TABLES[name].fieldNames()
     present = {column.lower() for column in table.columns}
     if missing := [column for column in declared if column not in present]:
         raise SourceError(f"table {name} lacks the columns {', '.join(missing)}")
-    return table.select(declared)
+    return table.select(*declared, *present & {"depart_id"})
 
 
 def stream_table(
@@ -71,10 +74,3 @@ def stream_table(
     reader = reader.option("maxFileAge", "36500d")
     # Streams take a folder or a pattern. The braces make it a pattern, so one file will do too.
     return reader.parquet(table_path(data_dir, f"{{{name}}}"))
-
-
-def _read_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    stored = StoredTable(spark, f"{data_dir}/{name}")
-    if not stored.exists():
-        raise SourceError(f"{data_dir} has no table {name}")
-    return stored.read()

@@ -74,6 +74,14 @@ def test_a_model_of_one_term_scores_another(spark, run, tmp_path, data_root, odd
     assert scores and all(score >= 0 for score in scores)
 
 
+def test_ranges_of_weeks_are_answered_from_stored_sketches(run, tmp_path):
+    rows = [(1, 6), (1, 7), (2, 7), (3, 8)]
+    logs = [{"userid": user, "num_week": week, "s_all": 1, "depart": "7"} for user, week in rows]
+    data = write_tables(tmp_path / "data", user_logs=logs, departments=[{"id": 7}])
+    assert "|7  |3 " in run(f"active-students --data {data} --target {tmp_path}")
+    assert "|7  |2 " in run(f"active-students --target {tmp_path} --weeks 6 7")
+
+
 def test_errors_are_short(run, tmp_path, odd_data):
     assert "has no table user_logs" in run(f"query department_count --data {tmp_path}", code=1)
     assert "absent.sql" in run(f"sql absent.sql --data {odd_data}", code=1)
