@@ -120,14 +120,15 @@ def lookalike_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
 def attribute_conflicts(logs: DataFrame) -> DataFrame:
     """Attributes on which an enrolment's rows disagree, which makes reports count it twice."""
     values = (F.collect_set(F.col(name).cast("string")).alias(name) for name in ATTRIBUTES)
-    # Most weeks repeat one state, so the sets are built from distinct states. A set holds exactly
-    # the values that its row of the result lists.
+    # Most weeks repeat one state, so the sets are built from distinct states, and most enrolments
+    # leave with just one. A set holds exactly the values that its row of the result lists.
     return (
         enrolment_rows(logs)
         .select(*ENROLMENT, *ATTRIBUTES)
         .distinct()
         .groupBy(ENROLMENT)
-        .agg(*values)
+        .agg(F.count("*").alias("states"), *values)
+        .where(F.col("states") > 1)
         .unpivot(ENROLMENT, ATTRIBUTES, "attribute", "values")
         .where(F.size("values") > 1)
         .select(
