@@ -20,17 +20,22 @@ def connected_groups(
 
     ``links`` has two columns of keys, in either order. An unlinked node is a group of 1.
     """
-    first, second = links.columns
-    downward = links.select(
-        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
-    )
-    stars = _contract(downward.where("high != low").distinct(), max_steps).toDF(key, "group_id")
+    stars = group_roots(links, max_steps).toDF(key, "group_id")
     sizes = stars.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     labelled = nodes.join(stars, key, "left").withColumn("group_id", F.coalesce("group_id", key))
     sized = splittable_join(labelled, sizes, ["group_id"], "left").fillna({"group_size": 1})
     return sized.select(*nodes.columns, "group_id", "group_size")
 
 
+def group_roots(links: DataFrame, max_steps: int = 64) -> DataFrame:
+    """``node`` and ``root``, its group's smallest key, for every linked node but the roots."""
+    first, second = links.columns
+    downward = links.select(
+        F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
+    )
+    return _contract(downward.where("high != low").distinct(), max_steps).toDF("node", "root")
+
+
 def _contract(links: DataFrame, max_steps: int) -> DataFrame:
     """Rewire ``(high, low)`` links until each leads straight to its group's smallest node."""
     for _ in range(max_steps):
