@@ -10,7 +10,7 @@ _PAIRS_AT_ONCE = 1 << 16
 
 
 class _Forest(NamedTuple):
-    """Path-compressed tries. The leaves come first; a node's ``path`` is valid under its ``mask``."""
+    """Path-compressed tries, leaves first. A node's ``path`` is valid under its ``mask``."""
 
     path: np.ndarray
     mask: np.ndarray

@@ -62,4 +62,5 @@ def _scan(automaton: TemplateAutomaton, names: pa.Array, labels: pa.Array, texts
         }
     )
     place_offsets = found.start.searchsorted(word_offsets)
-    return [np.diff(word_offsets), pa.ListArray.from_arrays(place_offsets, places.to_struct_array())]
+    licenses = pa.ListArray.from_arrays(place_offsets, places.to_struct_array())
+    return [np.diff(word_offsets), licenses]

@@ -52,7 +52,7 @@ class _Pivots:
 
 @dataclass(frozen=True)
 class _Directory:
-    """One entry for each annulus of a ``pivot``, from ``inner`` to ``outer``, held by a ``page``."""
+    """An entry for each annulus of a ``pivot``, from ``inner`` to ``outer``, in a ``page``."""
 
     pivots: _Pivots
     page: np.ndarray
@@ -87,7 +87,7 @@ class _Directory:
 def exact_neighbours(
     rows: DataFrame, queries: DataFrame, k: int, page_rows: int = 16_384, max_pivots: int = 1024
 ) -> DataFrame:
-    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
+    """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best inner products.
 
     Both tables have ``vec_id`` and ``embedding``. Scores are 64-bit integers if both hold integer
     vectors, and doubles otherwise. Ties go to the smaller id, and a query never finds its own id.

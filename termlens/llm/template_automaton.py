@@ -29,13 +29,11 @@ _PHRASES = re.compile(r"[\w\s,'|-]*")
 _START = 0
 _ANY_WORD, _OTHER_WORD, _FIRST_KNOWN_WORD = 0, 1, 2
 # Each byte lower-cased, or zero if it separates words.
-_FOLDED = bytes(
-    byte if _WORD.match(bytes([byte])) else 0 for byte in bytes(range(256)).lower()
-)
+_FOLDED = bytes(byte if _WORD.match(bytes([byte])) else 0 for byte in bytes(range(256)).lower())
 
 
 class Matches(NamedTuple):
-    """Which ``template`` stands from word ``start`` up to ``end``, and how many words are its own."""
+    """Which ``template`` stands from word ``start`` up to ``end``, with how many of its words."""
 
     template: np.ndarray
     start: np.ndarray
