@@ -1,15 +1,17 @@
 """A summary per course and week that is kept current as batches of events arrive."""
 
 from collections.abc import Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.events import course_events, with_week
 from termlens.operators.joins import splittable_join
+from termlens.operators.rows import sum_per_key
 from termlens.schema import GRAIN
 from termlens.sources.event_ledger import EventLedger
-from termlens.sources.stored import fed_table
+from termlens.sources.stored import fed_table, parts_of
 from termlens.sources.workspace import materialize
 
 _KEY = ["courseid", "num_week"]
@@ -19,12 +21,15 @@ _READ = ["event_id", "courseid", "userid", "occurred_at", "received_at"]
 class WeeklySummary:
     """The ``events`` and distinct ``students`` of every course and week, stored under ``target``.
 
-    Distinct students cannot be added up across batches. So a batch reopens the courses and weeks
-    that its new events fall in, recounts just those from the ledger and stores just those.
+    Distinct students cannot be added up across batches, so each student's events per course are
+    kept too, week by week. A batch reads only the weeks that its new events fall in, and stores
+    new counts only for their courses.
     """
 
     def __init__(self, spark: SparkSession, target: str):
         self._ledger = EventLedger(spark, f"{target}/seen_events")
+        add_up = partial(sum_per_key, measures=["events"])
+        self._attendance = fed_table(spark, f"{target}/attendance", add_up, F.col("num_week"))
         self.table = fed_table(spark, f"{target}/weekly_summary", combine=_latest_counts)
 
     def update(self, events: DataFrame, batch: str) -> None:
@@ -37,12 +42,14 @@ class WeeklySummary:
             self._recount(self._ledger.admit(needed, batch), batch)
 
     def _recount(self, new: DataFrame, batch: str) -> None:
-        weeks = [week for (week,) in new.select("num_week").distinct().collect()]
-        in_weeks = self._ledger.table.read().where(F.col("num_week").isin(weeks))
+        self._attendance.add(new.select(*GRAIN, F.lit(1).alias("events")), batch)
+        touched, week = self._attendance.read_batch(batch).select(_KEY), F.col("num_week")
+        weeks = parts_of(touched, week)
+        in_weeks = self._attendance.changes(weeks).where(week.isin(weeks))
         recounted = (
-            splittable_join(in_weeks, new.select(_KEY).distinct(), _KEY, "left_semi")
+            splittable_join(in_weeks, touched.distinct(), _KEY, "left_semi")
             .groupBy(_KEY)
-            .agg(F.count("*").alias("events"), F.count_distinct("userid").alias("students"))
+            .agg(F.sum("events").alias("events"), F.count_distinct("userid").alias("students"))
         )
         self.table.add(recounted, batch)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.sources.stored import fed_table
+from termlens.sources.stored import fed_table, parts_of
 
 
 class EventLedger:
@@ -11,11 +11,11 @@ class EventLedger:
 
     An event can be delivered again at any time, so no watermark could ever release it from a
     stream's state. The ledger keeps that memory in Parquet instead of on the executors. Copies
-    agree in ``received_at``, so a batch is compared only with the days of receipt that it touches.
+    agree in ``received_at``, so it is stored by day of receipt and a batch reads only its own days.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = fed_table(spark, path)
+        self.table = fed_table(spark, path, part=F.col("received_day"))
 
     def admit(self, events: DataFrame, batch: str) -> DataFrame:
         """Record and return the events that no earlier batch has brought.
@@ -31,8 +31,9 @@ class EventLedger:
     def _unseen(self, events: DataFrame) -> DataFrame:
         if not self.table.exists():
             return events.distinct()
-        days = [day for (day,) in events.select("received_day").distinct().collect()]
-        seen = self.table.read().where(F.col("received_day").isin(days))
+        day = F.col("received_day")
+        days = parts_of(events, day)
+        seen = self.table.changes(days).where(day.isin(days))
         # Unlike an anti join, grouping lets each task merge an event's copies before the shuffle.
         both = events.unionByName(seen.withColumn("seen", F.lit(True)), allowMissingColumns=True)
         marked = both.groupBy(events.columns).agg(F.count("seen").alias("seen"))

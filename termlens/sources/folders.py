@@ -1,4 +1,6 @@
-"""Looking at folders on any file system that Spark can reach. Nothing here changes them."""
+"""Folders on any file system that Spark can reach. Nothing here overwrites or removes anything."""
+
+import re
 
 from pyspark.sql import SparkSession
 
@@ -28,3 +30,40 @@ def children(spark: SparkSession, path: str) -> list[str]:
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
     listing = _java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
     return [line.rpartition("/")[2] for line in listing.splitlines()]
+
+
+def numbered(spark: SparkSession, path: str, kind: str) -> list[str]:
+    """The subfolders ``<kind>-000001`` and so on, newest first."""
+    names = filter(re.compile(rf"{kind}-\d+").fullmatch, children(spark, path))
+    return [f"{path}/{name}" for name in sorted(names, key=_number, reverse=True)]
+
+
+def next_numbered(spark: SparkSession, path: str, kind: str) -> str:
+    """The path of the subfolder that follows the ``numbered`` ones."""
+    return f"{path}/{kind}-{max(map(_number, numbered(spark, path, kind)), default=0) + 1:06d}"
+
+
+def _number(name: str) -> int:
+    return int(name.rpartition("-")[2])
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; None if it is not there."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()

@@ -6,17 +6,21 @@ when a job is run again. So every write here goes to a new numbered subfolder in
     user_logs/000001-full/            all rows; replaces everything before it
     user_logs/000002-added-step2/     rows added by the batch named "step2"
     user_logs/000009-merged-2/        replaces the writes from number 2 on with the same rows
+    user_logs/000010-revised/         replaces the earlier rows that meet a condition
 
 A subfolder counts once Spark has put its ``_SUCCESS`` marker there. Nothing is ever deleted, and a
 table has one writer at a time.
 """
 
+import json
 import math
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Container
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from termlens.errors import SourceError, TableExistsError
@@ -24,8 +28,10 @@ from termlens.sources import folders
 
 Combine = Callable[[DataFrame], DataFrame]
 
-_FULL, _ADDED, _MERGED = "full", "added", "merged"
-_VERSION_NAME = re.compile(rf"(\d+)-({_FULL}|{_ADDED}|{_MERGED})(?:-([\w.-]+))?", re.ASCII)
+_FULL, _ADDED, _MERGED, _REVISED = _KINDS = "full", "added", "merged", "revised"
+_VERSION_NAME = re.compile(rf"(\d+)-({'|'.join(_KINDS)})(?:-([\w.-]+))?", re.ASCII)
+_PART_NAME = re.compile(r"part=(-?\d+)")
+_COLUMNS_FILE, _CONDITION_FILE = "_columns.json", "_replaces.sql"
 
 
 class _Version(NamedTuple):
@@ -53,6 +59,9 @@ class StoredTable:
 
     With ``merge_every``, that many additions are merged into one, then that many merged ones, and
     so on. A table fed for months keeps few folders, yet each row is rewritten only a few times.
+
+    With ``part``, an integer such as a day or week that is worked out from each row, a write has a
+    subfolder for each of its values. A reader who names some parts opens no others.
     """
 
     def __init__(
@@ -61,13 +70,14 @@ class StoredTable:
         path: str,
         combine: Combine | None = None,
         merge_every: int | None = None,
+        part: Column | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self._combine = combine or (lambda rows: rows)
         self._merge_every = merge_every
+        self._part = part
         self._finished: set[str] = set()
-        self._schemas: dict[str, StructType] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -87,9 +97,12 @@ class StoredTable:
         versions = self._current()
         return self._combine(self._scan(versions)) if len(versions) > 1 else self._scan(versions)
 
-    def changes(self) -> DataFrame:
-        """The rows before they are combined, for a reader who first narrows them to a few keys."""
-        return self._scan(self._current())
+    def changes(self, parts: Container[int] | None = None) -> DataFrame:
+        """The rows before they are combined, for a reader who first narrows them to a few keys.
+
+        Subfolders of other ``parts`` are skipped. That spares reading; it replaces no filter.
+        """
+        return self._scan(self._current(), parts)
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -110,6 +123,10 @@ class StoredTable:
         if batch is None or not self.holds(batch):
             self._write(rows, _FULL, batch)
 
+    def replace_where(self, condition: str, rows: DataFrame) -> None:
+        """Put ``rows`` in place of those that meet an SQL condition, which must never be null."""
+        self._write(rows, _REVISED, None, condition)
+
     def add(self, rows: DataFrame, batch: str) -> None:
         """Add rows, or with ``combine`` apply changes. A known batch is skipped."""
         if not self.holds(batch):
@@ -161,25 +178,62 @@ class StoredTable:
         full_tier = len(newest) == self._merge_every and tier(newest[-1]) <= tier(newest[0])
         return newest if full_tier else []
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
+    def _scan(self, versions: list[_Version], parts: Container[int] | None = None) -> DataFrame:
+        """The rows of some writes, with the columns of the newest."""
         if not versions:
             raise SourceError(f"no table is stored at {self.path}")
-        reader = self.spark.read
-        if schema := self._schemas.get(versions[0].path):
-            reader = reader.schema(schema)
-        return reader.parquet(*(version.path for version in versions))
-
-    def _write(self, rows: DataFrame, kind: str, suffix: str | None = None) -> None:
+        reader = self.spark.read.option("recursiveFileLookup", "true")
+        if columns := folders.read_text(self.spark, f"{versions[0].path}/{_COLUMNS_FILE}"):
+            reader = reader.schema(StructType.fromJson(json.loads(columns)))
+
+        scans, paths, still_valid = [], [], F.lit(True)
+        for version in versions:
+            paths += self._paths(version, parts)
+            if version.path.endswith(f"/{version.number:06d}-{_REVISED}"):
+                scans.append(reader.parquet(*paths).where(still_valid))
+                condition = folders.read_text(self.spark, f"{version.path}/{_CONDITION_FILE}")
+                paths, still_valid = [], still_valid & ~F.expr(condition)
+        return reduce(DataFrame.union, scans, reader.parquet(*paths).where(still_valid))
+
+    def _paths(self, version: _Version, parts: Container[int] | None) -> list[str]:
+        if parts is None:
+            return [version.path]
+
+        def is_wanted(name: str) -> bool:
+            part = _PART_NAME.fullmatch(name)
+            return int(part[1]) in parts if part else not name.startswith(("_", "."))
+
+        names = filter(is_wanted, folders.children(self.spark, version.path))
+        return [f"{version.path}/{name}" for name in names]
+
+    def _write(
+        self, rows: DataFrame, kind: str, suffix: str | None = None, condition: str | None = None
+    ) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = f"{number:06d}-{kind}" + ("" if suffix is None else f"-{suffix}")
         if not _VERSION_NAME.fullmatch(name):
             raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {suffix!r}")
         path = f"{self.path}/{name}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
-        # Knowing the schema spares the next read the Spark job that would infer it.
-        self._schemas = {path: rows.schema}
+        # This spares readers the job that would infer the columns, and keeps them if no rows do.
+        folders.write_text(self.spark, f"{path}/{_COLUMNS_FILE}", rows.schema.json())
+        if condition is not None:
+            folders.write_text(self.spark, f"{path}/{_CONDITION_FILE}", condition)
+        writer = rows.write
+        if self._part is not None:
+            # Rebalancing gives each part few files, and still spreads a crowded one over tasks.
+            by_part = rows.withColumn("part", self._part).hint("rebalance", "part")
+            writer = by_part.write.partitionBy("part")
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(path, mode="append")
+
+
+def fed_table(
+    spark: SparkSession, path: str, combine: Combine | None = None, part: Column | None = None
+) -> StoredTable:
+    """A table for a job that adds small batches for a long time."""
+    return StoredTable(spark, path, combine, merge_every=16, part=part)
 
 
-def fed_table(spark: SparkSession, path: str, combine: Combine | None = None) -> StoredTable:
-    """A table for a job that adds small batches for a long time."""
-    return StoredTable(spark, path, combine, merge_every=16)
+def parts_of(rows: DataFrame, part: Column) -> set[int]:
+    """The days, weeks or buckets that some rows fall into."""
+    return {value for (value,) in rows.select(part).distinct().collect()}

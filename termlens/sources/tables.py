@@ -68,7 +68,10 @@ def stream_table(
 ) -> DataFrame:
     """A table's Parquet files, present and future, as a stream of ``batch_bytes`` at a time."""
     if not folders.exists(spark, table_path(data_dir, name)):
-        raise SourceError(f"{data_dir} has no table {name}")
+        raise SourceError(
+            f"{data_dir} has no table {name} to follow. A feed is a folder {name}.parquet to which "
+            "files are only added; a loaded table is none, because later jobs replace its rows"
+        )
     reader = spark.readStream.schema(schema.TABLES[name]).option("maxBytesPerTrigger", batch_bytes)
     # By default a file is skipped for good if its timestamp is a week older than the newest.
     reader = reader.option("maxFileAge", "36500d")

@@ -19,6 +19,7 @@ from termlens.operators.ranking import top_per_group
 from termlens.operators.rows import sum_per_key
 from termlens.schema import COUNTERS
 from termlens.sources.event_ledger import EventLedger
+from termlens.sources.stored import parts_of
 from termlens.streaming.feed_job import FeedJob
 
 
@@ -64,7 +65,7 @@ class StudentLeaderboard(FeedJob):
         self._places = places
         self._ledger = EventLedger(spark, f"{target}/seen_events")
         self._add_up = partial(sum_per_key, measures=["total_logs"])
-        self._totals = self.stored("weekly_totals", self._add_up)
+        self._totals = self.stored("weekly_totals", self._add_up, part=F.col("num_week"))
         self.board = self.stored("leaderboard")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
@@ -84,7 +85,7 @@ class StudentLeaderboard(FeedJob):
         """The current totals of the students who have gained or are on the board."""
         if not self.board.exists():
             return gains
-        recent = F.col("num_week") >= gains.agg(F.min("num_week")).scalar()
-        risen = self._totals.changes().where(recent).join(gains, self._KEY, "left_semi")
+        in_weeks = self._totals.changes(parts_of(gains, F.col("num_week")))
+        risen = in_weeks.join(gains, self._KEY, "left_semi")
         both = self._add_up(risen).unionByName(self.board.read().drop("place"))
         return both.groupBy(self._KEY).agg(F.max("total_logs").alias("total_logs"))

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from termlens.sources.stored import Combine, StoredTable, fed_table
@@ -23,9 +23,11 @@ class FeedJob(ABC):
         self.spark = spark
         self.target = target
 
-    def stored(self, name: str, combine: Combine | None = None) -> StoredTable:
+    def stored(
+        self, name: str, combine: Combine | None = None, part: Column | None = None
+    ) -> StoredTable:
         """One of the job's tables."""
-        return fed_table(self.spark, f"{self.target}/{name}", combine)
+        return fed_table(self.spark, f"{self.target}/{name}", combine, part)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         """Narrow the feed. Unlike the same steps in ``apply``, these reach the file scan."""

@@ -17,15 +17,20 @@ from termlens.operators.rows import net_rows, withdrawn
 from termlens.operators.spans import merged_spans
 from termlens.schema import ENROLMENT
 from termlens.sources.event_ledger import EventLedger
+from termlens.sources.stored import parts_of
 from termlens.sources.workspace import materialize
 from termlens.streaming.feed_job import FeedJob
 
+_DAY, _WEEK = timedelta(days=1), timedelta(weeks=1)
+_ACROSS_WEEKS = -1
+
 
 class StudySessions(FeedJob):
     """Group each student's events into sessions, which a pause of over ``max_gap`` ends.
 
     The stored table has one row per session and course, so that the distinct courses of two
-    sessions can still be counted after they merge.
+    sessions can still be counted after they merge. It is stored by week, with the few sessions that
+    run into another week apart, so a batch reads only those and the weeks of its own events.
     """
 
     def __init__(
@@ -34,7 +39,9 @@ class StudySessions(FeedJob):
         super().__init__(spark, target)
         self._max_gap = max_gap
         self._ledger = EventLedger(spark, f"{target}/seen_events")
-        self.sessions = self.stored("session_courses", partial(net_rows, count="events"))
+        first, last = (time_slot(F.col(end), _WEEK) for end in ("session_start", "session_end"))
+        week = F.when(first == last, first).otherwise(_ACROSS_WEEKS)
+        self.sessions = self.stored("session_courses", partial(net_rows, count="events"), week)
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return student_events(feed).select("event_id", "received_at", *ENROLMENT, "occurred_at")
@@ -70,10 +77,10 @@ class StudySessions(FeedJob):
         reach = events.groupBy("userid").agg(
             (F.min(time) - gap).alias("earliest"), (F.max(time) + gap).alias("latest")
         )
-        # A bound for the whole batch lets the scan skip the files of long finished weeks.
-        recent = F.col("session_end") >= events.agg(F.min(time) - gap).scalar()
+        weeks = F.explode(F.sequence(time_slot(time - gap, _WEEK), time_slot(time + gap, _WEEK)))
+        stored = self.sessions.changes({_ACROSS_WEEKS, *parts_of(events, weeks)})
         near = (
-            splittable_join(self.sessions.changes().where(recent), reach, ["userid"])
+            splittable_join(stored, reach, ["userid"])
             .where("session_end >= earliest AND session_start <= latest")
             .drop("earliest", "latest")
         )
@@ -91,14 +98,27 @@ class InactivityAlerts(FeedJob):
 
     The stored table has one row per spell of activity; the alert after a spell is part of its row.
     The clock is the latest event of the whole feed, so an alert needs no event of its own student.
+
+    Spells are stored in ``buckets`` by enrolment, and recent activity also leaves a timer under its
+    day. A batch reads the timers that its clock runs out, and the buckets of those and of its own
+    enrolments.
     """
 
     _SPELL = [*ENROLMENT, "first_seen", "last_seen"]
 
-    def __init__(self, spark: SparkSession, target: str, silence: timedelta = timedelta(days=14)):
+    def __init__(
+        self,
+        spark: SparkSession,
+        target: str,
+        silence: timedelta = timedelta(days=14),
+        buckets: int = 32,
+    ):
         super().__init__(spark, target)
         self._silence = silence
-        self.spells = self.stored("active_spells", partial(net_rows, count="copies"))
+        self._bucket = F.pmod(F.xxhash64(*ENROLMENT), F.lit(buckets))
+        self.spells = self.stored("active_spells", partial(net_rows, count="copies"), self._bucket)
+        self._timers = self.stored("timers", part=time_slot(F.col("last_seen"), _DAY))
+        self._clock = self.stored("clock")
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return course_events(feed).select(*ENROLMENT, "occurred_at")
@@ -110,24 +130,39 @@ class InactivityAlerts(FeedJob):
             .agg(F.min(time).alias("first_seen"), F.max(time).alias("last_seen"))
             .select(self._SPELL)
         )
-        if self.spells.exists():
-            stored = self.spells.changes()
-            now = _latest_time(pieces.unionByName(stored.select(self._SPELL)))
-            overdue = F.isnull("alert_at") & (now - F.col("last_seen") > F.lit(self._silence))
-            due = net_rows(stored.where(overdue), "copies")
-            affected = pieces.select(ENROLMENT).union(due.select(ENROLMENT))
+        last_seen, silence = F.col("last_seen"), F.lit(self._silence)
+        times = pieces.select("last_seen")
+        times = times.union(self._clock.read()) if self._clock.exists() else times
+        clock = times.agg(F.max(last_seen).alias("last_seen"))
+        now = clock.scalar()
+
+        latest = pieces.groupBy(ENROLMENT).agg(F.max(last_seen).alias("last_seen"))
+        self._timers.add(latest.where(now - last_seen <= silence), batch)
+        if self._clock.exists():
+            affected = pieces.select(ENROLMENT).union(self._run_out(now))
+            stored = self.spells.changes(parts_of(affected, self._bucket))
             reopened = net_rows(stored.join(affected, ENROLMENT, "left_semi"), "copies")
             revised = self._spells(pieces.unionByName(reopened.select(self._SPELL)), now)
             changes = revised.unionByName(withdrawn(reopened, "copies"))
         else:
-            changes = self._spells(pieces, _latest_time(pieces))
+            changes = self._spells(pieces, now)
         self.spells.add(changes, batch)
+        # Moved last, so that a batch that is offered again runs out the same timers.
+        self._clock.replace(clock, batch)
 
     def result(self) -> DataFrame:
         """Every alert; ``returned_at`` is null while the student is still away."""
         alerts = self.spells.read().where(F.isnotnull("alert_at"))
         return alerts.select(*ENROLMENT, "last_seen", "alert_at", "returned_at")
 
+    def _run_out(self, now: Column) -> DataFrame:
+        """The enrolments with a timer that runs out between the stored clock and ``now``."""
+        last_seen, silence, clock = F.col("last_seen"), F.lit(self._silence), self._clock.read()
+        days = (time_slot(time - silence, _DAY) for time in (last_seen, now))
+        first, last = clock.select(*days).first()
+        is_due = (clock.scalar() - last_seen <= silence) & (now - last_seen > silence)
+        return self._timers.changes(range(first, last + 1)).where(is_due).select(ENROLMENT)
+
     def _spells(self, pieces: DataFrame, now: Column) -> DataFrame:
         last_seen, silence = F.col("last_seen"), F.lit(self._silence)
         next_spell = F.lead("first_seen").over(Window.partitionBy(ENROLMENT).orderBy("first_seen"))
@@ -139,7 +174,3 @@ class InactivityAlerts(FeedJob):
             .withColumn("returned_at", next_spell)
             .withColumns({"alert_at": F.when(silent, last_seen + silence), "copies": F.lit(1)})
         )
-
-
-def _latest_time(spells: DataFrame) -> Column:
-    return spells.agg(F.max("last_seen")).scalar()

@@ -2,10 +2,12 @@
 
 import itertools
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -28,6 +30,11 @@ def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     return spark.createDataFrame(arrow_table(name, rows), schema.TABLES[name])
 
 
+def table_of(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows given as the values of a few columns, whose names are separated by spaces."""
+    return frame(spark, name, (dict(zip(columns.split(), row, strict=True)) for row in rows))
+
+
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Make a data folder; the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -101,6 +108,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    assert_same_rows(rows_of(result), expected)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, types and rows as DuckDB gets from ``statement``."""
     with duckdb_over(data_dir) as connection:
@@ -148,3 +159,19 @@ def stop_during_write(number: int) -> Iterator[None]:
 
 def files_under(folder: Path | str) -> set[Path]:
     return set(Path(folder).rglob("*"))
+
+
+@contextmanager
+def stored_rows_read() -> Iterator[Counter]:
+    """Count, per table, the rows in all the stored files that the block's plans would open."""
+    scan, files, rows = StoredTable._scan, set(), Counter()
+
+    def noting(table: StoredTable, *args) -> DataFrame:
+        found = scan(table, *args)
+        files.update((Path(table.path).name, urlparse(file).path) for file in found.inputFiles())
+        return found
+
+    with mock.patch.object(StoredTable, "_scan", noting):
+        yield rows
+    for name, file in files:
+        rows[name] += pq.read_metadata(file).num_rows

@@ -82,6 +82,28 @@ def test_an_interrupted_merge_of_additions_loses_nothing(spark, tmp_path):
     assert obsolete == {"000001-added-first", "000003-merged-1"}
 
 
+def test_a_reader_of_some_parts_opens_no_others(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), merge_every=2, part=F.col("id") % 3)
+    table.add(spark.range(0), "empty")
+    assert table.read().dtypes == [("id", "bigint")] and ids(table.changes({0})) == []
+    table.add(spark.range(-2, 5), "first")
+    table.add(spark.range(5, 8), "second")
+    assert ids(table.changes({-1, 1})) == [-1, 1, 4, 7] and ids(table.changes({9})) == []
+    assert ids(StoredTable(spark, str(tmp_path)).read()) == list(range(-2, 8))
+
+
+def test_a_revision_replaces_only_the_earlier_rows_that_meet_its_condition(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.create(spark.range(6))
+    table.replace_where("id < 3", spark.range(1))
+    table.add(spark.range(2, 3), "later")
+    with stop_during_write(1), pytest.raises(Stopped):
+        table.replace_where("id >= 0", spark.range(0))
+    assert ids(table.read()) == [0, 2, 3, 4, 5]
+    table.replace_where("id % 2 = 0", spark.range(8, 9))
+    assert ids(table.read()) == [3, 5, 8]
+
+
 def test_a_batch_name_cannot_leave_the_table(spark, tmp_path):
     with pytest.raises(ValueError):
         StoredTable(spark, str(tmp_path)).add(spark.range(1), "../elsewhere")
