@@ -31,13 +31,12 @@ def delivery_lag(events: DataFrame, grace: timedelta = WEEK_GRACE) -> DataFrame:
 
 
 def duplicate_files(records: DataFrame) -> DataFrame:
-    """CSV files whose records, headers aside, are those of a file with a smaller name.
+    """CSV files that repeat the records of one with a smaller name, in any order, headers aside.
 
     A load goes by names and would store such a file's rows again. Files are compared by a sum of
     their records' hashes, which all tasks can add to, so no file is ever gathered.
     """
-    numbered = F.concat_ws(":", "record_no", "record_text")
-    digest = F.conv(F.left(F.sha2(numbered, 256), F.lit(16)), 16, 10).cast("decimal(28,0)")
+    digest = F.conv(F.left(F.sha2("record_text", 256), F.lit(16)), 16, 10).cast("decimal(28,0)")
     content = ["records", "fingerprint"]
     files = (
         records.where(is_data_record())

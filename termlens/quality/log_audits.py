@@ -30,8 +30,10 @@ from termlens.schema import (
 )
 
 # Latin capitals, and the Cyrillic capitals that are drawn the same.
-_LATIN_TWINS = "ABCEHKMOPTXY"
-_CYRILLIC_TWINS = "АВСЕНКМОРТХУ"
+_LATIN_TWINS = "ABCEËHKMOPTXY"
+_CYRILLIC_TWINS = "АВСЕЁНКМОРТХУ"
+# The Russian capitals that can also be written as another letter and a combining mark.
+_COMPOSED = {"И\N{COMBINING BREVE}": "Й", "Е\N{COMBINING DIAERESIS}": "Ё"}
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -103,10 +105,15 @@ def department_code_audit(logs: DataFrame, departments: DataFrame) -> DataFrame:
 def lookalike_departments(logs: DataFrame, departments: DataFrame) -> DataFrame:
     """Departments whose names a reader cannot tell apart, and the log rows of each.
 
-    Reports by name merge equal names but keep apart those that differ only in case, padding or
-    Latin letters drawn like Cyrillic ones. ``first_id`` is the smallest id that looks the same.
+    Reports by name merge equal names but keep apart those that differ only in case, in white space
+    or invisible characters, in how й and ё are encoded, or in Latin letters drawn like Cyrillic
+    ones. ``first_id`` is the smallest id that looks the same.
     """
-    looks = F.translate(F.upper(F.trim("department_name")), _LATIN_TWINS, _CYRILLIC_TWINS)
+    visible = F.regexp_replace("department_name", r"\p{Cf}", "")
+    spaced = F.trim(F.regexp_replace(visible, r"(?U)\s+", " "))
+    looks = F.translate(F.upper(spaced), _LATIN_TWINS, _CYRILLIC_TWINS)
+    for parts, letter in _COMPOSED.items():
+        looks = F.replace(looks, F.lit(parts), F.lit(letter))
     named = departments.withColumn("looks", looks)
     groups = named.groupBy("looks").agg(F.min("id").alias("first_id"), varies("id").alias("shared"))
     usage = with_department_key(logs).groupBy("id").count()

@@ -24,8 +24,8 @@ def preview(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
 
 
 def log_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keys and event totals of the log's first ten rows."""
-    return preview(read_logs(spark, data_dir).select(*GRAIN, "s_all"))
+    """The keys and event totals of any ten rows, for which the rest of the log is not read."""
+    return read_logs(spark, data_dir).select(*GRAIN, "s_all").limit(PREVIEW_ROWS)
 
 
 def enriched_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,4 +204,4 @@ def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_grade_standing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many enrolments held each grade, day by day through the exam period."""
-    return register.daily_grade_standing(grade_history(spark, data_dir))
+    return register.daily_grade_standing(read_table(spark, data_dir, "enrolment_records"))

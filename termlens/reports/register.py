@@ -1,15 +1,17 @@
 """Views of the registrar's journal, in which every record states an enrolment's whole state."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termlens.functions.codes import is_grade
+from termlens.functions.codes import GRADES, is_grade
 from termlens.operators.ordered import in_order
 from termlens.operators.ranking import latest_per_key
 from termlens.operators.rows import having
 from termlens.schema import ENROLMENT
 
-_TRACKED = ["namer_level", "name_osno"]
+_TRACKED = ("namer_level", "name_osno")
 
 
 def current_enrolments(records: DataFrame) -> DataFrame:
@@ -17,15 +19,15 @@ def current_enrolments(records: DataFrame) -> DataFrame:
     return latest_per_key(records, ENROLMENT, ["effective_at", "record_id"])
 
 
-def grade_history(records: DataFrame) -> DataFrame:
-    """The numbered periods in which an enrolment's grade and funding stayed the same.
+def grade_history(records: DataFrame, tracked: Sequence[str] = _TRACKED) -> DataFrame:
+    """The numbered periods in which an enrolment's ``tracked`` grade and funding stayed the same.
 
     A period lasts from ``valid_from`` until ``valid_to``, which is null for the current one.
     """
-    time, state = F.col("effective_at"), F.struct(*_TRACKED)
+    time, state = F.col("effective_at"), F.struct(*tracked)
     by_day = {"keys": ENROLMENT, "chunk": time.cast("date"), "order": ["effective_at"]}
     states = latest_per_key(
-        records.select(*ENROLMENT, "effective_at", "record_id", *_TRACKED),
+        records.select(*ENROLMENT, "effective_at", "record_id", *tracked),
         keys=[*ENROLMENT, "effective_at"],
         order=["record_id"],
     )
@@ -36,21 +38,33 @@ def grade_history(records: DataFrame) -> DataFrame:
         changes, **by_day, following={"valid_to": time}, running={"version": F.lit(1)}
     )
     return periods.select(
-        *ENROLMENT, F.col("version").cast("int"), *_TRACKED, time.alias("valid_from"), "valid_to"
+        *ENROLMENT, F.col("version").cast("int"), *tracked, time.alias("valid_from"), "valid_to"
     )
 
 
-def daily_grade_standing(history: DataFrame) -> DataFrame:
-    """The grade distribution restated through time, from the periods of ``grade_history``.
+def daily_grade_standing(records: DataFrame) -> DataFrame:
+    """The whole grade distribution, restated for every day on which any grade changed.
 
-    For each grade and each day on which it was ``given`` or ``taken_back``, ``enrolments`` held it
-    at the end of that day. A change of funding alone counts as both.
+    For each of the four grades: how often it was ``given`` and ``taken_back`` that day, and how
+    many ``enrolments`` held it at the day's end.
     """
+    periods = grade_history(records, tracked=["namer_level"]).where(is_grade())
     ends = F.posexplode(F.array("valid_from", "valid_to")).alias("is_end", "time")
+
+    def moves(mark: int) -> Column:
+        is_mark = F.col("namer_level") == str(mark)
+        return F.struct(
+            F.lit(str(mark)).alias("namer_level"),
+            F.count_if(is_mark & (F.col("is_end") == 0)).alias("given"),
+            F.count_if(is_mark & (F.col("is_end") == 1)).alias("taken_back"),
+        )
+
     days = (
-        having(history.where(is_grade()).select("namer_level", ends), "time")
-        .groupBy("namer_level", F.col("time").cast("date").alias("day"))
-        .agg(F.sum(1 - F.col("is_end")).alias("given"), F.sum("is_end").alias("taken_back"))
+        having(periods.select("namer_level", ends), "time")
+        .groupBy(F.col("time").cast("date").alias("day"))
+        .agg(F.array(*map(moves, GRADES)).alias("moves"))
+        .select("day", F.inline("moves"))
     )
     so_far = Window.partitionBy("namer_level").orderBy("day")
-    return days.withColumn("enrolments", F.sum(F.col("given") - F.col("taken_back")).over(so_far))
+    held = F.sum(F.col("given") - F.col("taken_back")).over(so_far)
+    return days.select("namer_level", "day", "given", "taken_back", held.alias("enrolments"))

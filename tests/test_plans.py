@@ -66,6 +66,10 @@ def test_filters_reach_the_scan(spark, odd_data):
     assert "In(namer_level" in plan_of(queries.grade_distribution(spark, odd_data))
 
 
+def test_a_plain_preview_stops_reading_after_its_rows(spark, odd_data):
+    assert "CollectLimit 10" in plan_of(extracts.log_preview(spark, odd_data))
+
+
 def test_rankings_discard_losers_before_the_shuffle(spark, odd_data):
     for query in (queries.most_active_student, extracts.enriched_preview):
         assert "TakeOrderedAndProject" in plan_of(query(spark, odd_data))
