@@ -117,7 +117,7 @@ def failure_early_warning(logs: DataFrame, folder: str, last_week: int = EARLY_W
     learner = LogisticRegression(family="binomial", regParam=_PENALTY)
     model = train(inputs, _OWN_INPUTS, F.col("grade") == FAIL, learner, folder)
     risks = failure_risks(inputs, model)
-    report_quality(_ranking_quality(risks.where(F.col("held_out") & F.isnotnull("failed"))), folder)
+    report_quality(ranking_quality(risks.where("held_out")), folder)
     return risks
 
 
@@ -145,9 +145,11 @@ def _own_inputs(logs: DataFrame, last_week: int) -> DataFrame:
     return enrolment_grades(logs, *(value.alias(name) for name, value in inputs.items()))
 
 
-def _ranking_quality(risks: DataFrame) -> DataFrame:
+def ranking_quality(risks: DataFrame) -> DataFrame:
+    """The exact area under the ROC curve of ``risk``, over the rows whose outcome is known."""
+    risks = risks.where(F.isnotnull("failed"))
     labelled = risks.withColumn("label", F.col("failed").cast("double"))
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(labelled)
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk", numBins=0).evaluate(labelled)
     both_outcomes = F.bool_or("failed") & ~F.bool_and("failed")
     return risks.agg(
         F.count("*").alias("examples"),

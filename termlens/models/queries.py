@@ -5,9 +5,9 @@ Sketches and trained models are stored in a new place in the shared folder, or u
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termlens.models import engagement, forecast, grade_effects, outcomes, sketches
+from termlens.models import engagement, forecast, grade_effects, live_term, outcomes, sketches
 from termlens.sources.stored import StoredTable
-from termlens.sources.tables import read_events, read_logs, read_logs_and_departments
+from termlens.sources.tables import read_events, read_logs, read_logs_and_departments, read_table
 from termlens.sources.workspace import new_folder
 
 
@@ -54,6 +54,16 @@ def failure_early_warning(
     return outcomes.failure_early_warning(read_logs(spark, data_dir), folder)
 
 
+def live_term_risk_scores(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
+    """Learn failing from the finished term, and score the current one from its raw events."""
+    folder = target or new_folder(spark, "live-risks")
+    outcomes.failure_early_warning(read_logs(spark, data_dir), f"{folder}/model")
+    current = read_events(spark, data_dir), read_table(spark, data_dir, "enrolment_records")
+    return live_term.score_live_term(*current, f"{folder}/model", folder)
+
+
 def next_week_activity_forecast(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

@@ -5,9 +5,11 @@ from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from termlens.errors import SourceError
+from termlens.sources import folders
 from termlens.sources.stored import StoredTable
 
 log = logging.getLogger(__name__)
@@ -25,15 +27,19 @@ def train(
 ) -> PipelineModel | None:
     """Fit the labelled examples that are not held out, and store the model under ``folder``.
 
-    Returns None if there are no such examples.
+    Each run stores a new version, which counts once it is complete. The model is None if there are
+    no such examples.
     """
+    spark, model = examples.sparkSession, None
+    version = folders.next_numbered(spark, folder, "version")
     training = examples.where(~held_out() & label.isNotNull())
     if training.isEmpty():
-        log.warning("nothing to learn from, so no model is stored in %s", folder)
-        return None
-    stages = [VectorAssembler(inputCols=list(inputs), outputCol="features"), learner]
-    model = Pipeline(stages=stages).fit(training.withColumn("label", label.cast("double")))
-    model.save(f"{folder}/model")
+        log.warning("nothing to learn from, so %s holds no model", version)
+    else:
+        stages = [VectorAssembler(inputCols=list(inputs), outputCol="features"), learner]
+        model = Pipeline(stages=stages).fit(training.withColumn("label", label.cast("double")))
+        model.save(f"{version}/model")
+    folders.write_text(spark, f"{version}/_SUCCESS", "")
     return model
 
 
@@ -48,9 +54,14 @@ def linear_score(model: PipelineModel) -> Column:
     return sum((F.col(name) * weight for name, weight in weights), F.lit(fit.intercept))
 
 
-def load_model(folder: str) -> PipelineModel:
-    """The model that a training job has stored under ``folder``."""
-    return PipelineModel.load(f"{folder}/model")
+def load_model(folder: str) -> PipelineModel | None:
+    """The model of the latest training run into ``folder`` that has finished."""
+    spark = SparkSession.active()
+    for version in folders.numbered(spark, folder, "version"):
+        if folders.exists(spark, f"{version}/_SUCCESS"):
+            path = f"{version}/model"
+            return PipelineModel.load(path) if folders.exists(spark, path) else None
+    raise SourceError(f"no model is stored in {folder}")
 
 
 def report_quality(figures: DataFrame, folder: str) -> None:
