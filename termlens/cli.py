@@ -13,20 +13,22 @@ from pyspark.sql import DataFrame, SparkSession
 from termlens import schema
 from termlens.catalog import named_queries
 from termlens.errors import TermlensError
-from termlens.models import forecast, outcomes, sketches
+from termlens.models import forecast, live_term, outcomes, sketches
 from termlens.models.training import load_model
-from termlens.plans import cleaning, log_load
+from termlens.plans import cleaning, log_load, views
 from termlens.plans.corrections import merge_corrections
+from termlens.plans.database_import import import_table
 from termlens.plans.department_reload import reload_departments
 from termlens.plans.export import build_export
 from termlens.plans.portal import PortalDatabase
+from termlens.plans.restatement import restate_term
 from termlens.plans.semester import run_semester_reports
 from termlens.plans.sql_script import run_sql_file
 from termlens.plans.weekly_summary import WeeklySummary
 from termlens.session import session_builder
 from termlens.sources import folders
-from termlens.sources.csv_files import read_csv_source
-from termlens.sources.jdbc import Database, read_database_table
+from termlens.sources.csv_files import CsvSource, read_csv_source
+from termlens.sources.jdbc import Database
 from termlens.sources.stored import StoredTable
 from termlens.sources.tables import require_columns, require_table, stream_table, table_path
 from termlens.streaming.event_counts import StudentLeaderboard, WeeklyRollup
@@ -89,11 +91,11 @@ def _resume(spark: SparkSession, args: Namespace) -> DataFrame | None:
 def _load_logs(spark: SparkSession, args: Namespace) -> DataFrame:
     """add the exports that the log table does not hold yet, or replace all its rows"""
     load = log_load.LogLoad(spark, args.target, keyed=not args.any_depart)
-    records = read_csv_source(spark, args.logs)
+    source = CsvSource(spark, args.logs)
     if args.replace:
-        load.replace_all(records)
+        load.replace_all(source)
     else:
-        load.run(records)
+        load.run(source)
     return load.journal.read()
 
 
@@ -112,18 +114,24 @@ def _import_table(spark: SparkSession, args: Namespace) -> DataFrame:
     """copy a table from a database; credentials come from TERMLENS_DB_USER and _PASSWORD"""
     credentials = os.environ.get("TERMLENS_DB_USER"), os.environ.get("TERMLENS_DB_PASSWORD")
     columns = schema.TABLES[args.name]
-    rows = read_database_table(
+    return import_table(
         spark,
         Database(args.url, *credentials),
         args.table or args.name,
-        columns,
+        f"{args.target}/{args.name}",
+        args.replace,
+        columns=columns,
         slice_by=args.slice_by or columns[0].name,
         slices=args.slices,
         split_by=args.split_by,
     )
-    table = StoredTable(spark, f"{args.target}/{args.name}")
-    table.create(rows)
-    return table.read()
+
+
+def _publish(spark: SparkSession, args: Namespace) -> DataFrame:
+    """store a data folder's log, departments and enriched view for later sessions"""
+    tables = (require_table(spark, args.data, name) for name in ("user_logs", "departments"))
+    views.publish(*tables, args.target)
+    return views.enriched_view_reach(spark, args.target)
 
 
 def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -172,9 +180,16 @@ def _semester(spark: SparkSession, args: Namespace) -> DataFrame:
     return run_semester_reports(spark, args.data, args.output)
 
 
+def _restate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """update a reported term with late files and corrections, and show the figures that changed"""
+    corrections = require_columns(spark.read.parquet(args.feed), "log_corrections")
+    figures = restate_term(spark, args.data, args.logs, args.departments, corrections, args.output)
+    return figures.where("status != 'kept' OR NOT published_figure <=> restated_figure")
+
+
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """run an SQL file against user_logs, departments and enriched_user_logs"""
-    for result in run_sql_file(spark, args.data, args.file):
+    for result in run_sql_file(spark, args.data, args.file, args.output):
         result.show(args.rows, truncate=False)
 
 
@@ -209,6 +224,14 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return _saved(apply(inputs(logs), load_model(args.model)), args.output)
 
 
+def _score_live(spark: SparkSession, args: Namespace) -> DataFrame:
+    """apply a stored risk model to the current term's events, and show the highest risks"""
+    feeds = ("portal_events", "enrolment_records")
+    tables = (require_table(spark, args.data, name) for name in feeds)
+    scores = live_term.score_live_term(*tables, args.model, args.target, args.last_week)
+    return scores.orderBy("risk", ascending=False)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """keep a table current from a feed of Parquet files"""
     kind, feed = _STREAMS[args.job]
@@ -254,7 +277,9 @@ def _parser() -> argparse.ArgumentParser:
     database.add_argument("--table", help="its name in the database, if that differs")
     database.add_argument("--slices", type=int, default=8)
     database.add_argument("--slice-by", help="integer column to slice by; by default the first")
-    database.add_argument("--split-by", help="second column, to split a crowded slice")
+    database.add_argument("--split-by", help="column to split a crowded value; by default userid")
+    database.add_argument("--replace", action="store_true", help="replace an earlier copy")
+    command("publish", _publish, "data", "target")
 
     for name, job in (("backfill", _backfill), ("normalize", _normalize)):
         repair = command(name, job, "target")
@@ -267,7 +292,10 @@ def _parser() -> argparse.ArgumentParser:
     summary = command("summarise", _summarise, "feed", "target")
     summary.add_argument("--batch", required=True, help="a name of its own, such as 2026-03")
     command("semester", _semester, "data", "output")
-    command("sql", _sql, "data").add_argument("file")
+    command("restate", _restate, "data", "logs", "departments", "feed", "output")
+    script = command("sql", _sql, "data")
+    script.add_argument("file")
+    script.add_argument("--output", help="folder in which to save every whole result, as Parquet")
     query = command("query", _query, "data")
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--output", help="new folder for the result, as Parquet")
@@ -276,6 +304,8 @@ def _parser() -> argparse.ArgumentParser:
     active.add_argument("--weeks", type=int, nargs=2, default=schema.TERM_WEEKS)
     command("train", _train, "data", "model").add_argument("kind", choices=_MODELS)
     command("score", _score, "data", "model", "output").add_argument("kind", choices=_MODELS)
+    live = command("score-live", _score_live, "data", "model", "target")
+    live.add_argument("--last-week", type=int, default=outcomes.EARLY_WEEK)
     stream = command("stream", _stream, "data", "target")
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")

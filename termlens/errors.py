@@ -17,6 +17,10 @@ class TableExistsError(TermlensError):
     """A table that was to be created is already there."""
 
 
+class UnfinishedJobError(TermlensError):
+    """An earlier job has stopped halfway, and only repeating it can finish it."""
+
+
 class ScriptError(TermlensError):
     """A statement of an SQL file failed."""
 

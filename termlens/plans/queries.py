@@ -1,46 +1,66 @@
 """Every batch job as a function of a session and a data folder.
 
 Each stores its tables in a new place in the shared folder and returns rows read from there. To
-choose the place, call the job itself or use the command line.
+choose the place, call the job itself or use the command line. The loads read the CSV folders that
+they are given, and otherwise the data folder's tables of CSV records.
 """
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from termlens.plans import cleaning, export, log_load
+from termlens.plans import cleaning, export, log_load, views
 from termlens.plans.corrections import merge_corrections
 from termlens.plans.department_reload import reload_departments
 from termlens.plans.portal import PortalDatabase
+from termlens.plans.restatement import restate_term
 from termlens.plans.semester import run_semester_reports
-from termlens.plans.sql_script import EXAMPLE_SCRIPT, run_sql_file
+from termlens.plans.sql_script import SCRIPTS, run_sql_file
 from termlens.quality.editions import accepted_files, inspect_editions
 from termlens.schema import DEPARTMENTS, GRAIN, MEANS
+from termlens.sources.csv_files import CsvSource
 from termlens.sources.csv_records import typed_rows
 from termlens.sources.stored import StoredTable
-from termlens.sources.tables import read_events, read_logs, read_table, table_path
+from termlens.sources.tables import (
+    read_events,
+    read_logs,
+    read_logs_and_departments,
+    read_table,
+    table_path,
+)
 from termlens.sources.workspace import new_folder
 
 
-def _csv_sources(data_dir: str) -> tuple[str, str]:
-    return table_path(data_dir, "log_csv_records"), table_path(data_dir, "department_csv_records")
+def _csv_sources(data_dir: str, logs: str | None, editions: str | None) -> tuple[str, str]:
+    return (
+        logs or table_path(data_dir, "log_csv_records"),
+        editions or table_path(data_dir, "department_csv_records"),
+    )
 
 
 def _new_table(spark: SparkSession, name: str) -> StoredTable:
     return StoredTable(spark, new_folder(spark, name))
 
 
-def portal_db_init(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_db_init(
+    spark: SparkSession, data_dir: str, logs: str | None = None, editions: str | None = None
+) -> DataFrame:
     """First start: build the log table, department table and view; report what was loaded."""
-    return PortalDatabase(spark, new_folder(spark, "portal")).initialise(*_csv_sources(data_dir))
+    database = PortalDatabase(spark, new_folder(spark, "portal"))
+    return database.initialise(*_csv_sources(data_dir, logs, editions))
 
 
-def portal_db_init_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def portal_db_init_restart(
+    spark: SparkSession, data_dir: str, logs: str | None = None, editions: str | None = None
+) -> DataFrame:
     """A first start in several sittings, and what became of each log file.
 
     The first sitting stops after half of the files, the second finishes the load and the third
     finds nothing to do. They share nothing but the stored tables.
     """
-    location, sources = new_folder(spark, "portal"), _csv_sources(data_dir)
-    files = read_table(spark, data_dir, "log_csv_records").select("file_name").distinct().count()
+    location, sources = new_folder(spark, "portal"), _csv_sources(data_dir, logs, editions)
+    files = len(CsvSource(spark, sources[0]).file_names())
     PortalDatabase(spark, location).resume(*sources, files_per_step=max(files // 2, 1), max_steps=1)
     PortalDatabase(spark, location).resume(*sources)
     database = PortalDatabase(spark, location)
@@ -48,9 +68,9 @@ def portal_db_init_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.file_report()
 
 
-def csv_load_logs(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_load_logs(spark: SparkSession, data_dir: str, logs: str | None = None) -> DataFrame:
     """Load the weekly CSV exports into the typed log table; a bad record refuses its file."""
-    log_files, _ = _csv_sources(data_dir)
+    log_files, _ = _csv_sources(data_dir, logs, None)
     return log_load.load_logs(spark, log_files, new_folder(spark, "logs"))
 
 
@@ -67,9 +87,11 @@ def log_csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return log_load.quarantine_rejects(records, _new_table(spark, "rejects")).drop("record_text")
 
 
-def departments_truncate_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def departments_truncate_reload(
+    spark: SparkSession, data_dir: str, editions: str | None = None
+) -> DataFrame:
     """Refresh the department table from its CSV editions, keeping the old rows past bad ones."""
-    _, editions = _csv_sources(data_dir)
+    _, editions = _csv_sources(data_dir, None, editions)
     stored = read_table(spark, data_dir, "departments")
     return reload_departments(spark, editions, new_folder(spark, "departments"), initial=stored)
 
@@ -119,9 +141,11 @@ def weekly_export_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a fresh export the way its recipient will, and compare what arrives week by week."""
     folder = new_folder(spark, "export")
-    records = read_table(spark, data_dir, "enrolment_records")
-    exported = export.build_export(read_events(spark, data_dir), records, folder)
-    return export.reconcile(exported, log_load.load_logs(spark, folder, new_folder(spark, "logs")))
+    events, records = read_events(spark, data_dir), read_table(spark, data_dir, "enrolment_records")
+    export.build_export(events, records, folder)
+    loaded = log_load.load_logs(spark, folder, new_folder(spark, "logs"))
+    # Counted from the events, not from the files, so that a row lost in writing shows too.
+    return export.reconcile(export.weekly_export(events, records), loaded)
 
 
 def semester_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,5 +155,38 @@ def semester_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bundled example of an analyst's SQL file and return its last result."""
-    *_, last = run_sql_file(spark, data_dir, EXAMPLE_SCRIPT)
+    script = SCRIPTS / "department_overview.sql"
+    *_, last = run_sql_file(spark, data_dir, script, new_folder(spark, "results"))
     return last
+
+
+def sql_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save every result of the bundled SQL file of extracts, and return all saved rows."""
+    script = SCRIPTS / "department_extracts.sql"
+    results = enumerate(run_sql_file(spark, data_dir, script, new_folder(spark, "results")), 1)
+    numbered = (rows.select(F.lit(number).alias("statement_no"), "*") for number, rows in results)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), numbered)
+
+
+def view_across_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the enriched view; read it in new sessions before and after a department reload."""
+    location, stages = new_folder(spark, "portal"), _new_table(spark, "stages")
+
+    def read_in_a_new_session(stage: str) -> None:
+        reach = views.enriched_view_reach(spark.newSession(), location)
+        stages.add(reach.select(F.lit(stage).alias("stage"), "*"), stage)
+
+    views.publish(*read_logs_and_departments(spark, data_dir), location)
+    read_in_a_new_session("published")
+    reload_departments(spark, table_path(data_dir, "department_csv_records"), location)
+    read_in_a_new_session("reloaded")
+    return stages.read()
+
+
+def term_restatement(
+    spark: SparkSession, data_dir: str, logs: str | None = None, editions: str | None = None
+) -> DataFrame:
+    """Update a reported term with late files and corrections; compare its old and new figures."""
+    sources = _csv_sources(data_dir, logs, editions)
+    corrections = read_table(spark, data_dir, "log_corrections")
+    return restate_term(spark, data_dir, *sources, corrections, new_folder(spark, "restatement"))

@@ -12,6 +12,7 @@ from termlens.operators.rows import stack
 from termlens.reports import term
 from termlens.sources.stored import StoredTable
 from termlens.sources.tables import require_table
+from termlens.sources.workspace import materialize
 
 # The two columns that stand for each report in the digest: its subject and its figure.
 _DIGEST = {
@@ -32,14 +33,15 @@ _DIGEST = {
 
 
 def term_reports(logs: DataFrame, departments: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen reports by name."""
+    """The thirteen reports by name. Five need only who teaches what, which is read once."""
+    teaching = with_depart_id(materialize(logs.select("courseid", "depart").distinct()))
     return {
         "average_activity": term.average_activity(logs).drop("unreadable_values"),
-        "department_count": term.department_count(logs),
-        "departments_per_course": term.departments_per_course(logs),
-        "courses_per_department": term.courses_per_department(logs, departments),
-        "shared_course_count": term.shared_course_count(logs),
-        "shared_course_departments": term.shared_course_departments(logs, departments),
+        "department_count": term.department_count(teaching),
+        "departments_per_course": term.departments_per_course(teaching),
+        "courses_per_department": term.courses_per_department(teaching, departments),
+        "shared_course_count": term.shared_course_count(teaching),
+        "shared_course_departments": term.shared_course_departments(teaching, departments),
         "grade_distribution": term.grade_distribution(logs),
         "most_active_student": term.most_active_students(logs),
         "weekly_average_events": term.weekly_average_events(logs),

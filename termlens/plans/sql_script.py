@@ -9,30 +9,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from termlens.errors import ScriptError
-from termlens.operators.logs import with_depart_id, with_numeric_means
-from termlens.reports import term
-from termlens.sources.tables import require_table
-from termlens.sources.workspace import checkpoint
+from termlens.plans.views import register_views
+from termlens.sources import folders
 
-EXAMPLE_SCRIPT = Path(__file__).parent / "scripts" / "department_overview.sql"
+SCRIPTS = Path(__file__).parent / "scripts"
 
 _COMMENT = r"--[^\n]*|/\*.*?\*/"
 _QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|`[^`]*`"""
 _STATEMENT = re.compile(rf"(?:\s|;|{_COMMENT})*+((?:{_COMMENT}|{_QUOTED}|[^;])*+)", re.DOTALL)
 
 
-def register_views(spark: SparkSession, data_dir: str) -> None:
-    """Offer ``user_logs``, ``departments`` and ``enriched_user_logs`` to the session's SQL.
-
-    The log has its ``depart_id``, and its weekly means are numbers, so they can be averaged.
-    """
-    logs = with_numeric_means(with_depart_id(require_table(spark, data_dir, "user_logs")))
-    departments = require_table(spark, data_dir, "departments")
-    logs.createOrReplaceTempView("user_logs")
-    departments.createOrReplaceTempView("departments")
-    term.publish_enriched_view(logs, departments)
-
-
 def split_statements(script: str) -> Iterator[tuple[int, str]]:
     """Each statement with its first line. Semicolons in quotes and comments end nothing."""
     for match in _STATEMENT.finditer(script):
@@ -40,19 +26,47 @@ def split_statements(script: str) -> Iterator[tuple[int, str]]:
             yield script.count("\n", 0, match.start(1)) + 1, match[1].strip()
 
 
-def run_sql_file(spark: SparkSession, data_dir: str, script: str | Path) -> Iterator[DataFrame]:
+def run_sql_file(
+    spark: SparkSession, data_dir: str, script: str | Path, output: str | None = None
+) -> Iterator[DataFrame]:
     """Run the file's Spark SQL statements in order, yielding the result of each that has one.
 
     A result is computed in full before the next statement starts, so that the first error,
     whether in the text or in the data, stops the run.
+
+    With ``output``, each is saved whole as plain Parquet, such as ``run-000002/statement-000001``.
+    A later run takes the place of the earlier ones without removing them. Without it nothing is
+    stored, and a result is computed again when it is used.
     """
     statements = list(split_statements(Path(script).read_text(encoding="utf-8-sig")))
     register_views(spark, data_dir)
-    for line, statement in statements:
+    run = output and folders.next_numbered(spark, output, "run")
+    if run:
+        folders.write_text(spark, f"{run}/_script.sql", "".join(f"{s}\n;\n" for _, s in statements))
+    for number, (line, statement) in enumerate(statements, start=1):
         try:
             result = spark.sql(statement)
-            computed = checkpoint(result) if result.columns else None
+            if result.columns:
+                result = _computed(result, run and f"{run}/statement-{number:06d}")
         except (PySparkException, Py4JJavaError) as error:
-            raise ScriptError(f"{script}, line {line}: {error}") from error
-        if computed is not None:
-            yield computed
+            raise ScriptError(f"{script}, statement {number}, line {line}: {error}") from error
+        if result.columns:
+            yield result
+
+
+def saved_results(spark: SparkSession, output: str) -> dict[int, DataFrame]:
+    """The complete results of the latest run into ``output``, by the number of their statement."""
+    return {
+        int(path.rpartition("-")[2]): spark.read.parquet(path)
+        for run in folders.numbered(spark, output, "run")[:1]
+        for path in reversed(folders.numbered(spark, run, "statement"))
+        if folders.exists(spark, f"{path}/_SUCCESS")
+    }
+
+
+def _computed(result: DataFrame, folder: str | None) -> DataFrame:
+    if folder is None:
+        result.write.format("noop").save(mode="append")
+        return result
+    result.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
+    return result.sparkSession.read.schema(result.schema).parquet(folder)

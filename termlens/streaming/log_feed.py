@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.operators.logs import with_depart_id, with_department_key
-from termlens.plans.log_load import faulty_log_records
+from termlens.operators.logs import with_depart_id, with_department
+from termlens.plans.log_load import faulty_log_records, sound_log_records
 from termlens.schema import USER_LOGS
 from termlens.sources.csv_records import typed_rows
 from termlens.streaming.feed_job import FeedJob
@@ -20,8 +20,7 @@ class LogIngest(FeedJob):
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         self.quarantine.add(faulty_log_records(rows), batch)
-        sound = rows.join(self.quarantine.read_batch(batch), rows.columns, "left_anti")
-        self.logs.add(with_depart_id(typed_rows(sound, USER_LOGS)), batch)
+        self.logs.add(with_depart_id(typed_rows(sound_log_records(rows), USER_LOGS)), batch)
 
     def result(self) -> DataFrame:
         """Per file: its stored and quarantined records, and the events in the stored ones."""
@@ -39,8 +38,8 @@ class LogIngest(FeedJob):
 class DepartmentActivity(FeedJob):
     """Rows and events per department name and week.
 
-    The state is one row per department id and week, which more students do not make larger. So
-    Spark keeps it, and every batch looks up the names and stores the whole result.
+    The state is one row per listed department and week; all unlisted codes share the null id. More
+    students do not make it larger, so Spark keeps it, and every batch stores the whole result.
     """
 
     output_mode = "complete"
@@ -52,7 +51,7 @@ class DepartmentActivity(FeedJob):
 
     def prepare(self, feed: DataFrame) -> DataFrame:
         return (
-            with_department_key(feed)
+            with_department(feed, self._departments.select("id"), "left")
             .groupBy("id", "num_week")
             .agg(
                 F.count("*").alias("rows"),

@@ -2,18 +2,21 @@
 
 import random
 from datetime import datetime
+from unittest import mock
 
 import pytest
 
 from termlens import schema
 from termlens.errors import BadDataError, ScriptError, SourceError
-from termlens.plans import cleaning
+from termlens.plans import cleaning, export, queries, views
 from termlens.plans.corrections import merge_corrections
 from termlens.plans.export import weekly_export
 from termlens.plans.log_load import quarantine_rejects
+from termlens.plans.restatement import restate_term
 from termlens.plans.semester import run_semester_reports
-from termlens.plans.sql_script import run_sql_file, split_statements
+from termlens.plans.sql_script import run_sql_file, saved_results, split_statements
 from termlens.plans.weekly_summary import WeeklySummary, monthly_batches
+from termlens.sources.csv_files import write_csv
 from termlens.sources.stored import StoredTable
 from termlens.sources.tables import read_events, read_logs, read_table
 from termlens.sql_specs import expand, sql_for
@@ -21,11 +24,15 @@ from tests.odd_tables import FAULTY_LOG_RECORDS, odd_tables
 from tests.support import (
     Stopped,
     assert_matches_sql,
+    assert_rows,
     assert_same_rows,
+    csv_records,
     files_under,
     frame,
+    log_record,
     rows_of,
     stop_during_write,
+    write_tables,
 )
 
 KEY = {"courseid": 1, "userid": 1, "num_week": 6}
@@ -112,6 +119,94 @@ def test_an_interrupted_merge_keeps_the_table(spark, tmp_path, odd_data, logs, t
     assert_matches_sql(merged, sql_for("merge_log_corrections"), odd_data)
 
 
+def test_a_merge_writes_only_the_weeks_with_a_new_winner(spark, tmp_path):
+    weeks = [6, 6, 7, 99, None]
+    table = StoredTable(spark, str(tmp_path / "user_logs"))
+    table.create(frame(spark, "user_logs", [KEY | {"userid": 2, "num_week": n} for n in weeks]))
+
+    def weeks_written(change_id: int, kind: str, **key: int) -> list[int]:
+        files, change = files_under(table.path), {"change_id": change_id, "change_kind": kind}
+        feed = frame(spark, "log_corrections", [KEY | key | change])
+        merge_corrections(spark, feed, str(tmp_path))
+        new = [str(file) for file in files_under(table.path) - files if file.suffix == ".parquet"]
+        return [row.num_week for row in spark.read.parquet(*new).collect()] if new else []
+
+    assert weeks_written(5, "upsert") == [6, 6, 6]
+    assert weeks_written(5, "upsert") == weeks_written(4, "delete") == []
+    assert weeks_written(6, "upsert", num_week=0) in ([0, 99], [99, 0])
+    assert weeks_written(7, "delete", userid=2, num_week=7) == []
+    stored = table.read().select("num_week", "change_id")
+    assert_rows(stored, (6, None), (6, None), (6, 5), (0, 6), (99, None), (None, None))
+
+
+@pytest.mark.parametrize("write", [3, 4])
+def test_the_next_merge_finishes_a_stopped_one(spark, tmp_path, table, write):
+    newer, older = (
+        frame(spark, "log_corrections", [KEY | {"change_id": number, "change_kind": "upsert"}])
+        for number in (2, 1)
+    )
+    with stop_during_write(write), pytest.raises(Stopped):
+        merge_corrections(spark, newer, str(tmp_path))
+    merged = merge_corrections(spark, older, str(tmp_path))
+    assert_rows(merged.select("change_id").dropna(), (2,))
+
+
+@pytest.mark.parametrize("order", ["cbnm", "cmnb", "ncmb", "mbcn", "bmnc"])
+def test_repairs_run_twice_in_any_order(spark, tmp_path, order):
+    table, keyless = (StoredTable(spark, str(tmp_path / name)) for name in ("user_logs", "keyless"))
+    row = KEY | {"depart": "07", "s_all_avg": "1,5"}
+    table.create(frame(spark, "user_logs", [row, row, row | {"userid": None}]))
+    change = row | {"num_week": 7, "change_id": 1, "change_kind": "upsert"}
+    feed = frame(spark, "log_corrections", [change])
+    steps = {
+        "c": lambda: cleaning.compact_logs(table.read(), table, keyless),
+        "b": lambda: cleaning.backfill_depart_id(table.read(), table),
+        "n": lambda: cleaning.normalize_decimal_commas(table.read(), table),
+        "m": lambda: merge_corrections(spark, feed, str(tmp_path)),
+    }
+    for step in order * 2:
+        steps[step]()
+    stored = table.read().select("num_week", "depart_id", "s_all_avg", "bad_values", "change_id")
+    assert_rows(stored, (6, 7, 1.5, 0, None), (7, 7, 1.5, 0, 1))
+    assert keyless.read().count() == 1
+
+
+def test_a_restatement_survives_a_stop_in_any_step(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        user_logs=[KEY | {"depart": "1", "s_all": 2, "s_all_avg": "1,5"}],
+        departments=[{"id": 1, "department_name": "Old"}],
+        log_csv_records=csv_records({"a": [log_record(courseid=2, depart=1)], "b": ["?"]}),
+        department_csv_records=csv_records({"1": ["1,New"]}),
+    )
+    change = KEY | {"change_id": 1, "change_kind": "upsert", "depart": "01", "s_all_avg": "2,5"}
+    sources = [f"{data}/{kind}_csv_records.parquet" for kind in ("log", "department")]
+    corrections, output = frame(spark, "log_corrections", [change]), str(tmp_path / "out")
+    for write in [14, 15, 2, 3, 2, 3, 4, 4, 5, 9]:
+        with stop_during_write(write), pytest.raises(Stopped):
+            restate_term(spark, data, *sources, corrections, output)
+    figures = restate_term(spark, data, *sources, corrections, output)
+    assert_rows(
+        figures.where("report IN ('average_activity', 'courses_per_department')"),
+        ("average_activity", None, "kept", 1.5, 2.5),
+        ("courses_per_department", "Old", "removed", 1.0, None),
+        ("courses_per_department", "New", "added", None, 2.0),
+    )
+    updated = StoredTable(spark, f"{output}/tables/user_logs").read()
+    assert_rows(updated.select("courseid", "depart_id", "s_all_avg"), (1, 1, 2.5), (2, 1, None))
+    assert_rows(restate_term(spark, data, *sources, corrections, output), *rows_of(figures))
+
+
+def test_the_reconciliation_notices_a_row_lost_in_writing(spark, tmp_path):
+    def lossy_write(rows, folder: str) -> None:
+        write_csv(rows.where("num_week != 9"), folder)
+
+    data = write_tables(tmp_path, enrolment_records=[KEY | {"record_id": 1}])
+    with mock.patch.object(export, "write_csv", lossy_write):
+        weeks = queries.export_load_reconciliation(spark, data)
+    assert_rows(weeks.where("exported_rows != loaded_rows"), (9, 1, 0, 0, 0))
+
+
 def test_corrections_get_the_cleaning_that_the_table_has_had(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "user_logs"))
     cleaning.backfill_depart_id(frame(spark, "user_logs", [KEY]), table)
@@ -136,7 +231,7 @@ def test_the_summary_does_not_depend_on_how_batches_are_cut(spark, tmp_path, odd
     parts = [events[:300], events[300:], random.Random(4).sample(events, 200)]
     for number, part in enumerate(parts):
         batch = frame(spark, "portal_events", part), f"part{number}"
-        with stop_during_write(number % 2 + 1), pytest.raises(Stopped):
+        with stop_during_write(number + 1), pytest.raises(Stopped):
             WeeklySummary(spark, str(tmp_path)).update(*batch)
         WeeklySummary(spark, str(tmp_path)).update(*batch)
     summary, files = WeeklySummary(spark, str(tmp_path)), files_under(tmp_path)
@@ -206,3 +301,37 @@ def test_a_script_stops_at_its_first_error(spark, tmp_path, odd_data, mistake):
     with pytest.raises(ScriptError, match="line 2"):
         list(run_sql_file(spark, odd_data, script))
     assert not spark.catalog.tableExists("reached")
+
+
+def test_saved_results_are_whole_and_a_rerun_replaces_them(spark, tmp_path, odd_data, logs):
+    script, output = tmp_path / "extracts.sql", str(tmp_path / "results")
+    script.write_text("SELECT name_vatt FROM user_logs; TABLE departments LIMIT 0; SELECT 3 AS n")
+    shared = files_under(spark.conf.get("spark.checkpoint.dir"))
+    list(run_sql_file(spark, odd_data, script, output))
+    assert files_under(spark.conf.get("spark.checkpoint.dir")) == shared
+    texts, nothing, _ = saved_results(spark, output).values()
+    assert_same_rows(rows_of(texts), rows_of(logs.select("name_vatt")))
+    assert nothing.isEmpty() and nothing.dtypes == [("id", "bigint"), ("department_name", "string")]
+
+    script.write_text("SELECT 1 AS n; SELECT int(depart) AS n FROM user_logs; SELECT 3 AS n")
+    with pytest.raises(ScriptError, match="statement 2"):
+        list(run_sql_file(spark, odd_data, script, output))
+    assert {n: rows_of(rows) for n, rows in saved_results(spark, output).items()} == {1: [(1,)]}
+
+
+def test_published_views_are_found_by_a_later_session_and_can_be_replaced(spark, tmp_path):
+    def seen(view: str) -> list[tuple]:
+        later = spark.newSession()
+        views.register_views(later, str(tmp_path))
+        return rows_of(later.table(view))
+
+    listed = frame(spark, "departments", [{"id": 7, "department_name": "Physics"}])
+    views.publish(frame(spark, "user_logs", [KEY | {"depart": "07"}]), listed, str(tmp_path))
+    assert seen("enriched_user_logs") == [(1, 1, "Physics")]
+    for column, value in (("department_name", "Physics"), ("userid", 1)):
+        statement = f"SELECT {column} FROM enriched_user_logs"
+        views.publish_views(spark, str(tmp_path), {"own": statement})
+        assert seen("own") == [(value,)]
+    with pytest.raises(Exception, match="absent"):
+        views.publish_views(spark, str(tmp_path), {"own": "TABLE absent"})
+    assert seen("own") == [(1,)]

@@ -51,6 +51,12 @@ def test_from_csv_files_to_reports(spark, run, tmp_path):
     assert rows_of(StoredTable(spark, f"{tmp_path}/reports/average_activity").read()) == [(2.5,)]
     (tmp_path / "rows.sql").write_text("SELECT count(*) * 1111 FROM enriched_user_logs;")
     assert "3333" in run(f"sql {tmp_path}/rows.sql --data {portal}")
+    run(f"sql {tmp_path}/rows.sql --data {portal} --output {tmp_path}/saved")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/saved/run-000001/statement-000001")) == [(3333,)]
+    assert "Astronomy" in run(f"publish --data {portal} --target {tmp_path}/published")
+    late = f"--logs {logs} --departments {editions} --feed {feed}/log_corrections.parquet"
+    assert "most_active_student" in run(f"restate --data {portal} {late} --output {tmp_path}/anew")
+    assert "A feed is" in run(f"stream department-activity --data {portal} --target x", code=1)
     assert "user_logs/000001-added-step1" in run(f"obsolete --target {portal}")
 
 
@@ -68,12 +74,20 @@ def test_jobs_on_events(spark, run, tmp_path, odd_data):
 
 @pytest.mark.parametrize("kind", ["grade", "risk", "activity"])
 def test_a_model_of_one_term_scores_another(spark, run, tmp_path, data_root, odd_data, kind):
+    run(f"train {kind} --data {odd_data} --model {tmp_path}/model")
     run(f"train {kind} --data {data_root}/sf0.001 --model {tmp_path}/model")
     run(f"score {kind} --data {odd_data} --model {tmp_path}/model --output {tmp_path}/scores")
     scores = [row[-1] for row in spark.read.parquet(f"{tmp_path}/scores").collect()]
     assert scores and all(score >= 0 for score in scores)
 
 
+def test_a_stored_model_scores_the_current_term(run, tmp_path, odd_data):
+    scoring = f"score-live --data {odd_data} --model {tmp_path}/model --target {tmp_path}"
+    assert "no model" in run(scoring, code=1)
+    run(f"train risk --data {odd_data} --model {tmp_path}/model")
+    assert "early_events" in run(scoring)
+
+
 def test_ranges_of_weeks_are_answered_from_stored_sketches(run, tmp_path):
     rows = [(1, 6), (1, 7), (2, 7), (3, 8)]
     logs = [{"userid": user, "num_week": week, "s_all": 1, "depart": "7"} for user, week in rows]

@@ -9,13 +9,22 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termlens.plans.weekly_summary import WeeklySummary
 from termlens.sources.tables import stream_table
 from termlens.sql_specs import sql_for
 from termlens.streaming import queries
 from termlens.streaming.event_counts import StudentLeaderboard, WeeklyRollup
+from termlens.streaming.log_feed import DepartmentActivity
 from termlens.streaming.presence import InactivityAlerts, StudySessions
 from tests.odd_tables import odd_tables
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of, stop_during_write
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    frame,
+    rows_of,
+    stop_during_write,
+    stored_rows_read,
+)
 
 # Each query with its feed and the number of tables that it writes in a batch.
 STREAMS = [
@@ -25,7 +34,7 @@ STREAMS = [
     (queries.stream_weekly_rollup, "portal_events", 3),
     (queries.stream_student_leaderboard, "portal_events", 3),
     (queries.stream_study_sessions, "portal_events", 2),
-    (queries.stream_inactivity_alerts, "portal_events", 1),
+    (queries.stream_inactivity_alerts, "portal_events", 3),
 ]
 MONDAY = datetime(2026, 3, 2)
 
@@ -84,6 +93,37 @@ def test_a_backlog_of_many_small_batches(spark, tmp_path, odd_data):
     assert_matches_sql(counters, sql_for("stream_weekly_rollup"), odd_data)
 
 
+@pytest.mark.parametrize(
+    "kind", [WeeklyRollup, StudentLeaderboard, StudySessions, InactivityAlerts, WeeklySummary]
+)
+def test_one_event_after_a_backlog_reads_only_its_own_part(spark, tmp_path, kind):
+    def take(batch: str, events: list[dict]) -> None:
+        job, rows = kind(spark, str(tmp_path)), frame(spark, "portal_events", events)
+        job.update(rows, batch) if kind is WeeklySummary else job.apply(job.prepare(rows), batch)
+
+    # Twelve weeks with a new student every hour, so each table has up to 168 rows a week.
+    take("backlog", [event(n, timedelta(hours=n), userid=n) for n in range(12 * 168)])
+    with stored_rows_read() as rows:
+        take("one", [event(-1, timedelta(weeks=12, minutes=-1))])
+    assert rows.pop("seen_events", 25) == 25
+    assert max(rows.values(), default=0) <= 168 + 1
+
+
+def test_unlisted_codes_do_not_enlarge_the_state(spark, tmp_path):
+    listed = frame(spark, "departments", [{"id": 1, "department_name": "A"}])
+    logs = frame(spark, "user_logs", [{"depart": str(code), "num_week": 6} for code in range(50)])
+    state = DepartmentActivity(spark, str(tmp_path), listed).prepare(logs)
+    assert dict(rows_of(state.select("id", "rows"))) == {1: 1, None: 49}
+
+
+def test_a_session_across_two_weeks_is_reopened_from_either(spark, tmp_path):
+    minute, job = timedelta(minutes=1), StudySessions(spark, str(tmp_path))
+    offer(job, "first", *(event(n, n * minute) for n in (-40, -20, 0, 20, 40)))
+    offer(job, "sunday", event(-70, -70 * minute))
+    found = offer(job, "monday", event(70, 70 * minute))
+    assert found == [(1, MONDAY - 70 * minute, MONDAY + 70 * minute, 7, 1)]
+
+
 def test_a_week_closes_exactly_when_its_grace_ends(spark, tmp_path):
     job = WeeklyRollup(spark, str(tmp_path), grace=timedelta(hours=1))
     closing = MONDAY + timedelta(days=7, hours=1)
