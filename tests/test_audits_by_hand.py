@@ -73,7 +73,7 @@ def test_names_that_a_reader_cannot_tell_apart(spark, log):
         "Новый учёт\N{ZERO WIDTH SPACE}",
     ]
     table = named(spark, *alike, "Новыи учёт", "Новый учет", "Новыйучёт")
-    found = log_audits.lookalike_departments(log("depart", ("2",), ("02",), ("6",)), table)
+    found = log_audits.lookalike_departments(log("depart", ("2",), ("02",), ("7",)), table)
     expected = [(n, name, 1, 2 if n == 2 else 0) for n, name in enumerate(alike, start=1)]
     assert_rows(found, *expected)
 
