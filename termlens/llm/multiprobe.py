@@ -102,6 +102,7 @@ class HashTables:
         self._factors = random.integers(2**63, size=shape)
         self._salts = random.integers(2**63, size=hashing.tables)
         self._perturbations = np.arange(2**hashing.hashes) >> np.arange(hashing.hashes)[:, None] & 1
+        self._crossings = self._perturbations.astype(float)
 
         parameters = zip(self._directions, self._shifts, self._factors, self._salts)
         keys = np.concatenate(
@@ -123,19 +124,21 @@ class HashTables:
         steps = np.where(position < 0.5, -self._factors, self._factors)
         keys = (home[:, None] + steps @ self._perturbations).ravel()
         margin = np.minimum(position, 1 - position)
-        schedule = np.argsort(-self._log_chances(margin, self._width / _SLOT_WIDTH))
+        # Chances within a hundredth of each other count as equal, which allows a radix sort.
+        rarity = -100 * self._log_chances(margin, self._width / _SLOT_WIDTH)
+        schedule = np.argsort(rarity.astype(np.uint16), kind="stable")
 
         leaders, unmet = Leaders(query_id, query, self._k), np.ones(len(self._ids), bool)
         done, due = 0, 2 * len(home)
         while done < len(schedule):
             new = np.flatnonzero(self._in_buckets(keys[schedule[done:due]]) & unmet)
             unmet[new] = False
-            leaders.meet(self._ids[new], self._vectors.take(new, axis=0))
+            leaders.meet(new, self._ids, self._vectors)
             radius = radius_of(leaders.floor, norm * self._max_norm)
             if self._chance_of_meeting(margin, radius, schedule[:due]) >= self._recall:
                 return leaders
             done, due = due, int(due * _PROBE_GROWTH)
-        leaders.meet(self._ids[unmet], self._vectors[unmet])
+        leaders.meet(np.flatnonzero(unmet), self._ids, self._vectors)
         return leaders
 
     def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
@@ -153,7 +156,7 @@ class HashTables:
         """
         edges = np.stack([margin - 1, margin, margin + 1]) * (self._width / max(radius, 1e-9))
         stays, crosses = np.log(np.maximum(np.diff(_normal_cdf(edges), axis=0), 1e-30))
-        return (stays.sum(axis=1)[:, None] + (crosses - stays) @ self._perturbations).ravel()
+        return (stays.sum(axis=1)[:, None] + (crosses - stays) @ self._crossings).ravel()
 
     def _chance_of_meeting(self, margin: np.ndarray, radius: float, probes: np.ndarray) -> float:
         chances = np.exp(self._log_chances(margin, radius)[probes])

@@ -170,7 +170,7 @@ def _search_page(pivots: _Pivots, k: int, page: pa.Table, queries: pa.Table) ->
             lower = keys.searchsorted(centres - covered)
             higher = keys.searchsorted(centres + covered, "right")
             new = ranges(np.concatenate([lower, high]), np.concatenate([low, higher]))
-            leaders.meet(ids[new], vectors.take(new, axis=0))
+            leaders.meet(new, ids, vectors)
             low, high = lower, higher
         yield leaders
 

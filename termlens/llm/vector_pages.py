@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from termlens.sources.workspace import materialize
 
 QUERIES_PER_TASK = 1024
+_VALUES_IN_CACHE = 1 << 16
 
 
 class Vectors(NamedTuple):
@@ -84,11 +85,16 @@ class Leaders:
         self.ids, self.scores = np.empty(0, np.int64), np.empty(0)
         self.floor = floor
 
-    def meet(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Score new rows, and raise ``floor`` to the least score that can still enter."""
+    def meet(self, rows: np.ndarray, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Score new ``rows`` of a page, and raise ``floor`` to the least score that can enter."""
+        rows = rows[ids[rows] != self.query_id]
         # Unlike a matrix product, this adds up every row in the same order: equal vectors tie.
-        scores = np.einsum("ij,j->i", vectors, self._query)
-        entering = (scores >= self.floor) & (ids != self.query_id)
+        runs = np.array_split(rows, 1 + len(rows) * vectors.shape[1] // _VALUES_IN_CACHE)
+        parts = [np.einsum("ij,j->i", vectors.take(run, axis=0), self._query) for run in runs]
+        ids, scores = ids[rows], np.concatenate(parts)
+        entering = np.flatnonzero(scores >= self.floor)
+        if len(entering) > self._k:
+            entering = np.flatnonzero(scores >= np.partition(scores[entering], -self._k)[-self._k])
         ids = np.concatenate([self.ids, ids[entering]])
         scores = np.concatenate([self.scores.astype(scores.dtype), scores[entering]])
         best = np.lexsort((ids, -scores))[: self._k]
