@@ -139,27 +139,36 @@ class BestPaths(NamedTuple):
 
 
 def viterbi(vocabulary: Vocabulary, prefixes: Prefixes) -> BestPaths:
-    """Score all prefixes, shortest first. Of equal scores, the longer last piece wins."""
-    start, end, piece = _lattice(vocabulary.trie, prefixes)
-    length = prefixes.length.astype(np.min_scalar_type(prefixes.length.max()))[end]
-    order = np.argsort(length, kind="stable")
-    start, end, piece = start[order], end[order], piece[order]
-    gain = vocabulary.scores.take(piece)
-
-    score = np.full(len(prefixes.parent), np.iinfo(np.int64).min)
-    score[0] = 0
-    for low, high in pairwise(offsets_of(np.bincount(length))):
-        np.maximum.at(score, end[low:high], score[start[low:high]] + gain[low:high])
-
-    best = np.flatnonzero(score[start] + gain == score[end])
-    chosen = np.zeros(len(score), np.int64)
-    np.maximum.at(chosen, end[best], best)
-    return BestPaths(score, piece[chosen], start[chosen])
-
+    """Score all prefixes, shortest first. Of equal scores, the longer last piece wins.
 
-def _lattice(trie: DoubleArrayTrie, prefixes: Prefixes) -> list[np.ndarray]:
-    """Start, end and id of every piece that leads from one prefix to another, shortest first."""
-    start = end = np.arange(1, len(prefixes.parent))
+    Parents are numbered before their children, so the lattice is built for one run of nodes at a
+    time, and stays small even for a pre-token of many megabytes.
+    """
+    count = len(prefixes.parent)
+    score = np.full(count, np.iinfo(np.int64).min)
+    score[0] = 0
+    paths = BestPaths(score, np.zeros(count, np.int32), np.zeros(count, np.int64))
+    for first in range(1, count, LATTICE_BYTES):
+        nodes = np.arange(first, min(first + LATTICE_BYTES, count))
+        start, end, piece = _lattice(vocabulary.trie, prefixes, nodes)
+        level = prefixes.length[nodes] - prefixes.length[nodes].min()
+        level = level.astype(np.min_scalar_type(level.max()))[end - first]
+        order = np.argsort(level, kind="stable")
+        start, end, piece = start[order], end[order], piece[order]
+        gain = vocabulary.scores.take(piece)
+        for low, high in pairwise(offsets_of(np.bincount(level))):
+            np.maximum.at(score, end[low:high], score[start[low:high]] + gain[low:high])
+
+        best = np.flatnonzero(score[start] + gain == score[end])
+        chosen = np.zeros(len(nodes), np.int64)
+        np.maximum.at(chosen, end[best] - first, best)
+        paths.piece[nodes], paths.before[nodes] = piece[chosen], start[chosen]
+    return paths
+
+
+def _lattice(trie: DoubleArrayTrie, prefixes: Prefixes, nodes: np.ndarray) -> list[np.ndarray]:
+    """Start, end and id of every piece that leads to one of these nodes, shortest first."""
+    start = end = nodes
     state = np.full(len(end), ROOT)
     edges = []
     while len(end):

@@ -4,6 +4,7 @@ import itertools
 import math
 import os
 import random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -126,6 +127,14 @@ def test_the_trie_has_each_shared_prefix_once(words):
     assert [spelled[node] for node in terminals] == sorted(words)
 
 
+def test_a_pre_token_may_be_longer_than_the_lattice(vocabulary):
+    texts = pa.array(["thereabouts" * 9 + " " * 70 + "=" * 99, "thereupon therefore"])
+    expected = pieces.encode_texts(vocabulary, texts)
+    with mock.patch.object(unigram, "LATTICE_BYTES", 7):
+        assert pieces.encode_texts(vocabulary, texts) == expected
+        assert count_texts(vocabulary, texts)[1].tolist() == list(map(len, expected))
+
+
 def test_odd_long_and_repeated_rows(spark, vocabulary, library):
     texts = [*ODD_TEXTS, "a" * 70_000, prose(random.Random(2), 2_000) * 800]
     docs = documents(spark, [*texts, *[{"doc_id": None, "text": "twice"}] * 2])
