@@ -90,9 +90,9 @@ def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
 
     The score is the estimated share of the text's n-grams that the language really has. A tie goes
-    to the language that sorts first. A null text or one without a letter is ``und`` with score 0,
-    as is every text if no language was learned. Every row stays, repeated or not, and columns
-    named like the new ones are replaced.
+    to the language that sorts first, and a language whose filter stayed empty is never chosen. A
+    null text or one without a letter is ``und`` with score 0, as is every text if no language was
+    learned. Every row stays, repeated or not, and columns named like the new ones are replaced.
     """
     predict = partial(_predict, model, model.false_positive_rates(), _letter_table())
     return with_computed(docs, _valid_text(), "lang_pred string, score double", predict)
@@ -103,7 +103,7 @@ def keep_identified(docs: DataFrame, model: LanguageFilter, min_score: float = 0
 
     A model that has learned no language can only reject the texts without a letter.
     """
-    if not model.languages:
+    if not model.planes.any():
         return docs.where(_valid_text().rlike(r"\p{L}"))
     judged = identify_language(docs.select(F.struct("*").alias("row"), "text"), model)
     accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
@@ -167,6 +167,7 @@ def _predict(
 
     observed = hits.reshape(len(texts), -1)[:, : len(model.languages)] / np.maximum(ngrams, 1)
     corrected = (observed - by_chance) / np.maximum(1 - by_chance, 1e-9)
+    corrected[:, by_chance == 0] = -np.inf
     # The first column stands for no language, and wins only where there is nothing to go by.
     shares = np.hstack([np.where(ngrams > 0, -np.inf, 0), corrected])
     names = np.array([UNDETERMINED, *model.languages], object)

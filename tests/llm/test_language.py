@@ -97,7 +97,7 @@ def test_rejected_rows_go_and_the_others_stay_unchanged(spark, model):
 
 
 def test_nothing_to_learn_from(spark):
-    docs = documents(spark, ["unlabelled", "42", None])
+    docs = documents(spark, ["unlabelled", {"text": "42", "lang": "x"}, {"lang": "y"}])
     blank = train_language_filter(docs)
     assert predictions(spark, blank, ["text", None]) == [("und", 0.0)] * 2
     assert [row.text for row in keep_identified(docs, blank).collect()] == ["unlabelled"]
