@@ -42,7 +42,7 @@ def run_sql_file(
     register_views(spark, data_dir)
     run = output and folders.next_numbered(spark, output, "run")
     if run:
-        folders.write_text(spark, f"{run}/_script.sql", "".join(f"{s}\n;\n" for _, s in statements))
+        folders.write_text(spark, f"{run}/_STARTED", "")
     for number, (line, statement) in enumerate(statements, start=1):
         try:
             result = spark.sql(statement)
