@@ -20,7 +20,15 @@ from pyspark.sql import functions as F
 
 from termlens.llm import vector_pages
 from termlens.llm.batches import ranges
-from termlens.llm.vector_pages import Leaders, as_matrix, lift_queries, lift_rows, radius_of
+from termlens.llm.vector_pages import (
+    Leaders,
+    as_matrix,
+    in_runs,
+    kth_largest,
+    lift_queries,
+    lift_rows,
+    radius_of,
+)
 
 # A slot is this many times as wide as the distance to a typical k-th neighbour.
 _SLOT_WIDTH = 2.5
@@ -91,6 +99,7 @@ class HashTables:
         self._ids, self._vectors, self._k, self._recall = ids, vectors, k, hashing.recall
         self._max_norm = np.linalg.norm(vectors, axis=1).max() or 1.0
         points = lift_rows(vectors, self._max_norm)
+        self._rough_points = points[:, :-1].astype(np.float32)
 
         random = np.random.default_rng(hashing.seed)
         shape = (hashing.tables, hashing.hashes)
@@ -133,7 +142,7 @@ class HashTables:
         while done < len(schedule):
             new = np.flatnonzero(self._in_buckets(keys[schedule[done:due]]) & unmet)
             unmet[new] = False
-            leaders.meet(new, self._ids, self._vectors)
+            leaders.meet(self._contenders(new, point), self._ids, self._vectors)
             radius = radius_of(leaders.floor, norm * self._max_norm)
             if self._chance_of_meeting(margin, radius, schedule[:due]) >= self._recall:
                 return leaders
@@ -141,6 +150,14 @@ class HashTables:
         leaders.meet(np.flatnonzero(unmet), self._ids, self._vectors)
         return leaders
 
+    def _contenders(self, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The rows that single precision, allowing for its worst error, cannot rule out."""
+        query = point[:-1].astype(np.float32)
+        rough = np.concatenate([run @ query for run in in_runs(self._rough_points, rows)])
+        error = (len(query) + 2) * np.finfo(np.float32).eps
+        # One of the best may be the query itself.
+        return rows[rough >= kth_largest(rough, self._k + 1) - 2 * error]
+
     def _in_buckets(self, keys: np.ndarray) -> np.ndarray:
         """Which rows are in any of these buckets."""
         places = self._buckets.searchsorted(keys)

@@ -9,7 +9,7 @@ product is (Bachrach et al., 2014).
 """
 
 import math
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -77,6 +77,17 @@ def radius_of(score: float, scale: float) -> float:
     return math.sqrt(max(2 - 2 * (score / scale), 0)) if scale else math.inf
 
 
+def in_runs(matrix: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """The chosen rows of a matrix, in at least one run, each small enough to stay in the cache."""
+    step = 1 + _VALUES_IN_CACHE // (1 + matrix.shape[1])
+    return (matrix.take(rows[n : n + step], axis=0) for n in range(0, len(rows) + 1, step))
+
+
+def kth_largest(values: np.ndarray, k: int) -> float:
+    """The least of the ``k`` largest values; minus infinity if there are fewer."""
+    return np.partition(values, -k)[-k] if len(values) >= k else -math.inf
+
+
 class Leaders:
     """The ``k`` best rows that one query has met, by exact inner product and then by smaller id."""
 
@@ -89,12 +100,9 @@ class Leaders:
         """Score new ``rows`` of a page, and raise ``floor`` to the least score that can enter."""
         rows = rows[ids[rows] != self.query_id]
         # Unlike a matrix product, this adds up every row in the same order: equal vectors tie.
-        runs = np.array_split(rows, 1 + len(rows) * vectors.shape[1] // _VALUES_IN_CACHE)
-        parts = [np.einsum("ij,j->i", vectors.take(run, axis=0), self._query) for run in runs]
+        parts = [np.einsum("ij,j->i", run, self._query) for run in in_runs(vectors, rows)]
         ids, scores = ids[rows], np.concatenate(parts)
-        entering = np.flatnonzero(scores >= self.floor)
-        if len(entering) > self._k:
-            entering = np.flatnonzero(scores >= np.partition(scores[entering], -self._k)[-self._k])
+        entering = (scores >= self.floor) & (scores >= kth_largest(scores, self._k))
         ids = np.concatenate([self.ids, ids[entering]])
         scores = np.concatenate([self.scores.astype(scores.dtype), scores[entering]])
         best = np.lexsort((ids, -scores))[: self._k]

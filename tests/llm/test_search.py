@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from termlens.errors import BadDataError
-from termlens.llm import queries, vector_pages
+from termlens.llm import multiprobe, queries, vector_pages
 from termlens.llm.multiprobe import Hashing, HashTables, approximate_neighbours
 from termlens.llm.pivot_search import exact_neighbours
 from termlens.sql_specs import sql_for
@@ -63,8 +63,11 @@ def test_recall_of_multiprobe_search(spark, shape):
 def test_probing_stops_early_where_neighbours_are_near():
     vectors = made_up("clustered", 6000)
     tables = HashTables(np.arange(len(vectors)), vectors, 10, Hashing())
-    meet = vector_pages.Leaders.meet
-    with mock.patch.object(vector_pages.Leaders, "meet", autospec=True, side_effect=meet) as met:
+    met = mock.Mock(side_effect=vector_pages.in_runs)
+    with (
+        mock.patch.object(multiprobe, "in_runs", met),
+        mock.patch.object(vector_pages, "in_runs", met),
+    ):
         for query in range(50):
             tables.search(query, vectors[query])
     assert sum(len(call.args[1]) for call in met.call_args_list) < 0.05 * 50 * len(vectors)
