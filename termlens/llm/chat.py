@@ -87,8 +87,8 @@ def expand_replies(
     """Examples from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     A row is one ``part`` of one ``example`` of the ``n_examples`` of a ``conv_id``; both count from
-    0, and an example's parts are read in order. A part's ``text`` covers ``turns_per_part`` turn
-    numbers. In the last part, the code points from ``loss_start`` up to ``loss_end`` are the reply;
+    0, and an example's parts are read in order. A part's ``text`` has at most ``turns_per_part``
+    turns. In the last part, the code points from ``loss_start`` up to ``loss_end`` are the reply;
     elsewhere both are null. Turns after the last reply teach nothing and are left out, unless
     ``keep_unanswered`` adds the whole conversation as an example with no trainable text.
 
@@ -103,12 +103,18 @@ def expand_replies(
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    outline = _outline(keyed, keep_unanswered).where("first_example < n_examples")
-    blocks = _render_blocks(keyed, template).join(outline, ["conversation", "block"])
+    outline = _outline(keyed, keep_unanswered, turns_per_part)
+    placed = _render_parts(keyed, template, turns_per_part).join(outline, ["conversation", "block"])
+    placed = placed.withColumns(
+        {
+            "part": F.col("parts_before_block") + F.col("part"),
+            "first_example": F.col("replies_before_block") + F.col("replies_before"),
+        }
+    )
 
-    # A block is cut short in the examples of its own replies, and is whole in all later ones.
+    # A part is cut short in the examples of its own replies, and is whole in all later ones.
     examples = F.sequence("first_example", F.col("n_examples") - 1)
-    parts = blocks.withColumn("example", F.explode(examples))
+    parts = placed.where("first_example < n_examples").withColumn("example", F.explode(examples))
     reply = F.get("replies", (F.col("example") - F.col("first_example")).cast("int"))
     shown = F.slice("rendered", 1, F.coalesce(reply + 1, F.size("rendered")))
     parts = parts.withColumns({"text": F.array_join(shown, ""), "last": F.get("rendered", reply)})
@@ -158,23 +164,32 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     )
 
 
-def _render_blocks(keyed: DataFrame, template: ChatTemplate) -> DataFrame:
-    """Each block's ``rendered`` turns in order, and the positions of the ``replies`` among them."""
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
+    """Each part's ``rendered`` turns in order, and the positions of the ``replies`` among them.
+
+    A block of turn numbers is one part, unless its numbers repeat.
+    """
+    block = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
+    earlier = block.rowsBetween(Window.unboundedPreceding, -1)
+    numbered = keyed.withColumns(
+        {
+            "part": F.floor((F.row_number().over(block) - 1) / turns_per_part),
+            "replies_before": F.count_if(F.col("role") == ASSISTANT).over(earlier),
+        }
+    )
+    parts = numbered.groupBy("conversation", "block", "part").agg(
+        F.min("replies_before").alias("replies_before"),
+        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
+    )
     rendered = F.transform("turns", lambda turn: template.render(turn.role, turn.text))
     replies = F.transform("turns", lambda turn, index: F.when(turn.role == ASSISTANT, index))
-    blocks = keyed.repartition("conversation", "block").groupBy("conversation", "block")
-    return blocks.agg(in_order).select(
-        "conversation",
-        "block",
-        rendered.alias("rendered"),
-        F.array_compact(replies).alias("replies"),
-    )
+    return parts.withColumns({"rendered": rendered, "replies": F.array_compact(replies)})
 
 
-def _outline(keyed: DataFrame, keep_unanswered: bool) -> DataFrame:
+def _outline(keyed: DataFrame, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
     """Where each block stands among its conversation's parts and examples. No text is read."""
     blocks = keyed.groupBy("conversation", "block").agg(
+        F.ceil(F.count("*") / turns_per_part).alias("n_parts"),
         F.count_if(F.col("role") == ASSISTANT).alias("n_replies"),
         (F.max(F.struct("turn", "role"))["role"] != ASSISTANT).alias("is_unanswered"),
     )
@@ -184,7 +199,7 @@ def _outline(keyed: DataFrame, keep_unanswered: bool) -> DataFrame:
     return blocks.select(
         "conversation",
         "block",
-        (F.row_number().over(so_far) - 1).alias("part"),
-        (F.sum("n_replies").over(so_far) - F.col("n_replies")).alias("first_example"),
+        (F.sum("n_parts").over(so_far) - F.col("n_parts")).alias("parts_before_block"),
+        (F.sum("n_replies").over(so_far) - F.col("n_replies")).alias("replies_before_block"),
         (F.sum("n_replies").over(whole) + has_tail.cast("long")).alias("n_examples"),
     )

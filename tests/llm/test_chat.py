@@ -27,6 +27,7 @@ def odd_turns() -> list[tuple]:
         for _ in range(rng.randint(1, 9))
     ]
     crowded = [(99, turn, ["user", "assistant"][turn % 2], f"turn {turn}") for turn in range(150)]
+    crowded += [(98, None, "assistant", "again")] * 70
     return rows + rows[:9] + crowded + [(100, 0, "assistant", "long " * 400_000)]
 
 
@@ -74,7 +75,7 @@ def test_examples_of_odd_turns_whatever_the_size_of_parts(spark, turns_per_part)
         found[row.conv_id, row.example][0] += row.text
         if row.loss_start is not None:
             found[row.conv_id, row.example][1].append(row.text[row.loss_start : row.loss_end])
-        assert row.conv_id != 99 or row.text.count("</s>") <= turns_per_part
+        assert row.text.count("</s>") <= turns_per_part
     assert found == expected
 
 
