@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from termlens.sources.workspace import materialize
 
-QUERIES_PER_TASK = 1024
+# A page is copied for every task that searches it, so tasks are as large as keeps the cluster busy.
+QUERIES_PER_TASK = (1024, 32_768)
 _VALUES_IN_CACHE = 1 << 16
 
 
@@ -123,8 +124,11 @@ def search_pages(
     visit. A page that no query asks for is not moved.
     """
     visits = requests.withColumn("page", F.explode("pages")).drop("pages")
-    lanes = F.ceil(F.count("*") / QUERIES_PER_TASK).alias("lanes")
-    demand = materialize(visits.groupBy("page").agg(lanes))
+    demand = materialize(visits.groupBy("page").count())
+    (total,) = demand.agg(F.sum("count")).first()
+    tasks = 2 * index.sparkSession.sparkContext.defaultParallelism
+    per_task = int(np.clip((total or 0) / tasks, *QUERIES_PER_TASK))
+    demand = demand.select("page", F.ceil(F.col("count") / per_task).alias("lanes"))
     every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     own_lane = F.pmod(F.xxhash64("vec_id", "page"), F.col("lanes"))
     pages = index.join(demand, "page").withColumn("lane", every_lane).drop("lanes")

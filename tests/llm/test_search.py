@@ -85,7 +85,7 @@ def test_multiprobe_search_of_odd_rows(spark):
 def test_pivot_search_is_exact_with_many_ties_and_busy_pages(spark, shape):
     vectors = np.floor(4 * made_up(shape, dimensions=5)).astype(np.int64)
     rows = table_of(spark, vectors, "long")
-    with mock.patch.object(vector_pages, "QUERIES_PER_TASK", 40):
+    with mock.patch.object(vector_pages, "QUERIES_PER_TASK", (10, 40)):
         found = exact_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, page_rows=100)
     assert sorted(rows_of(found)) == best_of_all_pairs(vectors, 10, 5)
 
