@@ -21,8 +21,8 @@ from termlens.llm.batches import offsets_of, slices, with_computed
 from termlens.sources.workspace import materialize
 
 UNDETERMINED = "und"
-# With at most 2**21 slots, this bounds the filter that is sent to the executors to 64 MB.
-MAX_LANGUAGES = 256
+# This bounds the filter that is sent to the executors, which by default has 128 kB per language.
+MAX_LANGUAGES = 2048
 PROBES = 3
 
 _WINDOW = 1 << 16
@@ -87,12 +87,13 @@ def train_language_filter(
 
 
 def identify_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
+    """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone, however long.
 
     The score is the estimated share of the text's n-grams that the language really has. A tie goes
     to the language that sorts first, and a language whose filter stayed empty is never chosen. A
     null text or one without a letter is ``und`` with score 0, as is every text if no language was
-    learned. Every row stays, repeated or not, and columns named like the new ones are replaced.
+    learned. Every row stays, repeated or not, so no rows give no rows. Other columns may be null
+    and pass through, except that those named like the new ones are replaced.
     """
     predict = partial(_predict, model, model.false_positive_rates(), _letter_table())
     return with_computed(docs, _valid_text(), "lang_pred string, score double", predict)

@@ -32,8 +32,9 @@ def scan_licenses(
     share of the template's own words, optional ones included, that are there.
 
     Places are listed by their start, and templates that tie on a place are all listed, in their
-    given order. Null and empty texts have no words and no places. Every row stays, repeated or not,
-    and columns named like the new ones are replaced.
+    given order. Null and empty texts have no words and no places, and long ones are read to their
+    end. Every row stays, repeated or not, so no rows give no rows. Other columns may be null and
+    pass through, except that those named like the new ones are replaced.
     """
     markups = [template.markup for template in templates]
     names = pa.array([template.name for template in templates], pa.string())

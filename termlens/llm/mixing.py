@@ -41,9 +41,9 @@ def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 def plan_mix(
     rows: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Add ``source_size``, ``target``, ``rate`` and ``copies`` to rows of ``doc_id``, ``source``
-    and ``size``, a count of tokens or words. The rows are read twice.
+    """Add each row's ``rate`` and ``copies``, and its source's ``source_size`` and ``target``.
 
+    The rows have ``doc_id``, ``source`` and ``size``, in tokens or words, and are read twice.
     The sources share ``budget`` times the total size according to ``weights``, a table of
     ``source`` and ``weight``. No target exceeds ``max_copies`` times its source; the excess is
     shared out again. A source's copies miss its target by at most half a document or 0.005%.
@@ -80,7 +80,11 @@ def plan_mix(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, budget: float = 1.0, max_copies: int = 2, seed: int = 0
 ) -> DataFrame:
-    """Each row, unchanged, as often as ``plan_mix`` says when sizes are the words of ``text``."""
+    """Each row, unchanged, as often as ``plan_mix`` says when sizes are the words of ``text``.
+
+    Null and empty texts stay once, and a long text is taken whole or not at all. No column is added
+    or replaced, whatever its name.
+    """
     size = word_count(F.col("text")).alias("size")
     rows = docs.select(F.struct("*").alias("row"), "doc_id", "source", size)
     planned = plan_mix(rows, weights, budget, max_copies, seed)

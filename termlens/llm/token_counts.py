@@ -27,11 +27,11 @@ from termlens.llm.unigram import (
 
 
 def count_tokens(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``n_pre_tokens``, ``n_tokens`` and ``log_score`` of the whole ``text``.
+    """Add ``n_pre_tokens``, ``n_tokens`` and ``log_score`` of the whole ``text``, however long.
 
     They describe exactly the segmentation that ``pieces.encode`` gives, ties included. Null and
-    empty texts have zeros. Every row stays, repeated or not, and columns named like the new ones
-    are replaced.
+    empty texts have zeros. Every row stays, repeated or not, so no rows give no rows. Other columns
+    may be null and pass through, except that those named like the new ones are replaced.
     """
     return with_computed(
         docs,
