@@ -4,6 +4,9 @@
 
 Each stage takes all that the one before it kept, and its result is stored as Parquet in the shared
 folder, so the loss of an executor never reaches back into a finished stage.
+
+All stages read texts whole, however long, and turn an empty table into an empty table. The first
+three only drop or repeat rows: every column passes unchanged, whatever its name, null or not.
 """
 
 import argparse
@@ -20,25 +23,35 @@ from termlens.sources.workspace import materialize
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop what is written in none of them.
 
-    That includes null texts and texts without a letter. A missing label is no reason to go, and if
-    no document has one, only those two kinds do.
+    That includes null and empty texts and those without a letter; if no document has a label, only
+    they go. A missing label or a tie between languages is no reason to. Repeated rows fare alike.
     """
     return language.keep_identified(docs, language.train_language_filter(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates, once."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    A null id comes last, and a repeated row stays once. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_DIFFERING_BITS)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its share. Copies keep their id."""
+    """Leave out or repeat documents until each source has its share. Copies keep their id.
+
+    Null is a source like any other. Null and empty texts stay once, and repeated rows fare alike.
+    """
     weights = mixing.cycled_weights(docs, queries.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, queries.MIX_BUDGET, queries.MAX_COPIES)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text with its SentencePiece ids, checked by decoding them."""
+    """Replace each row's text with its SentencePiece ids, checked by decoding them.
+
+    A null text has null ids and an empty one has none. Of equally good segmentations, the one with
+    the longer last piece wins. Every row stays, with its id, label and source but no other column.
+    """
     encoded = pieces.encode(docs, load_vocabulary(), verify=True)
     return encoded.select("doc_id", "lang", "source", "token_ids", "n_tokens", "round_trip")
 
