@@ -53,16 +53,17 @@ def drop_near_duplicates(
     It is the row with the smallest ``doc_id``, null last. Among rows that share that id, a hash of
     their content decides, so a repeated row stays once.
     """
-    identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    names = ["has_no_id", "id", "text_hash"]
+    parts = [F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.col("text_hash")]
+    identity = [part.alias(name) for part, name in zip(parts, names)]
     groups = _grouped(docs, shingle_words, max_distance, trie_leaves).groupBy("group")
-    kept = groups.agg(F.min(identity).alias("identity")).select("identity")
+    kept = groups.agg(F.min(F.struct(identity)).alias("first")).select("first.*")
 
     packed = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    repeats = Window.partitionBy("identity").orderBy("content")
-    content = F.xxhash64(F.col("row").cast("string")).alias("content")
-    numbered = packed.select("row", identity.alias("identity"), content)
-    once = numbered.withColumn("number", F.row_number().over(repeats)).where("number = 1")
-    return once.join(kept, "identity", "left_semi").select("row.*")
+    repeats = Window.partitionBy(names).orderBy(F.xxhash64(F.col("row").cast("string")))
+    numbered = packed.select("row", *identity).withColumn("number", F.row_number().over(repeats))
+    # An inner join shares the window's shuffle, so the texts move only once.
+    return numbered.where("number = 1").join(kept, names).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
