@@ -21,6 +21,8 @@ from termlens.llm.unigram import (
     viterbi,
 )
 
+_IDS_AT_ONCE = 1 << 16
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add ``token_ids``, the best segmentation of the whole ``text``, and ``n_tokens``.
@@ -84,6 +86,11 @@ def _segment(vocabulary: Vocabulary, pre_tokens: pa.Array) -> pa.ListArray:
 
 def decode_ids(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     """The text of each list of ids."""
+    texts = [_decode(vocabulary, part) for part in slices(ids, _IDS_AT_ONCE)]
+    return pa.chunked_array(texts, pa.string()).combine_chunks()
+
+
+def _decode(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
     flat = ids.flatten()
     known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(vocabulary.surfaces)))
     surfaces = vocabulary.surfaces.take(pc.if_else(known, flat, None))

@@ -28,7 +28,7 @@ SCORE_UNIT = 2.0**-20
 # A character that falls back to bytes scores this much less than the rarest piece.
 FALLBACK_PENALTY = 10.0
 # Equal pre-tokens are merged within this many bytes of text, and scored that many at a time.
-TEXT_BYTES, LATTICE_BYTES = 8 << 20, 128 << 10
+TEXT_BYTES, LATTICE_BYTES = 4 << 20, 128 << 10
 
 
 @dataclass(frozen=True)
