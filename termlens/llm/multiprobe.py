@@ -67,12 +67,8 @@ def approximate_neighbours(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    indexed, asking = (
-        vector_pages.usable_vectors(
-            table.select("vec_id", F.col("embedding").cast("array<double>")), allow_zero=False
-        )
-        for table in (rows, queries)
-    )
+    indexed = vector_pages.usable_vectors(rows, allow_zero=False)
+    asking = vector_pages.usable_vectors(queries, allow_zero=False)
     # Pages are dealt by id, so that any number of equal vectors is spread evenly.
     pages = max(1, -(-indexed.count // hashing.page_rows))
     index = indexed.rows.withColumn("page", F.pmod(F.xxhash64("vec_id"), F.lit(pages)).cast("int"))
@@ -86,7 +82,7 @@ def _search_page(
     hashing: Hashing, k: int, dimensions: int, page: pa.Table, queries: pa.Table
 ) -> Iterator[Leaders]:
     page = page.sort_by("vec_id")
-    vectors = as_matrix(page["embedding"], dimensions)
+    vectors = as_matrix(page["embedding"], dimensions).astype(float, copy=False)
     tables = HashTables(page["vec_id"].to_numpy(), vectors, k, hashing)
     asked = zip(queries["vec_id"].to_pylist(), as_matrix(queries["embedding"], dimensions))
     return (tables.search(query_id, query) for query_id, query in asked)
