@@ -35,8 +35,11 @@ def with_computed(
                 arrays = [pa.array(values, field.type) for values, field in results]
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
-    result = F.arrow_udf(computed, schema)(source)
-    return rows.withColumns({name: result[name] for name in schema.names})
+    # As the output of a generator the result is computed once. A later filter on a plain column
+    # would be rewritten in terms of ``source``, and would run all the array code a second time.
+    result, holder = F.explode(F.array(F.arrow_udf(computed, schema)(source))), schema.names[0]
+    unpacked = {name: F.col(holder)[name] for name in schema.names}
+    return rows.withColumn(holder, result).withColumns(unpacked)
 
 
 def slices(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[pa.Array]:

@@ -4,7 +4,8 @@ Of all sampling rates that give each source its target of tokens, the ones close
 entropy to reading every document once are ``min(max_copies, exp(tilt * size))``, with one ``tilt``
 per source. The tilts minimise the convex dual, whose gradient is a source's expected tokens less
 its target. Sources are disjoint, so the Hessian is diagonal, and a Newton step for all of them is
-one aggregation over the counts of documents per source and size.
+one aggregation over the counts of documents per source and size. As the tilt multiplies the size,
+long documents are the first to be repeated in a source that grows, and to go in one that shrinks.
 
 Documents are only joined to a table with one row per source, which Spark broadcasts if its measured
 size allows. Nothing is collected but a few totals.

@@ -122,7 +122,7 @@ class HashTables:
         self._starts = np.append(starts, len(keys))
 
     def search(self, query_id: int, query: np.ndarray) -> Leaders:
-        """Probe in growing rounds, scoring each row the first time that any table offers it."""
+        """Probe in growing waves, scoring each row the first time that any table offers it."""
         (point,), (norm,) = lift_queries(query[None])
         slots, position = np.divmod(self._directions @ point + self._shifts, 1)
         home = (slots.astype(np.int64) * self._factors).sum(axis=1) + self._salts

@@ -9,7 +9,7 @@ from termlens.llm import queries
 from termlens.llm.license_templates import LicenseTemplate
 from termlens.llm.licenses import scan_licenses
 from termlens.llm.template_automaton import TemplateAutomaton
-from tests.llm.corpus import ODD_TEXTS, documents, table_rows, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, plan_of, table_rows, with_clashing_columns
 from tests.support import all_texts, rows_of
 
 PHRASES = {
@@ -117,6 +117,12 @@ def test_a_place_has_its_span_wording_and_share_of_optional_words(spark):
     ]
 
 
+def test_a_filter_on_the_result_does_not_scan_twice(spark, typical_data):
+    docs = spark.read.parquet(f"{typical_data}/documents.parquet")
+    plan = plan_of(scan_licenses(docs).where("size(licenses) > 0 AND lang = 'en'"))
+    assert plan.count("ArrowEvalPython") == 1 and "EqualTo(lang,en)" in plan
+
+
 def test_the_query_on_odd_long_and_repeated_rows(spark, tmp_path):
     texts = [
         *ODD_TEXTS,

@@ -93,10 +93,10 @@ def test_pivot_search_is_exact_with_many_ties_and_busy_pages(spark, shape):
 def test_pivot_search_visits_few_pages_of_clustered_vectors(spark):
     vectors, search = made_up("clustered"), vector_pages.search_pages
     rows = table_of(spark, vectors)
-    with mock.patch.object(vector_pages, "search_pages", side_effect=search) as rounds:
+    with mock.patch.object(vector_pages, "search_pages", side_effect=search) as spy:
         found = exact_neighbours(rows, rows.where("vec_id % 10 = 0"), 5, page_rows=50)
     assert_same_rows(rows_of(found), best_of_all_pairs(vectors, 10, 5))
-    visits = sum(len(row.pages) for call in rounds.call_args_list for row in call.args[1].collect())
+    visits = sum(len(row.pages) for call in spy.call_args_list for row in call.args[1].collect())
     assert visits < 0.4 * 150 * 30
 
 
