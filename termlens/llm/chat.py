@@ -90,21 +90,22 @@ def expand_replies(
     0, and an example's parts are read in order. A part's ``text`` has at most ``turns_per_part``
     turns. In the last part, the code points from ``loss_start`` up to ``loss_end`` are the reply;
     elsewhere both are null. Turns after the last reply teach nothing and are left out, unless
-    ``keep_unanswered`` adds the whole conversation as an example with no trainable text.
+    ``keep_unanswered`` adds the whole conversation as an example with no trainable text. ``block``
+    names the run of turn numbers that a part was made from, one of the conversation's ``n_blocks``.
 
     A null role or text is empty, and texts are never shortened. Null turn numbers come last, and
     equal ones are ordered by role and text; a repeated row is a turn of its own. Rows without a
     ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
+    number = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK))
     keyed = turns.select(
-        F.struct("conv_id").alias("conversation"),
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK)).alias("block"),
+        F.struct("conv_id", number.alias("number")).alias("block"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
     outline = _outline(keyed, keep_unanswered, turns_per_part)
-    placed = _render_parts(keyed, template, turns_per_part).join(outline, ["conversation", "block"])
+    placed = _render_parts(keyed, template, turns_per_part).join(outline, "block")
     placed = placed.withColumns(
         {
             "part": F.col("parts_before_block") + F.col("part"),
@@ -123,13 +124,15 @@ def expand_replies(
     loss_start = length - F.length("last") + F.length(template.header(F.lit(ASSISTANT)))
     loss_end = F.when(F.col("last").isNotNull(), length - len(template.closing))
     return parts.select(
-        "conversation.conv_id",
+        "block.conv_id",
         "example",
         "n_examples",
         "part",
         "text",
         loss_start.alias("loss_start"),
         loss_end.alias("loss_end"),
+        "block",
+        "n_blocks",
     )
 
 
@@ -138,8 +141,10 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
     ``n_turns`` and ``turns_sha256`` describe the last example: role, line break, text and line
     break for each turn. ``loss_chars`` and ``loss_sha256`` describe the trainable text of all
-    examples, unescaped and in order. ``formatted_chars`` is the length of all examples. SHA-256
-    cannot be computed in pieces, so here, unlike in the expansion, a conversation is one row.
+    examples, unescaped and in order. ``formatted_chars`` is the length of all examples.
+
+    A conversation of one block is digested in the task that expanded it, and its text does not move
+    again. SHA-256 cannot be computed in pieces, so the blocks of a longer one do meet in one row.
     """
     masked = F.col("text").substr(
         (F.col("loss_start") + 1).cast("int"), (F.col("loss_end") - F.col("loss_start")).cast("int")
@@ -149,18 +154,52 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
         {"loss": template.unescape(masked), "turns": F.when(is_last, template.parse(F.col("text")))}
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    measured = read.select(
+        *("block", "n_blocks", "example", "part", "loss"),
+        F.array_join(lines, "").alias("lines"),
+        F.array_size("turns").alias("n_turns"),
+        F.length("text").alias("formatted_chars"),
+    )
+    totals = [F.sum(name).alias(name) for name in ("n_turns", "formatted_chars")]
+    is_whole = F.col("n_blocks") == 1
+
+    blocks = measured.groupBy("block", "n_blocks").agg(
+        *totals,
+        _joined("lines", "part"),
+        _joined("loss", "example"),
+        F.sum(F.length("loss")).alias("loss_chars"),
+        F.count("loss").alias("n_replies"),
+    )
+    conversations = _digested(blocks, is_whole).groupBy("block.conv_id", "n_blocks")
+    conversations = conversations.agg(
+        *totals,
+        _joined("lines", "block.number"),
+        _joined("loss", "block.number"),
+        F.coalesce(F.sum("loss_chars"), F.lit(0)).alias("loss_chars"),
+        F.sum("n_replies").alias("n_replies"),
+    )
+    return _digested(conversations, ~is_whole).select(
+        "conv_id",
+        "n_turns",
+        F.col("lines").alias("turns_sha256"),
+        "loss_chars",
+        F.col("loss").alias("loss_sha256"),
+        "formatted_chars",
+        "n_replies",
+    )
 
-    def digest(text: Column, order: str) -> Column:
-        pieces = F.collect_list(F.when(text.isNotNull(), F.struct(order, text.alias("text"))))
-        return F.sha2(F.array_join(F.sort_array(pieces)["text"], ""), 256)
 
-    return read.groupBy("conv_id").agg(
-        F.sum(F.array_size("turns")).alias("n_turns"),
-        digest(F.array_join(lines, ""), "part").alias("turns_sha256"),
-        F.coalesce(F.sum(F.length("loss")), F.lit(0)).alias("loss_chars"),
-        digest(F.col("loss"), "example").alias("loss_sha256"),
-        F.sum(F.length("text")).alias("formatted_chars"),
-        F.count("loss").alias("n_replies"),
+def _joined(name: str, order: str) -> Column:
+    """A group's non-null texts of the column ``name``, end to end."""
+    pieces = F.collect_list(F.when(F.col(name).isNotNull(), F.struct(order, name)))
+    return F.array_join(F.sort_array(pieces)[name], "").alias(name)
+
+
+def _digested(rows: DataFrame, is_due: Column) -> DataFrame:
+    """Replace ``lines`` and ``loss`` with their digests in the rows where that ``is_due``."""
+    texts = {name: F.col(name) for name in ("lines", "loss")}
+    return rows.withColumns(
+        {name: F.when(is_due, F.sha2(text, 256)).otherwise(text) for name, text in texts.items()}
     )
 
 
@@ -169,7 +208,7 @@ def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int)
 
     A block of turn numbers is one part, unless its numbers repeat.
     """
-    block = Window.partitionBy("conversation", "block").orderBy("turn", "role", "text")
+    block = Window.partitionBy("block").orderBy("turn", "role", "text")
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
     numbered = keyed.withColumns(
         {
@@ -177,7 +216,7 @@ def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int)
             "replies_before": F.count_if(F.col("role") == ASSISTANT).over(earlier),
         }
     )
-    parts = numbered.groupBy("conversation", "block", "part").agg(
+    parts = numbered.groupBy("block", "part").agg(
         F.min("replies_before").alias("replies_before"),
         F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns"),
     )
@@ -188,17 +227,17 @@ def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int)
 
 def _outline(keyed: DataFrame, keep_unanswered: bool, turns_per_part: int) -> DataFrame:
     """Where each block stands among its conversation's parts and examples. No text is read."""
-    blocks = keyed.groupBy("conversation", "block").agg(
+    blocks = keyed.groupBy("block").agg(
         F.ceil(F.count("*") / turns_per_part).alias("n_parts"),
         F.count_if(F.col("role") == ASSISTANT).alias("n_replies"),
         (F.max(F.struct("turn", "role"))["role"] != ASSISTANT).alias("is_unanswered"),
     )
-    so_far = Window.partitionBy("conversation").orderBy("block")
+    so_far = Window.partitionBy("conv_id").orderBy("number")
     whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_tail = F.last("is_unanswered").over(whole) & F.lit(keep_unanswered)
-    return blocks.select(
-        "conversation",
+    return blocks.select("*", "block.*").select(
         "block",
+        F.count("*").over(whole).alias("n_blocks"),
         (F.sum("n_parts").over(so_far) - F.col("n_parts")).alias("parts_before_block"),
         (F.sum("n_replies").over(so_far) - F.col("n_replies")).alias("replies_before_block"),
         (F.sum("n_replies").over(whole) + has_tail.cast("long")).alias("n_examples"),

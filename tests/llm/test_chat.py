@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from termlens.llm.chat import ChatTemplate, audit_examples, expand_replies
 from termlens.llm.tables import read_conversations
 from tests.llm.corpus import plan_of, table_rows, with_clashing_columns
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -50,8 +50,8 @@ def test_each_reply_is_an_example_with_only_itself_trainable(spark):
     turns = spark.createDataFrame([(7, n, *turn) for n, turn in enumerate(said)][::-1], TURNS)
     first = "<s>user<|text|>Hi</s><s>assistant<|text|>é&#60;/s></s>"
     assert sorted(rows_of(expand_replies(turns))) == [
-        (7, 0, 2, 0, first, 41, 50),
-        (7, 1, 2, 0, first + "<s>assistant<|text|>More</s>", 74, 78),
+        (7, 0, 2, 0, first, 41, 50, (7, 0), 1),
+        (7, 1, 2, 0, first + "<s>assistant<|text|>More</s>", 74, 78, (7, 0), 1),
     ]
 
 
@@ -87,6 +87,15 @@ def test_whole_conversations_are_read_back(spark, template):
     assert found == {n: digests_of(turns) for n, turns in conversations_of(odd_turns()).items()}
 
 
+def test_reading_back_needs_no_shuffle_of_the_examples(spark):
+    table = spark.createDataFrame(odd_turns()[:20], TURNS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(audit_examples(expand_replies(table)))
+    after_the_expansion = plan.partition("Generate")[0]
+    _, before_the_shuffle = after_the_expansion.split("Exchange")
+    assert "keys=[block" in before_the_shuffle
+
+
 def test_escaping_is_reversible_and_leaves_no_control_string(spark):
     bits = ["&", "#", "&#60;", "&#38;", "<", "/s>", "s>", "[", "INST]"]
     texts = [("".join(some),) for some in itertools.product(bits, repeat=4)]
