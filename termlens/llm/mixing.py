@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from termlens.errors import ConvergenceError
 from termlens.llm.weighted_cuts import KEY_BITS, weighted_cuts
+from termlens.operators.ordered import in_order
 from termlens.sources.workspace import materialize
 
 TOLERANCE = 1e-6
@@ -33,10 +34,16 @@ def word_count(text: Column) -> Column:
 
 
 def cycled_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """``source`` and ``weight``: the sources by code point, null last, take ``cycle`` in turn."""
-    turn = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    weight = F.lit([float(weight) for weight in cycle])[turn % len(cycle)]
-    return docs.select("source").distinct().withColumn("weight", weight)
+    """``source`` and ``weight``: the sources by code point, null last, take ``cycle`` in turn.
+
+    They are numbered range by range, so even one source per web site never meets in one task.
+    """
+    order = ["is_unnamed", "source"]
+    sources = docs.select(F.isnull("source").alias("is_unnamed"), "source").distinct()
+    ranged = sources.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    ranked = in_order(materialize(ranged), [], F.col("range"), order, running={"rank": F.lit(1)})
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") - 1) % len(cycle)]
+    return ranked.select("source", weight.alias("weight"))
 
 
 def plan_mix(
