@@ -52,18 +52,28 @@ def drop_near_duplicates(
 
     It is the row with the smallest ``doc_id``, null last. Among rows that share that id, a hash of
     their content decides, so a repeated row stays once.
+
+    The texts are shuffled once, and stream past a hash table of their partition's rows to drop,
+    which has a few bytes for each. They are sorted only if a row that stays is repeated.
     """
     names = ["has_no_id", "id", "text_hash"]
     parts = [F.isnull("doc_id"), F.coalesce("doc_id", F.lit(0)), F.col("text_hash")]
     identity = [part.alias(name) for part, name in zip(parts, names)]
-    groups = _grouped(docs, shingle_words, max_distance, trie_leaves).groupBy("group")
-    kept = groups.agg(F.min(F.struct(identity)).alias("first")).select("first.*")
+    rows = _grouped(docs, shingle_words, max_distance, trie_leaves).select("group", *identity)
+    first, members = F.min(F.struct(names)).alias("first"), F.count("*").alias("members")
+    shared = rows.groupBy("group").agg(first, members).where("members > 1")
+    stays = (F.struct(names) == F.col("first")).alias("stays")
+    judged = splittable_join(rows, shared, ["group"]).groupBy(*names, stays).count()
+    surplus = materialize(judged.where("NOT stays OR count > 1").drop("count"))
 
     packed = docs.select(F.struct("*").alias("row"), "doc_id", _text_hash())
-    repeats = Window.partitionBy(names).orderBy(F.xxhash64(F.col("row").cast("string")))
-    numbered = packed.select("row", *identity).withColumn("number", F.row_number().over(repeats))
-    # An inner join shares the window's shuffle, so the texts move only once.
-    return numbered.where("number = 1").join(kept, names).select("row.*")
+    packed = packed.select("row", *identity)
+    if not surplus.where("stays").isEmpty():
+        # Done first, this thins out a much repeated row before the shuffle, which the join shares.
+        repeats = Window.partitionBy(names).orderBy(F.xxhash64(F.col("row").cast("string")))
+        packed = packed.withColumn("number", F.row_number().over(repeats)).where("number = 1")
+    marked = packed.join(surplus.hint("shuffle_hash"), names, "left")
+    return marked.where("stays IS NOT FALSE").select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
