@@ -10,9 +10,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from termlens.operators.ordered import in_order
+from termlens.sources.workspace import materialize
+
 ASSISTANT = "assistant"
 _ESCAPE = "&#"
 _LAST_BLOCK = 2**63 - 1
+# No task sorts and expands more parts of one block than this, however often turn numbers repeat.
+_PARTS_PER_BLOCK = 16
+_EXAMPLES_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -97,32 +103,34 @@ def expand_replies(
     equal ones are ordered by role and text; a repeated row is a turn of its own. Rows without a
     ``conv_id`` form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    number = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK))
-    keyed = turns.select(
-        F.struct("conv_id", number.alias("number")).alias("block"),
+    if turns_per_part < 1:
+        raise ValueError("a part needs room for a turn")
+    filled = turns.select(
+        F.struct("conv_id").alias("conversation"),
         "turn",
         F.coalesce(F.col("role").cast("string"), F.lit("")).alias("role"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
     )
-    outline = _outline(keyed, keep_unanswered, turns_per_part)
+    keyed = _renumber_crowded(filled, turns_per_part).withColumn("block", _block(turns_per_part))
+    # Were the parts broadcast instead, a whole conversation would be expanded beside its outline.
+    outline = _outline(keyed, keep_unanswered, turns_per_part).hint("shuffle_hash")
     placed = _render_parts(keyed, template, turns_per_part).join(outline, "block")
     placed = placed.withColumns(
         {
             "part": F.col("parts_before_block") + F.col("part"),
             "first_example": F.col("replies_before_block") + F.col("replies_before"),
+            "whole": F.array_join("rendered", ""),
         }
     )
 
     # A part is cut short in the examples of its own replies, and is whole in all later ones.
-    examples = F.sequence("first_example", F.col("n_examples") - 1)
-    parts = placed.where("first_example < n_examples").withColumn("example", F.explode(examples))
     reply = F.get("replies", (F.col("example") - F.col("first_example")).cast("int"))
-    shown = F.slice("rendered", 1, F.coalesce(reply + 1, F.size("rendered")))
-    parts = parts.withColumns({"text": F.array_join(shown, ""), "last": F.get("rendered", reply)})
+    text = F.coalesce(F.array_join(F.slice("rendered", 1, reply + 1), ""), "whole")
+    parts = _once_per_example(placed).withColumns({"text": text, "last": F.get("rendered", reply)})
 
-    length = F.length("text").cast("long")
+    length = F.when(F.col("last").isNotNull(), F.length("text").cast("long"))
     loss_start = length - F.length("last") + F.length(template.header(F.lit(ASSISTANT)))
-    loss_end = F.when(F.col("last").isNotNull(), length - len(template.closing))
+    loss_end = length - len(template.closing)
     return parts.select(
         "block.conv_id",
         "example",
@@ -203,6 +211,57 @@ def _digested(rows: DataFrame, is_due: Column) -> DataFrame:
     )
 
 
+def _block(turns_per_part: int) -> Column:
+    number = F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(_LAST_BLOCK))
+    return F.struct("conversation.conv_id", number.alias("number"))
+
+
+def _renumber_crowded(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """Where repeated or missing turn numbers overfill a block, number the conversation anew.
+
+    The order stays the same. It is counted range by range, and even equal rows are spread.
+    """
+    blocks = turns.groupBy("conversation", _block(turns_per_part)).count()
+    overfull = blocks.where(F.col("count") > _PARTS_PER_BLOCK * turns_per_part)
+    crowded = materialize(overfull.select("conversation").distinct())
+    if crowded.isEmpty():
+        return turns
+
+    # Stored before it is shuffled on, because a task that is run again may hand out other serials.
+    added = {"is_unnumbered": F.isnull("turn"), "serial": F.monotonically_increasing_id()}
+    tied = materialize(turns.join(crowded, "conversation", "left_semi").withColumns(added))
+    order = ["is_unnumbered", "turn", "role", "text", "serial"]
+    ranged = tied.repartitionByRange("conversation", *order)
+    ranged = materialize(ranged.withColumn("range", F.spark_partition_id()))
+    counted = in_order(ranged, ["conversation"], F.col("range"), order, running={"place": F.lit(1)})
+    renumbered = counted.withColumn("turn", F.col("place") - 1).select(turns.columns)
+    return turns.join(crowded, "conversation", "left_anti").unionByName(renumbered)
+
+
+def _once_per_example(parts: DataFrame) -> DataFrame:
+    """Repeat each part for every ``example`` from its ``first_example`` on.
+
+    Generated code holds all rows of one explode in memory, so the examples come in short runs. The
+    runs are made by a lambda, which Spark leaves out of generated code and reads one at a time.
+    """
+    last = F.col("n_examples") - 1
+
+    def run_from(start: Column) -> Column:
+        end = F.least(start + _EXAMPLES_AT_ONCE - 1, last)
+        return F.struct(start.alias("start"), end.alias("end"))
+
+    runs = F.transform(F.sequence("first_example", last, F.lit(_EXAMPLES_AT_ONCE)), run_from)
+    in_runs = parts.where(F.col("first_example") <= last).withColumn("run", F.explode(runs))
+    return in_runs.withColumn("example", F.explode(F.sequence("run.start", "run.end")))
+
+
+def _by_block(keyed: DataFrame) -> DataFrame:
+    """Shuffle into partitions that Spark will not merge: few bytes may stand for many examples."""
+    settings = keyed.sparkSession.conf
+    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return keyed.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), "block")
+
+
 def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int) -> DataFrame:
     """Each part's ``rendered`` turns in order, and the positions of the ``replies`` among them.
 
@@ -210,7 +269,7 @@ def _render_parts(keyed: DataFrame, template: ChatTemplate, turns_per_part: int)
     """
     block = Window.partitionBy("block").orderBy("turn", "role", "text")
     earlier = block.rowsBetween(Window.unboundedPreceding, -1)
-    numbered = keyed.withColumns(
+    numbered = _by_block(keyed).withColumns(
         {
             "part": F.floor((F.row_number().over(block) - 1) / turns_per_part),
             "replies_before": F.count_if(F.col("role") == ASSISTANT).over(earlier),

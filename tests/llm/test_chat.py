@@ -87,6 +87,27 @@ def test_whole_conversations_are_read_back(spark, template):
     assert found == {n: digests_of(turns) for n, turns in conversations_of(odd_turns()).items()}
 
 
+@pytest.mark.parametrize("turn_of", [lambda place: place, lambda _: 3, lambda _: None])
+def test_a_crowded_conversation_or_turn_number_is_spread_over_the_tasks(spark, turn_of):
+    rows = [(None, turn_of(n), ["user", "assistant"][n % 2], f"say {n % 7}") for n in range(600)]
+    rows += [(None, -1, "system", "first"), (None, 900, "user", "last"), (1, 0, "assistant", "ok")]
+    table = spark.createDataFrame(rows, TURNS)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        examples = expand_replies(table, keep_unanswered=True, turns_per_part=4)
+
+    tasks = [size for _, size in rows_of(examples.groupBy(F.spark_partition_id()).count())]
+    assert max(tasks) < sum(tasks) / 3
+    found = {row[0]: row[1:5] for row in rows_of(audit_examples(examples))}
+    assert found == {n: digests_of(turns) for n, turns in conversations_of(rows).items()}
+
+
+def test_the_copies_of_a_part_are_not_all_held_at_once(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = plan_of(expand_replies(spark.createDataFrame(odd_turns()[:20], TURNS)))
+    _, of_runs = (line for line in plan.splitlines() if "Generate" in line)
+    assert "*(" not in of_runs.partition("Generate")[0]
+
+
 def test_reading_back_needs_no_shuffle_of_the_examples(spark):
     table = spark.createDataFrame(odd_turns()[:20], TURNS)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
