@@ -7,6 +7,9 @@ nearer boundary. The query visits such perturbed buckets of all tables, likelies
 
 The same probabilities tell when to stop: once a row as near as the current k-th would have been met
 with the wanted probability. So the effort follows the data, and recall needs no tuning.
+
+The tables are kept page by page. A coarser hash of the same kind decides which page a row is in,
+and is probed first, so that a query travels only to the pages where its neighbours are likely.
 """
 
 from collections.abc import Iterator
@@ -20,6 +23,7 @@ from pyspark.sql import functions as F
 
 from termlens.llm import vector_pages
 from termlens.llm.batches import ranges
+from termlens.llm.page_routing import PageRouter, normal_cdf
 from termlens.llm.vector_pages import (
     Leaders,
     as_matrix,
@@ -39,14 +43,15 @@ _PROBE_GROWTH = 1.6
 class Hashing:
     """The shape of the index and the effort of a search.
 
-    Every row is indexed, in one page of about ``page_rows``. A page fits its slot width on
-    ``sample_rows`` of its rows. ``recall`` is the chance with which a query's k-th neighbour is to
-    be found; nearer ones are found more surely.
+    Every row is indexed, in one page of about ``page_rows``. Each slot width is fitted on
+    ``sample_rows`` rows. ``routing_risk`` is the chance that the page of a query's k-th neighbour
+    is not visited, and ``recall`` the chance that a visit finds it. Nearer rows fare better.
     """
 
     tables: int = 24
     hashes: int = 9
     recall: float = 0.95
+    routing_risk: float = 0.01
     page_rows: int = 32_768
     sample_rows: int = 32
     seed: int = 0
@@ -69,13 +74,12 @@ def approximate_neighbours(
         raise ValueError("k must be at least 1")
     indexed = vector_pages.usable_vectors(rows, allow_zero=False)
     asking = vector_pages.usable_vectors(queries, allow_zero=False)
-    # Pages are dealt by id, so that any number of equal vectors is spread evenly.
-    pages = max(1, -(-indexed.count // hashing.page_rows))
-    index = indexed.rows.withColumn("page", F.pmod(F.xxhash64("vec_id"), F.lit(pages)).cast("int"))
-    requests = asking.rows.withColumn("pages", F.sequence(F.lit(0), F.lit(pages - 1)))
-    search = partial(_search_page, hashing, k, max(indexed.dimensions, asking.dimensions))
-    found = vector_pages.search_pages(index, requests, search, "double")
-    return vector_pages.best_per_query(found, k)
+    dimensions = max(indexed.dimensions, asking.dimensions)
+    router = PageRouter(indexed, dimensions, hashing.page_rows, hashing.sample_rows, hashing.seed)
+    at_home = router.with_home(asking.rows)
+    with_reach = partial(router.with_reach, risk=hashing.routing_risk)
+    search = partial(_search_page, hashing, k, dimensions)
+    return vector_pages.search_outward(router.index, at_home, with_reach, search, k, "double")
 
 
 def _search_page(
@@ -84,8 +88,8 @@ def _search_page(
     page = page.sort_by("vec_id")
     vectors = as_matrix(page["embedding"], dimensions).astype(float, copy=False)
     tables = HashTables(page["vec_id"].to_numpy(), vectors, k, hashing)
-    asked = zip(queries["vec_id"].to_pylist(), as_matrix(queries["embedding"], dimensions))
-    return (tables.search(query_id, query) for query_id, query in asked)
+    asked = as_matrix(queries["embedding"], dimensions)
+    return map(tables.search, queries["vec_id"].to_pylist(), asked, queries["floor"].to_pylist())
 
 
 class HashTables:
@@ -121,7 +125,7 @@ class HashTables:
         self._buckets, starts = np.unique(keys[order], return_index=True)
         self._starts = np.append(starts, len(keys))
 
-    def search(self, query_id: int, query: np.ndarray) -> Leaders:
+    def search(self, query_id: int, query: np.ndarray, floor: float = -np.inf) -> Leaders:
         """Probe in growing waves, scoring each row the first time that any table offers it."""
         (point,), (norm,) = lift_queries(query[None])
         slots, position = np.divmod(self._directions @ point + self._shifts, 1)
@@ -133,7 +137,7 @@ class HashTables:
         rarity = -100 * self._log_chances(margin, self._width / _SLOT_WIDTH)
         schedule = np.argsort(rarity.astype(np.uint16), kind="stable")
 
-        leaders, unmet = Leaders(query_id, query, self._k), np.ones(len(self._ids), bool)
+        leaders, unmet = Leaders(query_id, query, self._k, floor), np.ones(len(self._ids), bool)
         done, due = 0, 2 * len(home)
         while done < len(schedule):
             new = np.flatnonzero(self._in_buckets(keys[schedule[done:due]]) & unmet)
@@ -168,7 +172,7 @@ class HashTables:
         ``margin`` is how far, in slots, each of the query's projections is from a boundary.
         """
         edges = np.stack([margin - 1, margin, margin + 1]) * (self._width / max(radius, 1e-9))
-        stays, crosses = np.log(np.maximum(np.diff(_normal_cdf(edges), axis=0), 1e-30))
+        stays, crosses = np.log(np.maximum(np.diff(normal_cdf(edges), axis=0), 1e-30))
         return (stays.sum(axis=1)[:, None] + (crosses - stays) @ self._crossings).ravel()
 
     def _chance_of_meeting(self, margin: np.ndarray, radius: float, probes: np.ndarray) -> float:
@@ -182,8 +186,3 @@ def _neighbour_distance(points: np.ndarray, sample: np.ndarray, k: int) -> float
     distances = np.sqrt(np.maximum(2 - 2 * closeness, 0))
     apart = distances[distances > 1e-6]
     return float(np.median(apart)) if len(apart) else 1.0
-
-
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    """The standard normal distribution function, to within 0.0002 (Page, 1977)."""
-    return 0.5 + 0.5 * np.tanh(0.7978845608 * x * (1 + 0.044715 * x * x))

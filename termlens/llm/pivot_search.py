@@ -105,25 +105,17 @@ def exact_neighbours(
     score_type = _score_type(indexed, asking)
 
     count = min(max_pivots, math.isqrt(indexed.count))
-    sample = indexed.rows.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()["embedding"]
-    sample = as_matrix(sample, max(indexed.dimensions, asking.dimensions))
+    sample = indexed.sample(count, max(indexed.dimensions, asking.dimensions))
     pivots = _Pivots(lift_rows(sample, indexed.max_norm), indexed.max_norm)
     index, directory = _build_index(indexed, pivots, page_rows)
 
-    def visit(requests: DataFrame) -> DataFrame:
-        search = partial(_search_page, pivots, k)
-        return vector_pages.search_pages(index, requests, search, score_type)
+    def with_reach(bounded: DataFrame) -> DataFrame:
+        reach = F.arrow_udf(directory.pages_in_reach, "array<int>")("embedding", "floor")
+        return bounded.withColumn("reach", reach)
 
     home = F.arrow_udf(directory.home_pages, "array<int>")("embedding")
-    at_home = materialize(asking.rows.withColumns({"pages": home, "floor": F.lit(-math.inf)}))
-    nearby = materialize(visit(at_home))
-
-    lowest = F.when(F.count("*") == k, F.min("score").cast("double")).alias("floor")
-    floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(lowest)
-    bounded = at_home.drop("floor").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
-    reach = F.arrow_udf(directory.pages_in_reach, "array<int>")("embedding", "floor")
-    abroad = materialize(bounded.withColumn("pages", F.array_except(reach, "pages")))
-    return vector_pages.best_per_query(nearby.union(visit(abroad)), k)
+    at_home, search = asking.rows.withColumn("pages", home), partial(_search_page, pivots, k)
+    return vector_pages.search_outward(index, at_home, with_reach, search, k, score_type)
 
 
 def _score_type(indexed: vector_pages.Vectors, asking: vector_pages.Vectors) -> str:

@@ -33,6 +33,11 @@ class Vectors(NamedTuple):
     dimensions: int
     max_norm: float
 
+    def sample(self, size: int, dimensions: int) -> np.ndarray:
+        """The matrix of at most ``size`` vectors, chosen by a hash of their ids."""
+        chosen = self.rows.orderBy(F.xxhash64("vec_id")).limit(size)
+        return as_matrix(chosen.toArrow()["embedding"], dimensions)
+
 
 def usable_vectors(rows: DataFrame, allow_zero: bool) -> Vectors:
     """The rows with an id and a vector of finite numbers. A repeated id keeps its least vector."""
@@ -112,6 +117,30 @@ class Leaders:
             self.floor = self.scores[-1]
 
 
+def search_outward(
+    index: DataFrame,
+    queries: DataFrame,
+    with_reach: Callable[[DataFrame], DataFrame],
+    search: Callable[[pa.Table, pa.Table], Iterable[Leaders]],
+    k: int,
+    score_type: str,
+) -> DataFrame:
+    """Each query's ``k`` best rows, from its home pages and then from the others in its reach.
+
+    The queries name their homes in ``pages``. The k-th score there becomes their ``floor``, and
+    ``with_reach`` adds the pages in their ``reach``, which may hold a row that scores as much.
+    """
+    at_home = materialize(queries.withColumn("floor", F.lit(-math.inf)))
+    nearby = materialize(search_pages(index, at_home, search, score_type))
+
+    kth = F.get(F.sort_array(F.collect_list("score"), asc=False), k - 1).cast("double")
+    floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(kth.alias("floor"))
+    bounded = at_home.drop("floor").join(floors, "vec_id", "left").fillna({"floor": -math.inf})
+    abroad = with_reach(bounded).withColumn("pages", F.array_except("reach", "pages"))
+    farther = search_pages(index, materialize(abroad.drop("reach")), search, score_type)
+    return best_per_query(nearby.union(farther), k)
+
+
 def search_pages(
     index: DataFrame,
     requests: DataFrame,

@@ -5,11 +5,13 @@ from unittest import mock
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from termlens.errors import BadDataError
 from termlens.llm import multiprobe, queries, vector_pages
 from termlens.llm.multiprobe import Hashing, HashTables, approximate_neighbours
+from termlens.llm.page_routing import BucketHash, PageRouter
 from termlens.llm.pivot_search import exact_neighbours
 from termlens.sql_specs import sql_for
 from tests.llm.corpus import table_rows, with_clashing_columns
@@ -60,6 +62,57 @@ def test_recall_of_multiprobe_search(spark, shape):
     assert_recall(rows_of(found), made_up(shape), 20, 10)
 
 
+def test_multiprobe_search_visits_few_pages_of_clustered_vectors(spark):
+    vectors, search = made_up("clustered", 6000), vector_pages.search_pages
+    rows = table_of(spark, vectors)
+    asking = rows.where("vec_id % 20 = 0")
+    with mock.patch.object(vector_pages, "search_pages", side_effect=search) as spy:
+        found = approximate_neighbours(rows, asking, 10, Hashing(page_rows=150))
+    assert_recall(rows_of(found), vectors, 20, 10)
+    visits = sum(len(row.pages) for call in spy.call_args_list for row in call.args[1].collect())
+    assert visits < 0.2 * 300 * 40
+
+
+def test_pages_are_even_despite_copies_and_alike_on_every_run(spark):
+    def pages_of(rows) -> dict[int, int]:
+        indexed = vector_pages.usable_vectors(rows, allow_zero=False)
+        router = PageRouter(indexed, indexed.dimensions, page_rows=150, sample_rows=32, seed=0)
+        return dict(rows_of(router.index.select("vec_id", "page")))
+
+    rows = table_of(spark, made_up("crowd of copies"))
+    pages = pages_of(rows)
+    assert sorted(pages) == list(range(1500))
+    assert np.bincount(list(pages.values())) == pytest.approx([150] * 10, rel=0.25)
+    assert pages_of(rows.repartition(3)) == pages
+
+
+@pytest.mark.parametrize("angle", [0.0, 0.05, 0.5, 2.5])
+@pytest.mark.parametrize("sample", [np.eye(2), np.array([[1, 0], [1, 0.01]])])
+def test_probes_miss_a_row_no_more_often_than_the_risk_allows(angle, sample):
+    query, row = pa.array([[1.0, 0.0]]), pa.array([[math.cos(angle), math.sin(angle)]])
+    misses = 0
+    for seed in range(400):
+        hashed = BucketHash.fit(sample, max_norm=1.0, hashes=4, seed=seed)
+        (probes,) = hashed.probes(0.1, 256, query, pa.array([math.cos(angle)])).to_pylist()
+        misses += hashed.row_buckets(row)[0].as_py() not in probes
+    # Three standard deviations above a tenth of the draws.
+    assert misses <= 58
+
+
+def test_the_first_probes_cross_the_nearest_boundaries():
+    shifts = np.array([0.5, 0.99, 0.4, 0.6, 0.7, 0.02])
+    hashed = BucketHash(np.zeros((2, 6)), shifts, width=1.0, max_norm=1.0)
+    slots = ["000000", "010000", "000003", "010003"]
+    assert hashed.first_probes(pa.array([[1.0]])).to_pylist() == [[int(key, 4) for key in slots]]
+
+
+def test_a_query_whose_home_pages_are_too_small_still_gets_all_rows(spark):
+    vectors = made_up("clustered", 15)
+    rows = table_of(spark, vectors)
+    found = approximate_neighbours(rows, rows, 20, Hashing(page_rows=2))
+    assert_same_rows(rows_of(found), best_of_all_pairs(vectors, 1, 20))
+
+
 def test_probing_stops_early_where_neighbours_are_near():
     vectors = made_up("clustered", 6000)
     tables = HashTables(np.arange(len(vectors)), vectors, 10, Hashing())
