@@ -15,7 +15,9 @@ table has one writer at a time.
 import json
 import math
 import re
-from collections.abc import Callable, Container
+from collections.abc import Callable, Container, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import NamedTuple
 
@@ -50,6 +52,30 @@ class _Version(NamedTuple):
         return cls(number, 1 if kind == _FULL else number, suffix, f"{folder}/{name[0]}")
 
 
+_followed: ContextVar[dict[str, list[_Version]]] = ContextVar("followed")
+
+
+class SoleWriter:
+    """The memory of a long-running job that alone writes its tables.
+
+    Once the job has written to a table, it no longer lists that folder. It notes its own writes and
+    forgets the replaced ones, so that the folders of a long past do not slow a batch down.
+    Of the batches already written, only a table's last may then be offered again.
+    """
+
+    def __init__(self):
+        self._versions: dict[str, list[_Version]] = {}
+
+    @contextmanager
+    def turn(self) -> Iterator[None]:
+        """Go by memory in this block. Other threads and later readers still list the folders."""
+        token = _followed.set(self._versions)
+        try:
+            yield
+        finally:
+            _followed.reset(token)
+
+
 class StoredTable:
     """A table at ``path``.
 
@@ -139,16 +165,22 @@ class StoredTable:
 
         The last batch's folder is never among them, because a restart goes by it.
         """
-        current = self._current()
-        if not current:
+        needed = self._needed()
+        if not needed:
             return []
-        last = self.last_batch()
-        needed = [*current, last and self._of_batch(last)]
-        older = (version for version in self._versions() if version.number < current[0].number)
+        older = (version for version in self._versions() if version.number < needed[0].number)
         return [version.path for version in older if version not in needed]
 
+    def _needed(self) -> list[_Version]:
+        """The current writes and that of the last batch, newest first."""
+        last = self.last_batch()
+        of_last = [self._of_batch(last)] if last else []
+        return sorted({*self._current(), *of_last}, reverse=True)
+
     def _versions(self) -> list[_Version]:
-        """Every write that was begun, newest first."""
+        """Every write that was begun, or those that a ``SoleWriter`` remembers; newest first."""
+        if remembered := _followed.get({}).get(self.path):
+            return remembered
         names = map(_VERSION_NAME.fullmatch, folders.children(self.spark, self.path))
         found = (_Version.parse(self.path, name) for name in names if name)
         return sorted(found, key=lambda version: version.number, reverse=True)
@@ -156,7 +188,8 @@ class StoredTable:
     def _is_finished(self, version: _Version) -> bool:
         if version.path in self._finished or folders.exists(self.spark, f"{version.path}/_SUCCESS"):
             self._finished.add(version.path)
-        return version.path in self._finished
+            return True
+        return False
 
     def _current(self) -> list[_Version]:
         """The finished writes that no later one stands for, newest first."""
@@ -211,8 +244,12 @@ class StoredTable:
     ) -> None:
         number = max((version.number for version in self._versions()), default=0) + 1
         name = f"{number:06d}-{kind}" + ("" if suffix is None else f"-{suffix}")
-        if not _VERSION_NAME.fullmatch(name):
+        if not (parsed := _VERSION_NAME.fullmatch(name)):
             raise ValueError(f"a batch name has only letters, digits, '_', '.' and '-': {suffix!r}")
+        if (followed := _followed.get(None)) is not None:
+            needed = self._needed()
+            followed[self.path] = [_Version.parse(self.path, parsed), *needed]
+            self._finished = {version.path for version in needed}
         path = f"{self.path}/{name}"
         # This spares readers the job that would infer the columns, and keeps them if no rows do.
         folders.write_text(self.spark, f"{path}/{_COLUMNS_FILE}", rows.schema.json())

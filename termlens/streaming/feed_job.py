@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from termlens.sources.stored import Combine, StoredTable, fed_table
+from termlens.sources.stored import Combine, SoleWriter, StoredTable, fed_table
 
 
 class FeedJob(ABC):
@@ -44,10 +44,16 @@ class FeedJob(ABC):
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow the feed at an interval such as ``"5 minutes"``, or else until it runs dry."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
+        writer = SoleWriter()
+
+        def take(rows: DataFrame, number: int) -> None:
+            with writer.turn():
+                self.apply(rows, f"batch{number}")
+
         return (
             self.prepare(feed)
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(lambda rows, number: self.apply(rows, f"batch{number}"))
+            .foreachBatch(take)
             .option("checkpointLocation", f"{self.target}/progress")
             .trigger(**trigger)
             .start()

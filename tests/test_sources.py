@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from termlens.errors import SourceError, TableExistsError, TermlensError
 from termlens.operators.rows import sum_per_key
-from termlens.sources.stored import StoredTable
+from termlens.sources import folders
+from termlens.sources.stored import SoleWriter, StoredTable
 from termlens.sources.tables import read_table, require_table, stream_table
 from termlens.sources.workspace import materialize, shared_folder
 from tests.support import Stopped, files_under, rows_of, stop_during_write
@@ -62,12 +63,12 @@ def test_a_batch_counts_once_however_often_it_is_tried(spark, tmp_path):
 
 def test_changes_are_combined_and_merged_in_tiers(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), partial(sum_per_key, measures=["n"]), merge_every=3)
-    folders = []
+    counts = []
     for size in [*range(1, 14), 1, 12]:
         table.add(spark.range(size).withColumn("n", F.lit(1)), f"batch{size}")
-        folders.append(len({Path(file).parent for file in table.read().inputFiles()}))
+        counts.append(len({Path(file).parent for file in table.read().inputFiles()}))
     assert dict(rows_of(table.read())) == {key: 13 - key for key in range(13)}
-    assert folders == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 3, 3]
+    assert counts == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3, 3, 3]
 
 
 def test_an_interrupted_merge_of_additions_loses_nothing(spark, tmp_path):
@@ -82,6 +83,21 @@ def test_an_interrupted_merge_of_additions_loses_nothing(spark, tmp_path):
     assert obsolete == {"000001-added-first", "000003-merged-1"}
 
 
+def test_a_sole_writer_goes_by_memory_even_across_a_failed_write(spark, tmp_path):
+    table, writer = StoredTable(spark, str(tmp_path), merge_every=2), SoleWriter()
+    with writer.turn():
+        table.add(spark.range(1), "batch0")
+    with mock.patch.object(folders, "children", side_effect=AssertionError), writer.turn():
+        with stop_during_write(1), pytest.raises(Stopped):
+            table.add(spark.range(1, 2), "batch1")
+        for number in [1, 2, 3, 3, 4, 5, 6, 7, 7]:
+            table.add(spark.range(number, number + 1), f"batch{number}")
+        assert (ids(table.read()), ids(table.read_batch("batch7"))) == (list(range(8)), [7])
+        assert len(table._versions()) == 4 < len(list(tmp_path.iterdir()))
+    StoredTable(spark, str(tmp_path)).add(spark.range(8, 9), "later")
+    assert ids(table.read()) == list(range(9))
+
+
 def test_a_reader_of_some_parts_opens_no_others(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), merge_every=2, part=F.col("id") % 3)
     table.add(spark.range(0), "empty")

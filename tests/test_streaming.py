@@ -4,12 +4,14 @@ import contextlib
 import random
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from termlens.plans.weekly_summary import WeeklySummary
+from termlens.sources import folders
 from termlens.sources.tables import stream_table
 from termlens.sql_specs import sql_for
 from termlens.streaming import queries
@@ -109,6 +111,21 @@ def test_one_event_after_a_backlog_reads_only_its_own_part(spark, tmp_path, kind
     assert max(rows.values(), default=0) <= 168 + 1
 
 
+def test_more_batches_bring_no_more_listings_of_a_table(spark, tmp_path):
+    def listings(batches: int) -> int:
+        data_dir = tmp_path / str(batches)
+        for number in range(batches):
+            deliver(data_dir, "portal_events", [event(number, timedelta(0))])
+        job = WeeklyRollup(spark, str(data_dir / "job"))
+        with mock.patch.object(folders, "children", side_effect=folders.children) as spy:
+            counters = job.catch_up(stream_table(spark, str(data_dir), "portal_events", 1))
+        assert job.counters.last_batch() == f"batch{batches - 1}"
+        assert counters.first().s_all == batches
+        return [call.args[1] for call in spy.call_args_list].count(job.counters.path)
+
+    assert listings(3) == listings(1)
+
+
 def test_unlisted_codes_do_not_enlarge_the_state(spark, tmp_path):
     listed = frame(spark, "departments", [{"id": 1, "department_name": "A"}])
     logs = frame(spark, "user_logs", [{"depart": str(code), "num_week": 6} for code in range(50)])
