@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termlens.operators.logs import with_depart_id
-from termlens.plans.cleaning import with_clean_means
+from termlens.plans.cleaning import prepared_like, with_clean_means
 from termlens.plans.corrections import merge_corrections, weekly_log_table
 from termlens.plans.department_reload import reload_departments
 from termlens.plans.log_load import LogLoad
@@ -34,9 +34,7 @@ def restate_term(
 
     tables = f"{output}/tables"
     logs = with_clean_means(with_depart_id(require_table(spark, data_dir, "user_logs")))
-    weekly_log_table(spark, tables).create(logs, if_absent=True)
-    LogLoad(spark, tables).run(CsvSource(spark, log_folder))
-    merge_corrections(spark, corrections, tables)
+    _update_logs(spark, logs, CsvSource(spark, log_folder), corrections, tables)
     departments = require_table(spark, data_dir, "departments")
     reload_departments(spark, department_folder, tables, initial=departments)
 
@@ -44,6 +42,22 @@ def restate_term(
     return compare_reports(published.read(), restated)
 
 
+def _update_logs(
+    spark: SparkSession, logs: DataFrame, exports: CsvSource, corrections: DataFrame, tables: str
+) -> None:
+    """Store ``logs`` with the late ``exports`` and the ``corrections``, or update the stored copy.
+
+    Corrections tend to touch every week, so a copy made before them would be rewritten whole. The
+    late rows therefore wait in ``late_logs``, and the merge stores all rows in one write. That
+    write is named after the load's last step, from which a later run's load goes on.
+    """
+    is_stored = weekly_log_table(spark, tables).exists()
+    load = LogLoad(spark, tables, into="user_logs" if is_stored else "late_logs")
+    load.run(exports)
+    initial = None if is_stored else logs.unionByName(prepared_like(logs, load.table.read()))
+    merge_corrections(spark, corrections, tables, initial, load.table.last_batch())
+
+
 def compare_reports(published: DataFrame, restated: DataFrame) -> DataFrame:
     """Each report and subject of two digests, as added, removed or kept, with both figures.
 

@@ -48,7 +48,7 @@ def term_reports(logs: DataFrame, departments: DataFrame) -> dict[str, DataFrame
         "top_department_excellent": term.top_departments_by_grade(logs, departments, EXCELLENT),
         "top_department_failing": term.top_departments_by_grade(logs, departments, FAIL),
         "peak_week_by_funding": term.peak_week_by_funding(logs),
-        "most_shared_course_grade": term.most_shared_course_grade(logs),
+        "most_shared_course_grade": term.most_shared_course_grade(logs, teaching),
     }
 
 

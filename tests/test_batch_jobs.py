@@ -32,6 +32,7 @@ from tests.support import (
     log_record,
     rows_of,
     stop_during_write,
+    write_csv_folder,
     write_tables,
 )
 
@@ -197,6 +198,49 @@ def test_a_restatement_survives_a_stop_in_any_step(spark, tmp_path):
     assert_rows(restate_term(spark, data, *sources, corrections, output), *rows_of(figures))
 
 
+def test_a_restatement_writes_each_log_row_once_and_takes_later_deliveries(spark, tmp_path):
+    data = write_tables(tmp_path / "data", user_logs=[KEY | {"userid": n} for n in (1, 2, 3, 3)])
+    late = log_record(**KEY | {"userid": 4})
+    exports = write_csv_folder(tmp_path / "exports", {"b.csv": [log_record(**KEY), late]})
+    editions, output = f"{data}/department_csv_records.parquet", str(tmp_path / "out")
+    table = StoredTable(spark, f"{output}/tables/user_logs")
+
+    def restated(*changes: dict):
+        corrections = frame(spark, "log_corrections", changes)
+        restate_term(spark, data, exports, editions, corrections, output)
+        return table.read().select("userid", "change_id")
+
+    rows = [(1, 7), (3, None), (3, None), (4, None)]
+    assert_rows(restated(KEY | {"change_id": 7, "change_kind": "upsert"}), *rows, (2, None))
+    files = [str(file) for file in files_under(table.path) if file.suffix == ".parquet"]
+    assert spark.read.parquet(*files).count() == 5
+
+    write_csv_folder(tmp_path / "exports", {"a.csv": [log_record(**KEY | {"userid": 5})]})
+    delete = KEY | {"userid": 2, "change_id": 8, "change_kind": "delete"}
+    assert_rows(restated(delete), *rows, (5, None))
+
+
+@pytest.mark.parametrize("write", [1, 2, 3, 4])
+def test_initial_rows_count_once_across_a_stopped_merge(spark, tmp_path, odd_data, logs, write):
+    corrections = read_table(spark, odd_data, "log_corrections")
+    with stop_during_write(write), pytest.raises(Stopped):
+        merge_corrections(spark, corrections, str(tmp_path), initial=logs)
+    merged = merge_corrections(spark, corrections, str(tmp_path), initial=logs)
+    assert_matches_sql(merged, sql_for("merge_log_corrections"), odd_data)
+
+
+def test_a_feed_too_large_to_broadcast_does_not_sort_the_log(spark, tmp_path, odd_data, table):
+    corrections = read_table(spark, odd_data, "log_corrections")
+    watched = mock.patch.object(
+        StoredTable, "replace_where", autospec=True, side_effect=StoredTable.replace_where
+    )
+    with mock.patch("termlens.plans.corrections._MAX_BROADCAST_KEYS", 1), watched as revision:
+        merged = merge_corrections(spark, corrections, str(tmp_path))
+    plan = revision.call_args.args[-1]._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan and "Broadcast" not in plan
+    assert_matches_sql(merged, sql_for("merge_log_corrections"), odd_data)
+
+
 def test_the_reconciliation_notices_a_row_lost_in_writing(spark, tmp_path):
     def lossy_write(rows, folder: str) -> None:
         write_csv(rows.where("num_week != 9"), folder)
