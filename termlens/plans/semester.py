@@ -6,10 +6,11 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termlens.functions.codes import EXCELLENT, FAIL
-from termlens.operators.logs import with_depart_id, with_numeric_means
+from termlens.functions.codes import EXCELLENT, FAIL, GRADES, grade
+from termlens.operators.logs import with_depart_id, with_department_key, with_numeric_means
 from termlens.operators.rows import stack
 from termlens.reports import term
+from termlens.schema import ENROLMENT
 from termlens.sources.stored import StoredTable
 from termlens.sources.tables import require_table
 from termlens.sources.workspace import materialize
@@ -33,25 +34,55 @@ _DIGEST = {
 
 
 def term_reports(logs: DataFrame, departments: DataFrame) -> dict[str, DataFrame]:
-    """The thirteen reports by name. Five need only who teaches what, which is read once."""
+    """The thirteen reports by name.
+
+    They share four summaries of the log, each read once from the few columns that it needs. Fewer
+    summaries with more keys would shrink less before their shuffle, and take more memory.
+    """
     teaching = with_depart_id(materialize(logs.select("courseid", "depart").distinct()))
+    weeks = materialize(term.weekly_sums(logs))
+    extremes = _excellent_and_failing(logs)
+    course = materialize(term.most_shared_course(teaching))
+    students = materialize(_student_sums(logs, course))
+    grades = students.withColumn("namer_level", F.explode("grades"))
     return {
-        "average_activity": term.average_activity(logs).drop("unreadable_values"),
+        "average_activity": term.average_activity(weeks).drop("unreadable_values"),
         "department_count": term.department_count(teaching),
         "departments_per_course": term.departments_per_course(teaching),
         "courses_per_department": term.courses_per_department(teaching, departments),
         "shared_course_count": term.shared_course_count(teaching),
         "shared_course_departments": term.shared_course_departments(teaching, departments),
-        "grade_distribution": term.grade_distribution(logs),
-        "most_active_student": term.most_active_students(logs),
-        "weekly_average_events": term.weekly_average_events(logs),
-        "top_department_excellent": term.top_departments_by_grade(logs, departments, EXCELLENT),
-        "top_department_failing": term.top_departments_by_grade(logs, departments, FAIL),
-        "peak_week_by_funding": term.peak_week_by_funding(logs),
-        "most_shared_course_grade": term.most_shared_course_grade(logs, teaching),
+        "grade_distribution": term.grade_distribution(grades),
+        "most_active_student": term.most_active_students(students),
+        "weekly_average_events": term.weekly_average_events(weeks),
+        "top_department_excellent": term.top_departments_by_grade(extremes, departments, EXCELLENT),
+        "top_department_failing": term.top_departments_by_grade(extremes, departments, FAIL),
+        "peak_week_by_funding": term.peak_week_by_funding(weeks),
+        "most_shared_course_grade": term.most_shared_course_grade(grades, course),
     }
 
 
+def _excellent_and_failing(logs: DataFrame) -> DataFrame:
+    """Store who received the best or the worst grade in which department, and read it back."""
+    rows = with_department_key(logs.where(F.col("namer_level").isin(str(EXCELLENT), str(FAIL))))
+    stored = materialize(rows.select("userid", "id", grade().alias("grade")).distinct())
+    return stored.selectExpr("userid", "id AS depart_id", "string(grade) AS namer_level")
+
+
+def _student_sums(logs: DataFrame, course: DataFrame) -> DataFrame:
+    """Each student's ``s_all`` and ``grades`` in the one ``course``, and in all others together.
+
+    A grade that they did not receive is null in the list, and so is the others' ``courseid``.
+    """
+    in_course = F.col("courseid") == course.select("courseid").scalar()
+    received = (F.when(F.bool_or(F.col("namer_level") == mark), mark) for mark in map(str, GRADES))
+    return (
+        logs.withColumn("courseid", F.when(in_course, F.col("courseid")))
+        .groupBy(ENROLMENT)
+        .agg(F.sum("s_all").alias("s_all"), F.array(*received).alias("grades"))
+    )
+
+
 def run_semester_reports(
     spark: SparkSession, data_dir: str, output: str, at_once: int = 8
 ) -> DataFrame:
@@ -59,7 +90,7 @@ def run_semester_reports(
 
     Returns a digest of what was stored: ``(report, subject, figure)`` for each row of each report.
 
-    The prepared log is not written out, since each report scans only its own two to five columns.
+    The prepared log is not written out, since the reports need only four summaries of it.
     Reports are submitted ``at_once`` so that the small last stages of one do not idle the cluster.
     """
     logs = with_numeric_means(with_depart_id(require_table(spark, data_dir, "user_logs")))

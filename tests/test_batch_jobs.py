@@ -13,7 +13,7 @@ from termlens.plans.corrections import merge_corrections
 from termlens.plans.export import weekly_export
 from termlens.plans.log_load import quarantine_rejects
 from termlens.plans.restatement import restate_term
-from termlens.plans.semester import run_semester_reports
+from termlens.plans.semester import run_semester_reports, term_reports
 from termlens.plans.sql_script import run_sql_file, saved_results, split_statements
 from termlens.plans.weekly_summary import WeeklySummary, monthly_batches
 from termlens.sources.csv_files import write_csv
@@ -32,6 +32,7 @@ from tests.support import (
     log_record,
     rows_of,
     stop_during_write,
+    table_of,
     write_csv_folder,
     write_tables,
 )
@@ -316,6 +317,40 @@ def test_the_semester_run_stores_and_replaces_whole_reports(spark, tmp_path, odd
         assert_matches_sql(StoredTable(spark, str(folder)).read(), sql_for(folder.name), odd_data)
 
 
+def test_no_term_report_goes_back_to_the_log(spark, odd_data, logs):
+    reports = term_reports(logs, read_table(spark, odd_data, "departments"))
+    log_files = set(logs.inputFiles())
+    assert log_files
+    assert [name for name, report in reports.items() if log_files & set(report.inputFiles())] == []
+
+
+def test_term_reports_count_null_and_repeated_rows_through_their_summaries(spark):
+    # Made-up, deliberately damaged rows.
+    columns = "courseid userid num_week name_osno namer_level depart s_all s_all_avg"
+    rows = [(1, 1, 6, "1", "5", "7", 4, "1,5")] * 3 + [
+        (1, 1, 6, "1", "5", "07", None, "x"),
+        (1, 2, 6, None, "3", "8", 8, "6"),
+        (2, 2, 6, "2", "2", "8", None, None),
+        (None, 2, None, "2", "4", None, 5, "2"),
+        (2, None, 7, "2", "5", "8", None, None),
+    ]
+    departments = table_of(spark, "departments", "id department_name", [(7, "A"), (8, "B")])
+    reports = term_reports(table_of(spark, "user_logs", columns, rows), departments)
+    assert_rows(reports["average_activity"], (2.5,))
+    assert_rows(reports["weekly_average_events"], (6, 5.0, 5), (7, None, None), (None, 5.0, 5))
+    assert_rows(
+        reports["peak_week_by_funding"].select("name_osno", "week_number", "avg_s_all"),
+        ("бюджет", 6, 4.0),
+        ("контракт", 6, None),
+        (None, 6, 8.0),
+    )
+    assert_rows(reports["grade_distribution"], ("2", 1), ("3", 1), ("4", 1), ("5", 1))
+    assert_rows(reports["most_active_student"], (2, 13))
+    assert_rows(reports["top_department_excellent"], ("A", 1))
+    assert_rows(reports["top_department_failing"], ("B", 1))
+    assert_rows(reports["most_shared_course_grade"], (1, 3, 4.0))
+
+
 def test_the_semester_run_checks_its_tables_first(spark, tmp_path, logs):
     logs.drop("s_all").write.parquet(str(tmp_path / "user_logs.parquet"))
     with pytest.raises(SourceError, match="s_all"):
