Shuffle ordinary enrolments once in supplied_average_audit

Symptom: supplied_average_audit shuffled about eight times the size of the log.
Evidence: On 3.8 million rows it wrote 454 MB in four shuffles: weekly values (84), the window (87) and both sides of the join back to the rows (142 and 141).
Fix: Rows now take their supplied means into the window, so they need no join. A count per hash bucket sets crowded enrolments aside; those are still reduced to weeks and joined back in a way Spark can split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 584 -> 475 s, shuffle 4.69 -> 1.51 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 470 -> 268 MB; at 6 GB of input CPU 2470 -> 1812 s, shuffle 28.31 -> 9.00 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.46 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 738 -> 168 MB; with hot keys, at 1 GB of input CPU 603 -> 637 s, shuffle 3.94 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 1.20 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 403 -> 268 MB.

@@ -7,6 +7,7 @@ from pyspark.sql.types import IntegralType
 from termlens.functions.codes import FUNDING_LABELS, is_grade
 from termlens.functions.numbers import or_zero, varies
 from termlens.functions.week_sets import week_runs, week_set, weeks_from_to, without
+from termlens.operators.crowding import split_crowded
 from termlens.operators.joins import splittable_join
 from termlens.operators.logs import (
     calendar_rows,
@@ -150,13 +151,13 @@ def attribute_conflicts(logs: DataFrame) -> DataFrame:
 def supplied_mean_audit(logs: DataFrame, tolerance: float = 0.001) -> DataFrame:
     """Supplied weekly means that are further than ``tolerance`` from the mean of the counters."""
     rows = calendar_rows(logs)
-    weeks = Window.partitionBy(ENROLMENT).orderBy("num_week")
-    so_far = weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # The window sees one row per week; repeated rows get their expected value from the join.
-    expected = weekly_values(rows, *COUNTERS).select(
-        *GRAIN, *(F.avg(counter).over(so_far).alias(counter) for counter in COUNTERS)
+    ordinary, crowded = split_crowded(
+        with_numeric_means(rows).select(*GRAIN, *COUNTERS, *MEANS), ENROLMENT
     )
-    supplied = with_numeric_means(rows).select(*GRAIN, *MEANS)
+    # An ordinary enrolment's rows are shuffled once, into the window. Of a crowded one the window
+    # sees one row per week, and the repeated rows get their expected value from the join.
+    expected = _running_means(weekly_values(crowded, *COUNTERS))
+    joined = splittable_join(crowded.drop(*COUNTERS), expected, GRAIN)
     comparisons = (
         F.struct(
             F.lit(counter).alias("counter"),
@@ -166,12 +167,26 @@ def supplied_mean_audit(logs: DataFrame, tolerance: float = 0.001) -> DataFrame:
         for counter, mean in MEAN_OF.items()
     )
     return (
-        splittable_join(supplied, expected, GRAIN)
+        _running_means(ordinary)
+        .unionByName(joined)
         .select(*GRAIN, F.inline(F.array(*comparisons)))
         .where(F.abs(F.col("supplied") - F.col("expected")) > tolerance)
     )
 
 
+def _running_means(rows: DataFrame) -> DataFrame:
+    """Replace each counter by the enrolment's mean so far of every week's greatest value."""
+    weeks = Window.partitionBy(ENROLMENT).orderBy("num_week")
+    this_week = weeks.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = weeks.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Only a week's first row holds its value, so that repeated rows add no weight.
+    is_first = ~F.lag("num_week").over(weeks).eqNullSafe(F.col("num_week"))
+    counted = rows.withColumns(
+        {counter: F.when(is_first, F.max(counter).over(this_week)) for counter in COUNTERS}
+    )
+    return counted.withColumns({counter: F.avg(counter).over(so_far) for counter in COUNTERS})
+
+
 def missing_week_gaps(logs: DataFrame) -> DataFrame:
     """Runs of weeks that are absent from the middle of an enrolment's log."""
     absent = without(weeks_from_to(F.min("num_week"), F.max("num_week")), week_set())

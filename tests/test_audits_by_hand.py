@@ -95,6 +95,21 @@ def test_supplied_means_are_held_to_a_thousandth(log):
     assert_rows(found, (1, 1, 6, "s_all", 1.0, 2.0), repeated, repeated)
 
 
+@pytest.mark.parametrize("copies", [2, 3_000])
+def test_a_week_counts_once_in_a_mean_however_often_it_repeats(log, copies):
+    rows = [(1, 1, 5, None, "9"), (1, 1, 6, None, "1"), *[(1, 1, 6, 2, "3")] * copies]
+    rows += [(1, 1, 6, 4, "4"), (1, 1, 7, None, None), (1, 1, 8, -1, "0"), (1, 2, 8, 7, "6")]
+    rows += [(None, 1, 6, 1, "9"), (1, None, 6, 1, "9"), (1, 1, None, 50, "9")]
+    found = log_audits.supplied_mean_audit(log("courseid userid num_week s_all s_all_avg", *rows))
+    assert_rows(
+        found,
+        (1, 1, 6, "s_all", 1.0, 4.0),
+        *[(1, 1, 6, "s_all", 3.0, 4.0)] * copies,
+        (1, 1, 8, "s_all", 0.0, 1.5),
+        (1, 2, 8, "s_all", 6.0, 7.0),
+    )
+
+
 def test_gaps_lie_between_calendar_weeks(log):
     weeks = [(1, week) for week in (1, 3, 3, 4, 53, 99)] + [(2, 0), (2, 6), (2, None)]
     found = log_audits.missing_week_gaps(log("courseid userid num_week", *((9, *w) for w in weeks)))

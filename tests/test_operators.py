@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from termlens.errors import ConvergenceError
 from termlens.operators.components import connected_groups
+from termlens.operators.crowding import split_crowded
 from termlens.operators.distribution import exact_quantiles
 from termlens.operators.ordered import in_order
 from termlens.operators.overlap import overlapping_pairs, similarity_links
@@ -55,6 +56,13 @@ def test_exact_quantiles_interpolate_like_numpy(spark):
     assert_same_rows(rows_of(found), expected)
 
 
+def test_crowded_keys_are_set_aside_whole_even_if_null(spark):
+    few, many = [(key,) for key in range(1, 50)] * 3, [(0,), (None,)] * 2_000
+    ordinary, crowded = split_crowded(spark.createDataFrame(few + many, "key int"), ["key"])
+    assert_same_rows(rows_of(ordinary), few)
+    assert_same_rows(rows_of(crowded), many)
+
+
 def memberships(seed: int) -> list[tuple]:
     """Small programmes of courses, and three accounts that are in most courses."""
     pick = random.Random(seed)

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from termlens.catalog import named_queries
 from termlens.operators.joins import splittable_join
 from termlens.plans.cleaning import one_row_per_key
+from termlens.quality.log_audits import supplied_mean_audit
 from termlens.reports import activity, cohorts, extracts, queries, students, term
+from termlens.schema import COUNTERS, MEANS
 from tests.support import frame, settings
 
 READ_ONLY = {
@@ -126,6 +128,21 @@ def test_a_crowded_key_is_split_in_reports(spark, crowded, report):
         assert "skew=true" in executed_plan_of(report(crowded))
 
 
+def test_the_mean_audit_shuffles_ordinary_enrolments_once(spark, odd_data):
+    with settings(spark, AS_IF_HUGE):
+        plan = executed_plan_of(READ_ONLY["supplied_average_audit"](spark, odd_data))
+    assert plan.count("Exchange hashpartitioning(courseid") == 1
+
+
+def test_the_mean_audit_splits_a_crowded_enrolment(spark, crowded):
+    counters = dict.fromkeys(COUNTERS, F.col("s_all"))
+    means = dict.fromkeys(MEANS, F.lit("")) | {"s_all_avg": F.col("s_all").cast("string")}
+    with settings(spark, AS_IF_HUGE):
+        found = supplied_mean_audit(crowded.withColumns(counters | means))
+        found.collect()
+        assert "skew=true" in plan_of(found)
+
+
 def test_a_crowded_department_is_split(spark, crowded):
     departments = frame(spark, "departments", [{"id": 1, "department_name": "A"}])
     with settings(spark, AS_IF_HUGE):
