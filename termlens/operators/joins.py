@@ -15,7 +15,15 @@ def splittable_join(
     partition among several tasks. But it can split only when both sides come straight from a
     shuffle that nothing else depends on, and an aggregate on the same keys, before or after the
     join, would share its shuffle. Joining on the keys' hash as well gives the join its own.
+
+    The result has the columns of ``rows.join(summary, keys, how)``.
     """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), summary.withColumn("_key_hash", key_hash)
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    twins = {key: f"_summary_{key}" for key in keys}
+    left = rows.select(*keys, rows.drop(*keys)["*"])
+    same_keys = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    # As a column, the hash would add eight bytes that do not compress to every shuffled row.
+    same_hash = F.xxhash64(*keys) == F.xxhash64(*twins.values())
+    joined = left.join(summary.withColumnsRenamed(twins), [*same_keys, same_hash], how)
+    if how.lower().startswith(("right", "full", "outer")):
+        joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
+    return joined.drop(*twins.values())

@@ -14,6 +14,7 @@ from termlens.errors import ConvergenceError
 from termlens.operators.components import connected_groups
 from termlens.operators.crowding import split_crowded
 from termlens.operators.distribution import exact_quantiles
+from termlens.operators.joins import splittable_join
 from termlens.operators.ordered import in_order
 from termlens.operators.overlap import overlapping_pairs, similarity_links
 from termlens.operators.rules import constraint_violations
@@ -63,6 +64,22 @@ def test_crowded_keys_are_set_aside_whole_even_if_null(spark):
     assert_same_rows(rows_of(crowded), many)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "right", "full"])
+def test_a_splittable_join_equals_a_plain_one_on_null_and_repeated_keys(spark, how):
+    rows = spark.createDataFrame(
+        [(5, "a", 1), (5, "a", 1), (None, "b", 1), (6, None, 1), (7, "a", None), (8, "c", 2)],
+        "`x.y` int, name string, key int",
+    )
+    summary = spark.createDataFrame(
+        [(1, 10, "a"), (1, None, "b"), (1, 30, None), (None, 40, "a"), (3, 50, "d")],
+        "key int, total int, name string",
+    )
+    found = splittable_join(rows, summary, ["key", "name"], how)
+    plain = rows.join(summary, ["key", "name"], how)
+    assert found.dtypes == plain.dtypes
+    assert_same_rows(rows_of(found), rows_of(plain))
+
+
 def memberships(seed: int) -> list[tuple]:
     """Small programmes of courses, and three accounts that are in most courses."""
     pick = random.Random(seed)

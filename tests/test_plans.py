@@ -98,6 +98,15 @@ def test_a_result_that_is_used_twice_is_computed_once(spark, odd_data, query, sc
     assert executed_plan_of(query(spark, odd_data)).count("FileScan") == scans
 
 
+def test_the_join_of_outliers_shuffles_no_helper_column(spark, odd_data, capsys):
+    with settings(spark, AS_IF_HUGE):
+        queries.activity_outliers(spark, odd_data).explain("formatted")
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+    assert {"courseid", "userid", "num_week", "s_all"} in shuffled
+    assert max(len(columns) for columns in shuffled if "userid" in columns or "q1" in columns) == 4
+
+
 @pytest.fixture
 def crowded(spark):
     """Made-up rows. A third are one enrolment's, and another third share its course and week."""

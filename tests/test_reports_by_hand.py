@@ -180,6 +180,13 @@ def test_an_outlier_lies_beyond_the_fence_of_a_class_of_ten(log):
     assert_rows(found, (10, 9, 6, 21, 2.25, 6.75), (10, 9, 7, 6, 5.0, 5.0))
 
 
+def test_rows_with_a_null_key_and_repeated_rows_add_no_outlier(log):
+    classes = [(10, 6), (None, 6), (10, None)]
+    rows = [(*lesson, *student) for lesson in classes for student in enumerate([5] * 9 + [6])]
+    logs = log("courseid num_week userid s_all", *rows, *rows, (10, 6, None, 99))
+    assert_rows(students.activity_outliers(logs), (10, 9, 6, 6, 5.0, 5.0))
+
+
 def test_a_week_without_a_value_ends_a_streak(log):
     weeks = [(0, 0), (1, 0), (2, 0), (2, None), (3, 0), (4, None), (5, 0), (6, 0), (7, 0), (7, 2)]
     weeks += [(51, 0), (52, 0), (52, -1), (53, 0), (54, 5)]
